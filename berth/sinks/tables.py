@@ -259,3 +259,90 @@ def compact_table(
         int(math.ceil(total_buckets)), *[F.col(f"`{c}`") for c in partition_by], F.col("_bucket")
     ).drop("_bucket")
     return publish_table(compacted, name, partition_by, fmt)
+
+
+def append_new_units(
+    rows: DataFrame,
+    table: str,
+    unit_keys: Sequence[str],
+    ledger: str,
+    partition_by: Sequence[str] = (),
+    batch_column: str = "load_batch",
+) -> int | None:
+    """Append the rows of units (e.g. deliveries) that the ledger does not list yet.
+
+    The run's batch number is one more than the ledger's greatest; the rows
+    go to partitions (``partition_by``, batch) by dynamic overwrite, then the
+    ledger records each unit with its row count. A run stopped before the
+    ledger write is repeated with the same batch number and replaces its
+    partial output, so no unit is ever appended twice. Returns the batch
+    number, or None when nothing was new.
+    """
+    spark = rows.sparkSession
+    units = rows.select(*unit_keys).distinct()
+    batch = 1
+    if spark.catalog.tableExists(ledger):
+        done = spark.table(ledger)
+        units = units.join(done.select(*unit_keys), list(unit_keys), "left_anti")
+        batch = (done.agg(F.max(batch_column)).first()[0] or 0) + 1
+    if units.isEmpty():
+        return None
+    new_rows = rows.join(units, list(unit_keys), "left_semi").withColumn(
+        batch_column, F.lit(batch).cast("bigint")
+    )
+    overwrite_partitions(new_rows, table, [*partition_by, batch_column])
+    counts = new_rows.groupBy(*unit_keys, batch_column).agg(F.count(F.lit(1)).alias("n_rows"))
+    overwrite_partitions(counts.select(*unit_keys, "n_rows", batch_column), ledger, [batch_column])
+    return batch
+
+
+def replace_units(
+    rows: DataFrame,
+    table: str,
+    unit_keys: Sequence[str],
+    version_column: str,
+    ledger: str,
+    buckets: int = 64,
+    bucket_column: str = "unit_bucket",
+) -> int:
+    """Load new versions of units so that only each unit's latest version stays.
+
+    ``unit_keys`` name a unit (e.g. a file name) and ``version_column`` orders
+    its versions (e.g. landing time). The table is partitioned into
+    ``buckets`` hash buckets of the unit key; a run rewrites only the buckets
+    its units fall in: their existing rows minus the versions being loaded,
+    plus the new rows, keeping per unit the greatest version. The combined
+    rows are checkpointed to the shared folder before the overwrite, so the
+    table is never read and written by the same job. The ledger of loaded
+    versions is written last; a rerun after a stop recomputes the same
+    buckets. Returns the number of versions loaded.
+    """
+    spark = rows.sparkSession
+    keys = list(unit_keys)
+    versions = rows.select(*keys, version_column).distinct()
+    if spark.catalog.tableExists(ledger):
+        versions = versions.join(spark.table(ledger).select(*keys, version_column), [*keys, version_column], "left_anti")
+    versions = versions.checkpoint(eager=True)
+    n_versions = versions.count()
+    if n_versions == 0:
+        return 0
+    bucket = F.pmod(F.xxhash64(*[F.col(f"`{k}`") for k in keys]), F.lit(buckets)).cast("int")
+    incoming = rows.join(versions, [*keys, version_column], "left_semi").withColumn(bucket_column, bucket)
+    if spark.catalog.tableExists(table):
+        existing = spark.table(table)
+        touched = incoming.select(bucket_column).distinct()
+        kept = existing.join(touched, bucket_column, "left_semi").join(
+            versions, [*keys, version_column], "left_anti"
+        )
+        combined = kept.unionByName(incoming.select(*existing.columns))
+    else:
+        combined = incoming
+    newest = combined.groupBy(*keys).agg(F.max(version_column).alias(version_column))
+    result = combined.join(newest, [*keys, version_column], "left_semi").checkpoint(eager=True)
+    overwrite_partitions(result, table, [bucket_column])
+    ledger_rows = versions.withColumn("loaded", F.lit(True))
+    if spark.catalog.tableExists(ledger):
+        ledger_rows.write.mode("append").insertInto(ledger)
+    else:
+        replace_table(ledger_rows, ledger)
+    return n_versions
