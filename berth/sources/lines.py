@@ -36,7 +36,8 @@ DELIVERY = ["file_name", "landed_at"]
 CHUNK_LINES = 1 << 16
 
 # One CSV field: a quoted field (doubled quotes inside) or unquoted text up to the next comma.
-FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
+# Written as an unrolled loop so that long quoted values do not deepen the regex recursion.
+FIELD_PATTERN = r'(?<=^|,)("[^"]*(?:""[^"]*)*"|[^,]*)'
 
 BOM = "\ufeff"
 
