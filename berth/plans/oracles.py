@@ -42,4 +42,8 @@ def oracle_queries() -> dict[str, str]:
         "incremental_file_ingest": s.INCREMENTAL_FILE_INGEST_SQL,
         "file_dialect_report": s.FILE_DIALECT_REPORT_SQL,
         "header_check_quarantine": s.HEADER_CHECK_QUARANTINE_SQL,
+        "streaming_manifest_ingest": s.STAGED_ROWS_TO_PARTITIONED_TABLE_SQL,
+        "streaming_dedupe_rows": s.DUPLICATE_ROW_REMOVAL_SQL,
+        "streaming_arrival_counts": s.STREAMING_ARRIVAL_COUNTS_SQL,
+        "streaming_changes_merge": s.PASSENGER_CHANGES_MERGE_SQL,
     }

@@ -319,3 +319,8 @@ SELECT file_name, header_names, header_names = {_CANONICAL_LIST} AS exact_match,
        list_filter(header_names,
                    lambda n: NOT list_contains(list_transform({_CANONICAL_LIST}, lambda x: lower(x)), lower(n))) AS extra_names
 FROM h"""
+
+STREAMING_ARRIVAL_COUNTS_SQL = """
+SELECT Voyage, date_trunc('hour', landed_at) AS window_start,
+       date_trunc('hour', landed_at) + INTERVAL 1 HOUR AS window_end, count(*) AS n_rows
+FROM manifest_rows GROUP BY 1, 2, 3"""
