@@ -304,3 +304,13 @@ def incremental_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     ingest_new_files(staged, arrivals, table, ledger, batch_days=90)
     ingest_new_files(staged, arrivals, table, ledger, batch_days=90)
     return spark.table(table).select(*TYPED_COLUMNS)
+
+
+def warehouse_batch(typed: DataFrame) -> DataFrame:
+    """Typed staged rows in the warehouse layout, loaded_at being the landing time."""
+    return typed.withColumn("loaded_at", F.col("landed_at")).select(*WAREHOUSE_COLUMNS)
+
+
+def refresh_partitions(batch: DataFrame, table: str, partition_by: str = "Pclass") -> DataFrame:
+    """Overwrite only the partitions of ``table`` that ``batch`` has rows for."""
+    return sinks.overwrite_partitions(batch, table, [partition_by])

@@ -209,6 +209,11 @@ def publish_table(
     return spark.table(name)
 
 
+def _is_view(spark: SparkSession, name: str) -> bool:
+    database, short = split_table_name(name)
+    return spark.catalog.getTable(f"{database}.{short}" if database else short).tableType == "VIEW"
+
+
 def partition_sizes(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Bytes and data files per partition value of a file-based table, from file metadata."""
     files = df.select(
@@ -235,17 +240,21 @@ def compact_table(
     task as one file. Rows are unchanged. The rewrite is published with
     ``publish_table``, so readers see either the old files or the new ones.
     """
-    source = spark.table(name)
+    _, physical = current_version(spark, name) if _is_view(spark, name) else (0, None)
+    source = spark.table(physical or name)
     sizes = partition_sizes(source, partition_by).withColumn(
         "n_buckets",
         F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_file_bytes))).cast("int"),
     )
     total_buckets = sizes.agg(F.sum("n_buckets")).first()[0] or 1
     data_columns = [c for c in source.columns]
+    buckets = sizes.select(
+        *[F.col(f"`{c}`").alias(f"_part_{i}") for i, c in enumerate(partition_by)], "n_buckets"
+    )
     bucketed = (
         source.join(
-            sizes.select(*partition_by, "n_buckets"),
-            on=[source[c].eqNullSafe(sizes[c]) for c in partition_by],
+            buckets,
+            on=[source[f"`{c}`"].eqNullSafe(buckets[f"_part_{i}"]) for i, c in enumerate(partition_by)],
             how="left",
         )
         .select(
