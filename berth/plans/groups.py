@@ -30,8 +30,13 @@ def travel_groups(staged: DataFrame) -> DataFrame:
         .select("member", member_id(F.lit("C"), F.col("Voyage"), F.col("token")).alias("link"))
     )
     members = rows.select("member", "key", "Voyage").distinct()
+    # Components never span voyages (every link belongs to one), so (smallest key, voyage)
+    # names a component; the key alone could name components of two voyages.
     labels = members.select(
-        "member", F.struct(F.length("key").alias("len"), F.col("key").alias("key")).alias("label")
+        "member",
+        F.struct(F.length("key").alias("len"), F.col("key").alias("key"), F.col("Voyage").alias("voyage")).alias(
+            "label"
+        ),
     )
     assigned = component_sizes(connected_components(tickets.unionByName(cabins), labels))
     return members.join(assigned, "member").select(
