@@ -5,9 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer splits than the session has cores over all cores.
+
+    A table written as one file with one row group is read by one task, and
+    everything before the first shuffle would then run on one core. Such an
+    input is redistributed round-robin; an input that already has at least
+    as many splits as cores (any large table) is returned unchanged, so at
+    scale this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
 
 
 def staged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,11 +13,18 @@ def _plan(df) -> str:
 
 
 def test_typed_load_has_no_exchange_or_python(spark, sf0001):
-    staged = tables.staged_rows(spark, sf0001)
+    staged = spark.read.parquet(f"{sf0001}/manifest_rows.parquet")
     plan = _plan(loads.typed_for_load(staged))
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_small_inputs_are_spread_and_large_ones_kept(spark, sf0001):
+    staged = tables.staged_rows(spark, sf0001)
+    assert staged.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    many = spark.range(0, 100, 1, spark.sparkContext.defaultParallelism * 2)
+    assert tables.spread(many) is many
+
+
 def test_pruned_read_uses_partition_filter(spark, sf0001):
     df = loads.partition_pruned_read(spark, sf0001)
     plan = _plan(df)
