@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 CONTROL_AND_BLANK = "".join(chr(i) for i in range(0x21))
 
 _INT_TEXT = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]*)$"
-_INT_PARTS = r"^([+-]?)([0-9]*)"
-_DOUBLE_TEXT = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[dDfF]?$"
-_NAN_TEXT = r"^[+-]?nan$"
-_POS_INF_TEXT = r"^\+?inf(?:inity)?$"
-_NEG_INF_TEXT = r"^-inf(?:inity)?$"
+
+# Names of the special double values, lower case, with their optional signs.
+_NAN_NAMES = ["nan", "+nan", "-nan"]
+_POS_INF_NAMES = ["inf", "+inf", "infinity", "+infinity"]
+_NEG_INF_NAMES = ["-inf", "-infinity"]
 
 
 def _col(c: Column | str) -> Column:
@@ -48,23 +48,33 @@ def is_blank(c: Column | str) -> Column:
 
 
 def to_int(c: Column | str) -> Column:
-    """Lenient text-to-int conversion (fractions truncate; bad text is NULL)."""
+    """Lenient text-to-int conversion (fractions truncate; bad text is NULL).
+
+    One pattern test validates the text; the integer part is then the text
+    before the dot, with '', '+' and '-' meaning 0.
+    """
     t = strip_blank(c)
-    sign = F.regexp_extract(t, _INT_PARTS, 1)
-    digits = F.regexp_extract(t, _INT_PARTS, 2)
-    whole = F.concat(sign, F.when(digits == F.lit(""), F.lit("0")).otherwise(digits))
+    whole = F.substring_index(t, ".", 1)
+    whole = F.when(whole.isin("", "+", "-"), F.lit("0")).otherwise(whole)
     return F.when(t.rlike(_INT_TEXT), whole.try_cast("int"))
 
 
 def to_double(c: Column | str) -> Column:
-    """Lenient text-to-double conversion (NaN and infinities kept; bad text is NULL)."""
+    """Lenient text-to-double conversion (NaN and infinities kept; bad text is NULL).
+
+    Spark's own cast accepts every decimal and exponent form with a d/f
+    suffix; of what else it accepts, only hexadecimal floats are refused
+    here, by the 'x' they must contain. Special values it misses (a signed
+    NaN, any case) are matched by name.
+    """
     t = strip_blank(c)
+    parsed = t.try_cast("double")
     low = F.lower(t)
     return (
-        F.when(t.rlike(_DOUBLE_TEXT), t.try_cast("double"))
-        .when(low.rlike(_NAN_TEXT), F.lit(float("nan")))
-        .when(low.rlike(_POS_INF_TEXT), F.lit(float("inf")))
-        .when(low.rlike(_NEG_INF_TEXT), F.lit(float("-inf")))
+        F.when(parsed.isNotNull(), F.when(F.instr(low, "x") == 0, parsed))
+        .when(low.isin(*_NAN_NAMES), F.lit(float("nan")))
+        .when(low.isin(*_POS_INF_NAMES), F.lit(float("inf")))
+        .when(low.isin(*_NEG_INF_NAMES), F.lit(float("-inf")))
     )
 
 

@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from berth.operators import merge, quality
-from berth.operators.columns import move_last, type_staged_rows
-from berth.schema import ROW_IDENTITY, TYPED_CASTS, TYPED_COLUMNS, WAREHOUSE_COLUMNS
+from berth.functions.casts import convert, is_blank
+from berth.operators.columns import col, move_last, type_staged_rows
+from berth.schema import ROW_IDENTITY, TYPED_CASTS, TYPED_COLUMNS, TYPED_RENAMES, WAREHOUSE_COLUMNS
 from berth.session import fresh_database
 from berth.sinks import tables as sinks
 from berth.sources import tables
@@ -60,13 +61,26 @@ def load_typed_table(
     (readers never see it missing or partial).
     """
     observation = Observation(f"typed_load_{uuid.uuid4().hex[:8]}")
-    flagged = staged.withColumn("_bad", quality.any_bad(TYPED_CASTS).cast("int"))
-    observed = flagged.observe(
+    converted = staged.select(
+        *[col(c) for c in staged.columns],
+        *[convert(col(c), t).alias(f"_typed_{c}") for c, t in TYPED_CASTS.items()],
+    )
+    bad = F.lit(False)
+    for c in TYPED_CASTS:
+        bad = bad | (~is_blank(col(c)) & F.col(f"_typed_{c}").isNull())
+    observed = converted.withColumn("_bad", bad.cast("int")).observe(
         observation,
         F.count(F.lit(1)).alias("n_rows_read"),
         F.coalesce(F.sum("_bad"), F.lit(0)).alias("n_rows_bad"),
     )
-    typed = typed_for_load(observed.drop("_bad"), partition_by)
+    renamed = [TYPED_RENAMES.get(c, c) for c in staged.columns]
+    typed = observed.select(
+        *[
+            (F.col(f"_typed_{c}") if c in TYPED_CASTS else col(c)).alias(name)
+            for c, name in zip(staged.columns, renamed)
+        ]
+    )
+    typed = move_last(typed, partition_by)
     if publish:
         written = sinks.publish_table(typed, table, [partition_by], rebalance=rebalance)
     else:
