@@ -10,13 +10,16 @@ every link's label back to its members (minimum per member). Both steps are
 a join followed by a min-aggregate with map-side combine, so a hot link or a
 hot component never reaches one task whole; adaptive skew-join handling
 splits the large side of a join on a hot link. Labels only decrease, so the
-loop ends when a round changes none. Labels are checkpointed every round to
-the shared checkpoint folder, which cuts the growing lineage.
+loop ends when a round changes none. The count of changed labels is observed
+by the job that checkpoints each round's labels to the shared checkpoint
+folder, which also cuts the growing lineage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -42,13 +45,15 @@ def connected_components(
             "member", "label", F.lit(None).cast(current.schema["label"].dataType).alias("prev")
         )
         own = current.select("member", "label", F.col("label").alias("prev"))
+        round_stats = Observation(f"components_round_{uuid.uuid4().hex[:8]}")
         updated = (
             own.unionByName(offers)
             .groupBy("member")
             .agg(F.min("label").alias("label"), F.max("prev").alias("prev"))
+            .observe(round_stats, F.count(F.when(F.col("label") < F.col("prev"), 1)).alias("changed"))
             .checkpoint(eager=True)
         )
-        changed = updated.filter(F.col("label") < F.col("prev")).limit(1).count()
+        changed = round_stats.get["changed"]
         current = updated.select("member", "label")
         if changed == 0:
             return current

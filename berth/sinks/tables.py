@@ -277,31 +277,41 @@ def append_new_units(
     ledger: str,
     partition_by: Sequence[str] = (),
     batch_column: str = "load_batch",
+    units: DataFrame | None = None,
 ) -> int | None:
     """Append the rows of units (e.g. deliveries) that the ledger does not list yet.
 
-    The run's batch number is one more than the ledger's greatest; the rows
-    go to partitions (``partition_by``, batch) by dynamic overwrite, then the
-    ledger records each unit with its row count. A run stopped before the
-    ledger write is repeated with the same batch number and replaces its
-    partial output, so no unit is ever appended twice. Returns the batch
-    number, or None when nothing was new.
+    ``units`` lists candidate units cheaply (e.g. from file listings); by
+    default they are the distinct unit keys of ``rows``. The run's batch
+    number is one more than the ledger's greatest; the new rows go to
+    partitions (``partition_by``, batch) by dynamic overwrite, then the
+    ledger records each new unit with its row count, read back from the
+    written batch partitions. A run stopped before the ledger write is
+    repeated with the same batch number and replaces its partial output, so
+    no unit is ever appended twice. Returns the batch number, or None when
+    nothing was new.
     """
     spark = rows.sparkSession
-    units = rows.select(*unit_keys).distinct()
+    keys = list(unit_keys)
+    pending = (units if units is not None else rows).select(*keys).distinct()
     batch = 1
     if spark.catalog.tableExists(ledger):
         done = spark.table(ledger)
-        units = units.join(done.select(*unit_keys), list(unit_keys), "left_anti")
+        pending = pending.join(done.select(*keys), keys, "left_anti")
         batch = (done.agg(F.max(batch_column)).first()[0] or 0) + 1
-    if units.isEmpty():
+    pending = pending.checkpoint(eager=True)
+    if pending.isEmpty():
         return None
-    new_rows = rows.join(units, list(unit_keys), "left_semi").withColumn(
-        batch_column, F.lit(batch).cast("bigint")
-    )
+    new_rows = rows.join(pending, keys, "left_semi").withColumn(batch_column, F.lit(batch).cast("bigint"))
     overwrite_partitions(new_rows, table, [*partition_by, batch_column])
-    counts = new_rows.groupBy(*unit_keys, batch_column).agg(F.count(F.lit(1)).alias("n_rows"))
-    overwrite_partitions(counts.select(*unit_keys, "n_rows", batch_column), ledger, [batch_column])
+    written = spark.table(table).filter(F.col(batch_column) == F.lit(batch))
+    counts = written.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
+    ledger_rows = pending.join(counts, keys, "left").select(
+        *keys,
+        F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.lit(batch).cast("bigint").alias(batch_column),
+    )
+    overwrite_partitions(ledger_rows, ledger, [batch_column])
     return batch
 
 
