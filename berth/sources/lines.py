@@ -54,15 +54,13 @@ def split_fields(text: Column) -> Column:
     ).alias("fields")
 
 
-def assemble_records(
-    lines: DataFrame, keys: Sequence[str] = DELIVERY, chunk_lines: int = CHUNK_LINES
-) -> DataFrame:
-    """Records of every delivery: keys, line_no (first physical line), record_no, text.
+def _scan(lines: DataFrame, keys: list[str], chunk_lines: int) -> tuple[DataFrame, DataFrame]:
+    """Both levels of the quote-parity scan: windowed lines and per-chunk carries.
 
-    ``record_no`` numbers the data records of a delivery from 1 in file order;
-    the header record (the one starting on line 1) has record_no 0.
+    Chunk rows carry ``p_in`` (quote state entering the chunk),
+    ``carry_start`` (last record start before it), ``carry_cnt`` (data
+    records before it) and ``my_tot`` (data records starting in it).
     """
-    keys = list(keys)
     quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
     prepared = lines.select(
         *keys,
@@ -100,10 +98,31 @@ def assemble_records(
         *keys,
         "chunk",
         "p_in",
+        "my_tot",
         F.max("my_last").over(prior).alias("carry_start"),
         F.coalesce(F.sum("my_tot").over(prior), F.lit(0)).alias("carry_cnt"),
     )
+    return local, summary
+
+
+def count_records(
+    lines: DataFrame, keys: Sequence[str] = DELIVERY, chunk_lines: int = CHUNK_LINES
+) -> DataFrame:
+    """Data records per delivery (header and blank lines excluded), from the chunk summaries only."""
+    _, summary = _scan(lines, list(keys), chunk_lines)
+    return summary.groupBy(*keys).agg(F.sum("my_tot").cast("bigint").alias("n_records"))
 
+
+def assemble_records(
+    lines: DataFrame, keys: Sequence[str] = DELIVERY, chunk_lines: int = CHUNK_LINES
+) -> DataFrame:
+    """Records of every delivery: keys, line_no (first physical line), record_no, text.
+
+    ``record_no`` numbers the data records of a delivery from 1 in file order;
+    the header record (the one starting on line 1) has record_no 0.
+    """
+    keys = list(keys)
+    local, summary = _scan(lines, keys, chunk_lines)
     placed = local.join(summary, on=[*keys, "chunk"]).select(
         *keys,
         "line_no",
