@@ -129,3 +129,38 @@ def orphan_files(staged: DataFrame, lines: DataFrame, arrivals: DataFrame) -> Da
         "file_name", F.lit("no_file").alias("kind"), "n_notifications"
     )
     return no_notification.unionByName(no_file)
+
+
+def voyage_load_latency(staged: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """Per voyage: departure, first and last landing, and how many rows landed late.
+
+    The departure is the earliest valid Departure date among the voyage's
+    rows. A row is late when it landed more than ``late_after_days`` whole
+    days after 00:00 of that date. Voyages without a valid departure keep
+    NULL latency figures. One partial aggregate per voyage plus one join back
+    of a one-row-per-voyage table, so a hot voyage never reaches one task whole.
+    """
+    voyages = staged.filter(F.col("Voyage").isNotNull())
+    departures = voyages.groupBy("Voyage").agg(F.min(valid_iso_date(F.col("Departure"))).alias("departure"))
+    days = F.datediff(F.to_date("landed_at"), F.col("departure"))
+    return (
+        voyages.select("Voyage", "landed_at")
+        .join(departures, "Voyage")
+        .groupBy("Voyage", "departure")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.min("landed_at").alias("first_landed_at"),
+            F.max("landed_at").alias("last_landed_at"),
+            F.count(F.when(days > F.lit(late_after_days), 1)).alias("n_late_rows"),
+        )
+        .select(
+            "Voyage",
+            "departure",
+            "n_rows",
+            "first_landed_at",
+            "last_landed_at",
+            F.datediff(F.to_date("first_landed_at"), F.col("departure")).alias("first_days_after"),
+            F.datediff(F.to_date("last_landed_at"), F.col("departure")).alias("last_days_after"),
+            F.when(F.col("departure").isNotNull(), F.col("n_late_rows")).cast("bigint").alias("n_late_rows"),
+        )
+    )

@@ -42,6 +42,7 @@ def oracle_queries() -> dict[str, str]:
         "incremental_file_ingest": s.INCREMENTAL_FILE_INGEST_SQL,
         "file_dialect_report": s.FILE_DIALECT_REPORT_SQL,
         "header_check_quarantine": s.HEADER_CHECK_QUARANTINE_SQL,
+        "voyage_load_latency": s.VOYAGE_LOAD_LATENCY_SQL,
         "streaming_manifest_ingest": s.STAGED_ROWS_TO_PARTITIONED_TABLE_SQL,
         "streaming_dedupe_rows": s.DUPLICATE_ROW_REMOVAL_SQL,
         "streaming_arrival_counts": s.STREAMING_ARRIVAL_COUNTS_SQL,

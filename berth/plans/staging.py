@@ -216,5 +216,10 @@ __all__ = [
     "partition_value_audit", "file_row_counts", "late_file_report", "survival_by_class",
     "duplicate_row_removal", "latest_row_per_passenger", "partition_preview_rows",
     "change_feed_compaction", "table_snapshot_diff", "duplicate_delivery_detection",
-    "declared_count_reconciliation", "orphan_file_report",
+    "declared_count_reconciliation", "orphan_file_report", "voyage_load_latency",
 ]
+
+
+def voyage_load_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carrier service report: how long after departure each voyage's manifests landed."""
+    return audit.voyage_load_latency(tables.staged_rows(spark, tables_dir), 30)

@@ -324,3 +324,18 @@ STREAMING_ARRIVAL_COUNTS_SQL = """
 SELECT Voyage, date_trunc('hour', landed_at) AS window_start,
        date_trunc('hour', landed_at) + INTERVAL 1 HOUR AS window_end, count(*) AS n_rows
 FROM manifest_rows GROUP BY 1, 2, 3"""
+
+VOYAGE_LOAD_LATENCY_SQL = """
+WITH v AS (SELECT * FROM manifest_rows WHERE Voyage IS NOT NULL),
+d AS (
+  SELECT Voyage,
+         min(CASE WHEN regexp_full_match(Departure, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                  THEN TRY_CAST(Departure AS DATE) END) AS departure
+  FROM v GROUP BY Voyage)
+SELECT v.Voyage, d.departure, count(*) AS n_rows, min(landed_at) AS first_landed_at,
+       max(landed_at) AS last_landed_at,
+       CAST(CAST(min(landed_at) AS DATE) - d.departure AS INTEGER) AS first_days_after,
+       CAST(CAST(max(landed_at) AS DATE) - d.departure AS INTEGER) AS last_days_after,
+       CASE WHEN d.departure IS NOT NULL
+            THEN count(*) FILTER (WHERE CAST(landed_at AS DATE) - d.departure > 30) END AS n_late_rows
+FROM v JOIN d USING (Voyage) GROUP BY v.Voyage, d.departure"""
