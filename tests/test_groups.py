@@ -47,6 +47,8 @@ SCHEMA = "PassengerId string, Voyage string, Ticket string, Cabin string"
 
 
 def test_chains_hubs_and_singletons(spark):
+    # Booking numbers, tickets and cabins made up for the test: a chain, a shared
+    # ticket across voyages, blank and zero-only keys, an isolated passenger.
     rows = [
         ("10", "V1", "T1", None), (" 011", "V1", "T1", "C1 C2"), ("12", "V1", "T2", "C2"),
         ("9", "V1", "T3", " C9  "), ("100", "V1", None, "C9"), ("5", "V2", "T1", None),
