@@ -19,8 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from berth.operators import merge, quality
 from berth.functions.casts import convert, is_blank
+from berth.operators import merge, quality
 from berth.operators.columns import col, move_last, type_staged_rows
 from berth.schema import ROW_IDENTITY, TYPED_CASTS, TYPED_COLUMNS, TYPED_RENAMES, WAREHOUSE_COLUMNS
 from berth.session import fresh_database
@@ -274,8 +274,9 @@ def ingest_new_files(
     (``partition_by``, ``load_batch``) with dynamic overwrite, so a run
     stopped anywhere and started again rewrites those batches instead of
     adding them twice. The ledger (file, rows, batch) is written after the
-    data and is what marks a batch done; a rerun with nothing new writes
-    nothing. ``max_batches`` bounds one run to the earliest pending batches.
+    data, with row counts read back from the written batch partitions, and
+    is what marks a batch done; a rerun with nothing new writes nothing.
+    ``max_batches`` bounds one run to the earliest pending batches.
     """
     spark = staged.sparkSession
     files = notified_files(staged, arrivals, batch_days)
@@ -293,8 +294,9 @@ def ingest_new_files(
     rows = staged.join(batch_files.select("source_file", "load_batch"), "source_file")
     tagged = _with_batch(rows, staged.columns, partition_by)
     sinks.overwrite_partitions(tagged, table, [partition_by, "load_batch"])
+    written = spark.table(table).filter(F.col("load_batch").isin(batch_ids))
     counts = (
-        rows.groupBy("source_file", "load_batch")
+        written.groupBy("source_file", "load_batch")
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .join(batch_files.select("source_file", "first_arrival"), "source_file")
         .select("source_file", "n_rows", "first_arrival", "load_batch")
