@@ -10,6 +10,10 @@
   missing or half-written one.
 * ``compact_table``: rewrite each partition into few files of a target size,
   published the same way.
+* ``append_new_units``: append the rows of units (deliveries, files) that a
+  ledger does not list yet, one idempotent batch per run.
+* ``replace_units``: load new versions of units so that only each unit's
+  latest version stays, rewriting only the hash buckets they fall in.
 
 Partitioned writes do not shuffle by default: each task writes its own files
 for the partition values it holds (one scan, no exchange). ``rebalance=True``
@@ -25,7 +29,7 @@ import uuid
 from collections.abc import Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from berth.session import ensure_database, quote_table, split_table_name
@@ -70,25 +74,6 @@ def replace_table(
     return spark.table(table)
 
 
-def write_observed(
-    df: DataFrame,
-    table: str,
-    metrics: dict,
-    partition_by: Sequence[str] = (),
-    fmt: str = "parquet",
-    rebalance: bool = False,
-) -> dict:
-    """Replace ``table`` with ``df`` and return aggregate ``metrics`` gathered during the write.
-
-    ``metrics`` maps names to aggregate expressions; they are computed by the
-    write job itself, so counting needs no second pass over the input.
-    """
-    observation = Observation(f"write_{uuid.uuid4().hex[:8]}")
-    observed = df.observe(observation, *[expr.alias(name) for name, expr in metrics.items()])
-    replace_table(observed, table, partition_by, fmt, rebalance)
-    return dict(observation.get)
-
-
 def overwrite_partitions(
     df: DataFrame,
     table: str,
