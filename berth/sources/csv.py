@@ -22,7 +22,7 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 COPY_BLOCK_BYTES = 8 * 1024 * 1024
@@ -170,17 +170,39 @@ def _copy_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of every text file under ``path``: (file_name, line_no, line), line numbers from 1.
 
-    A trailing LF does not start an extra line. Each file is read as one
-    value and split, so this suits files of bounded size (landing checks);
-    staged line tables are the scalable form.
+    Lines end at LF only (a CR before it stays on the line); a trailing LF
+    does not start an extra line. Files are read in ordinary splits, so a
+    large file is spread over many tasks: each row is tagged with its split
+    start and its position inside the split, and a line's number is its
+    position plus the line counts of the file's earlier splits, taken from a
+    one-row-per-split summary (no file is gathered into one task).
     """
-    whole = (
+    scanned = (
         spark.read.option("recursiveFileLookup", "true")
-        .text(path, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("file_name"), "value")
+        .option("lineSep", "\n")
+        .text(path)
+        .select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("pos"),
+            F.col("value").alias("line"),
+        )
     )
-    lines = whole.select(
+    splits = scanned.groupBy("file_name", "split_start").agg(
+        F.count(F.lit(1)).alias("split_lines"), F.min("pos").alias("first_pos")
+    )
+    earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = splits.select(
+        "file_name",
+        "split_start",
+        "first_pos",
+        F.coalesce(F.sum("split_lines").over(earlier), F.lit(0)).alias("lines_before"),
+    )
+    numbered = scanned.join(offsets, ["file_name", "split_start"])
+    return numbered.select(
         "file_name",
-        F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n", -1)).alias("pos", "line"),
+        (F.col("lines_before") + F.col("pos") - F.col("first_pos") + 1).cast("bigint").alias("line_no"),
+        "line",
     )
-    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")

@@ -103,3 +103,32 @@ def test_ragged_record_quarantine(spark, sf001, deliveries):
 
 def test_staging_names():
     assert PASSENGER_FIELDS[8:10] == ["Siblings_Spouses_Aboard", "Parents_Children_Aboard"]
+
+
+def test_text_lines_numbered_across_splits(spark, tmp_path):
+    from berth.sources.csv import read_text_lines
+
+    # Made-up files: one large enough to span many small splits, one with CR LF
+    # endings and blank lines, one empty and one without a final line break.
+    contents = {
+        "big.csv": "".join(f"row {i},{'x' * (i % 37)}\n" for i in range(5000)),
+        "crlf.csv": "a,b\r\n\r\n1,2\r\n\n3,\"q\"\r\n",
+        "empty.csv": "",
+        "open_end.csv": "h1,h2\nv1,v2",
+    }
+    for name, text in contents.items():
+        (tmp_path / name).write_bytes(text.encode())
+    expected = set()
+    for name, text in contents.items():
+        body = text[:-1] if text.endswith("\n") else text
+        if text:
+            expected |= {(name, n + 1, line) for n, line in enumerate(body.split("\n"))}
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = read_text_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    got = {(r.file_name.rsplit("/", 1)[-1], r.line_no, r.line) for r in rows}
+    assert len(rows) == len(expected)
+    assert got == expected
