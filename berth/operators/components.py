@@ -9,8 +9,14 @@ Each round sends every member's label to its links (minimum per link) and
 every link's label back to its members (minimum per member). Both steps are
 a join followed by a min-aggregate with map-side combine, so a hot link or a
 hot component never reaches one task whole; adaptive skew-join handling
-splits the large side of a join on a hot link. Labels only decrease, so the
-loop ends when a round changes none. The count of changed labels is observed
+splits the large side of a join on a hot link. When every member starts
+with a label of its own, a round also lets each member jump to the current
+label of the member that started with its label (pointer jumping), so a long
+chain shortens by about half per round instead of by one step: rounds grow
+with the logarithm of the chain length, not the length. The jump offers are
+one more join against a one-row-per-label table and feed the same
+min-aggregate. Labels only decrease and stay labels of members of the same
+component, so the loop ends when a round changes none. The count of changed labels is observed
 by the job that checkpoints each round's labels to the shared checkpoint
 folder, which also cuts the growing lineage.
 """
@@ -24,17 +30,24 @@ from pyspark.sql import functions as F
 
 
 def connected_components(
-    edges: DataFrame, labels: DataFrame, max_rounds: int | None = None
+    edges: DataFrame,
+    labels: DataFrame,
+    max_rounds: int | None = None,
+    distinct_labels: bool = False,
 ) -> DataFrame:
     """Smallest label reachable from every member.
 
     ``edges``: (member, link) pairs. ``labels``: (member, label) with one row
     per member, label of any orderable type (members without edges keep
-    their own). Returns (member, label). ``max_rounds`` only guards against
-    runaway loops; reaching it raises instead of returning partial labels.
+    their own). Returns (member, label). ``distinct_labels`` declares that no
+    two members start with the same label, which enables pointer jumping.
+    ``max_rounds`` only guards against runaway loops; reaching it raises
+    instead of returning partial labels.
     """
     edges = edges.select("member", "link").distinct().checkpoint(eager=True)
-    current = labels.select("member", "label").checkpoint(eager=True)
+    initial = labels.select("member", "label").checkpoint(eager=True)
+    label_type = initial.schema["label"].dataType
+    current = initial
     rounds = 0
     while True:
         rounds += 1
@@ -42,8 +55,17 @@ def connected_components(
             edges.join(current, "member").groupBy("link").agg(F.min("label").alias("label"))
         )
         offers = edges.join(link_labels, "link").select(
-            "member", "label", F.lit(None).cast(current.schema["label"].dataType).alias("prev")
+            "member", "label", F.lit(None).cast(label_type).alias("prev")
         )
+        if distinct_labels:
+            # One row per starting label: where the member that started with it now points.
+            pointer = initial.withColumnRenamed("label", "start").join(
+                current.withColumnRenamed("label", "jump"), "member"
+            ).select("start", "jump")
+            jumps = current.join(pointer, F.col("label") == F.col("start")).select(
+                "member", F.col("jump").alias("label"), F.lit(None).cast(label_type).alias("prev")
+            )
+            offers = offers.unionByName(jumps)
         own = current.select("member", "label", F.col("label").alias("prev"))
         round_stats = Observation(f"components_round_{uuid.uuid4().hex[:8]}")
         updated = (

@@ -38,7 +38,9 @@ def travel_groups(staged: DataFrame) -> DataFrame:
             "label"
         ),
     )
-    assigned = component_sizes(connected_components(tickets.unionByName(cabins), labels))
+    assigned = component_sizes(
+        connected_components(tickets.unionByName(cabins), labels, distinct_labels=True)
+    )
     return members.join(assigned, "member").select(
         F.col("key").alias("PassengerId"),
         "Voyage",

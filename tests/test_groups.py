@@ -66,3 +66,21 @@ def test_whole_staging_table(spark, sf001):
     rows = [tuple(r) for r in staged.select("PassengerId", "Voyage", "Ticket", "Cabin").collect()]
     got = {(r.PassengerId, r.Voyage): (r.group_id, r.group_size) for r in travel_groups(staged).collect()}
     assert got == _brute_force(rows)
+
+
+def test_long_chain_converges_in_few_rounds(spark):
+    from berth.operators.components import connected_components
+
+    # A made-up chain of 400 members, each sharing one link with the next, whose
+    # smallest label sits at the far end: plain propagation needs a round per step.
+    n = 400
+    edges = [(f"m{i}", f"l{i}") for i in range(n - 1)] + [(f"m{i + 1}", f"l{i}") for i in range(n - 1)]
+    labels = [(f"m{i}", n - i) for i in range(n)] + [("alone", 0)]
+    got = connected_components(
+        spark.createDataFrame(edges, "member string, link string"),
+        spark.createDataFrame(labels, "member string, label int"),
+        max_rounds=25,
+        distinct_labels=True,
+    )
+    result = dict((r.member, r.label) for r in got.collect())
+    assert result == {**{f"m{i}": 1 for i in range(n)}, "alone": 0}
