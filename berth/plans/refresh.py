@@ -9,6 +9,11 @@ The typed write reads the CSV files again rather than the raw table: a job
 cannot overwrite a table it is reading. Row counts are observed by the raw
 write, and the split count is planning metadata, so neither costs a pass.
 ``raw_table=None`` skips the raw write for one scan and no shuffle.
+
+``split_files`` reads the files with ``read_csv_split``: large files are
+spread over many tasks and quoted line breaks are still honoured, at the
+cost of the line parser's shuffles. Spark's multi-line reader (the default)
+reads each file in one task, which suits many files of moderate size.
 """
 
 from __future__ import annotations
@@ -24,7 +29,7 @@ from pyspark.sql import functions as F
 from berth.operators.columns import cast_columns, clean_header, move_last, rename_columns
 from berth.schema import TYPED_CASTS
 from berth.sinks.tables import replace_table
-from berth.sources.csv import read_csv
+from berth.sources.csv import read_csv, read_csv_split
 
 LOG = logging.getLogger("berth.refresh")
 
@@ -46,6 +51,7 @@ class RefreshSpec:
     renames: Mapping[str, str] = field(default_factory=lambda: dict(MANIFEST_RENAMES))
     casts: Mapping[str, str] = field(default_factory=lambda: dict(TYPED_CASTS))
     multi_line: bool = True
+    split_files: bool = False
 
 
 @dataclass
@@ -64,7 +70,10 @@ def transform(raw: DataFrame, spec: RefreshSpec) -> DataFrame:
 
 def full_refresh(spark: SparkSession, spec: RefreshSpec, log_preview: bool = False) -> RefreshResult:
     """Run the refresh described by ``spec``; returns the written table and run counts."""
-    raw = read_csv(spark, spec.source_path, spec.files, multi_line=spec.multi_line)
+    if spec.split_files:
+        raw = read_csv_split(spark, spec.source_path, spec.files)
+    else:
+        raw = read_csv(spark, spec.source_path, spec.files, multi_line=spec.multi_line)
     n_input_partitions = raw.rdd.getNumPartitions()
     n_rows = None
     raw_table = spec.table if spec.raw_table == SAME_AS_TARGET else spec.raw_table

@@ -167,7 +167,7 @@ def _copy_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(landed, columns=["path", "bytes"])
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """Lines of every text file under ``path``: (file_name, line_no, line), line numbers from 1.
 
     Lines end at LF only (a CR before it stays on the line); a trailing LF
@@ -180,7 +180,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     scanned = (
         spark.read.option("recursiveFileLookup", "true")
         .option("lineSep", "\n")
-        .text(path)
+        .text(path if isinstance(path, str) else list(path))
         .select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
@@ -206,3 +206,80 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         (F.col("lines_before") + F.col("pos") - F.col("first_pos") + 1).cast("bigint").alias("line_no"),
         "line",
     )
+
+
+def safe_header(names: Sequence[str | None]) -> list[str]:
+    """Column names from header fields as Spark's CSV reader makes them.
+
+    An empty name becomes ``_c<position>``; a name that occurs more than once
+    (ignoring case) gets its 0-based position appended.
+    """
+    lowered = [(n or "").lower() for n in names]
+    out = []
+    for i, name in enumerate(names):
+        if not name:
+            out.append(f"_c{i}")
+        elif lowered.count(name.lower()) > 1:
+            out.append(f"{name}{i}")
+        else:
+            out.append(name)
+    return out
+
+
+def read_csv_split(
+    spark: SparkSession,
+    source_path: str,
+    files: Sequence[str] | None = None,
+    check_headers: bool = True,
+    chunk_lines: int | None = None,
+) -> DataFrame:
+    """``read_csv`` for large files: every file is read in ordinary splits, quoted line breaks kept.
+
+    Spark's own multi-line CSV mode reads each file in one task. Here lines
+    are read in parallel splits and grouped into RFC 4180 records by the
+    distributed quote-parity scan of the line parser, so one huge file is
+    spread over the cluster. Columns are named by line 1 of a file, read by a
+    one-row job; with ``check_headers`` a file whose first record differs
+    from it fails the read. Values are text, empty fields NULL, missing
+    trailing fields NULL, surplus fields dropped, and one CR before each
+    line break is dropped (as Spark's reader does).
+    """
+    from berth.sources import lines as L
+
+    paths: str | list[str]
+    paths = [posixpath.join(source_path, f) for f in files] if files else source_path
+    reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
+    first = (
+        reader.text(paths if isinstance(paths, str) else list(paths))
+        .filter(F.col("_metadata.file_block_start") == 0)
+        .limit(1)
+        .select(
+            L.split_fields(F.regexp_replace(F.regexp_replace("value", "\r$", ""), "^" + L.BOM, ""))
+        )
+        .collect()
+    )
+    if not first:
+        raise ValueError(f"no header line in any file under {source_path}")
+    header = list(first[0].fields)
+    lines = read_text_lines(spark, paths).withColumn(
+        "line",
+        F.when(F.col("line_no") == 1, F.regexp_replace("line", "^" + L.BOM, "")).otherwise(F.col("line")),
+    )
+    options = {} if chunk_lines is None else {"chunk_lines": chunk_lines}
+    records = L.parse_fields(L.assemble_records(lines, keys=["file_name"], **options))
+    is_header = F.col("record_no") == 0
+    if check_headers:
+        expected = F.array(*[F.lit(h) for h in header])
+        keep = F.when(
+            is_header & (F.col("fields") != expected),
+            F.raise_error(F.concat(F.lit("CSV header differs from the first file's in "), F.col("file_name"))),
+        ).otherwise(~is_header)
+    else:
+        keep = ~is_header
+    data = records.filter(keep)
+    return data.select(
+        *[
+            F.nullif(F.try_element_at("fields", F.lit(i + 1)), F.lit("")).alias(name)
+            for i, name in enumerate(safe_header(header))
+        ]
+    )

@@ -132,3 +132,69 @@ def test_text_lines_numbered_across_splits(spark, tmp_path):
     got = {(r.file_name.rsplit("/", 1)[-1], r.line_no, r.line) for r in rows}
     assert len(rows) == len(expected)
     assert got == expected
+
+
+def test_split_csv_reader_matches_spark_and_python_csv(spark, sf001, tmp_path):
+    from berth.sources.csv import read_csv, read_csv_split, safe_header
+
+    rows = duckdb.sql(
+        f"""
+        WITH latest AS (
+            SELECT file_name, max(landed_at) AS landed_at
+            FROM read_parquet('{sf001}/manifest_lines.parquet') GROUP BY 1
+        ), lines AS (
+            SELECT l.file_name, l.line_no, l.line
+            FROM read_parquet('{sf001}/manifest_lines.parquet') l JOIN latest USING (file_name, landed_at)
+        ), header AS (
+            SELECT line FROM lines WHERE line_no = 1 GROUP BY line ORDER BY count(*) DESC, line LIMIT 1
+        )
+        SELECT file_name, line_no, line FROM lines
+        WHERE file_name IN (SELECT file_name FROM lines WHERE line_no = 1 AND line = (SELECT line FROM header))
+        ORDER BY 1, 2
+        """
+    ).fetchall()
+    files = {}
+    for name, _, line in rows:
+        files.setdefault(name, []).append(line)
+    folder = tmp_path / "landed"
+    for i, (name, lines) in enumerate(sorted(files.items())):
+        (folder / f"d{i % 7}").mkdir(parents=True, exist_ok=True)
+        (folder / f"d{i % 7}" / f"f{i}.csv").write_bytes(("\n".join(lines) + "\n").encode())
+    expected = Counter()
+    header = None
+    for lines in files.values():
+        records = _parse([line.removesuffix("\r") for line in lines])
+        header = [n.removeprefix("﻿") for n in records[0][1]]
+        for _, fields in records[1:]:
+            padded = (fields + [None] * len(header))[: len(header)]
+            expected[tuple(None if v == "" else v for v in padded)] += 1
+
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        split = read_csv_split(spark, str(folder), chunk_lines=3)
+        got = Counter(tuple(r) for r in split.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    spark_rows = Counter(tuple(r) for r in read_csv(spark, str(folder)).collect())
+    assert split.columns == safe_header(header)
+    assert got == expected
+    assert got == spark_rows
+
+
+def test_split_csv_reader_refuses_a_different_header(spark, tmp_path):
+    from berth.sources.csv import read_csv_split
+
+    # Made-up files: the second names its columns differently.
+    (tmp_path / "a.csv").write_bytes(b"id,name\n1,x\n")
+    (tmp_path / "b.csv").write_bytes(b"id,label\n2,y\n")
+    with pytest.raises(Exception, match="header differs"):
+        read_csv_split(spark, str(tmp_path)).collect()
+    rows = read_csv_split(spark, str(tmp_path), check_headers=False).collect()
+    assert sorted(tuple(r) for r in rows) == [("1", "x"), ("2", "y")]
+
+
+def test_safe_header_names():
+    from berth.sources.csv import safe_header
+
+    assert safe_header(["a", "", "A", "b", None]) == ["a0", "_c1", "A2", "b", "_c4"]

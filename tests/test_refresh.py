@@ -60,3 +60,14 @@ def test_scheduled_refresh_logs_a_row_and_raises_on_failure(spark):
     assert result.preview is not None
     with pytest.raises(Exception):
         scheduled_refresh(spark, folder + "-missing", table)
+
+
+def test_split_file_reading_gives_the_same_table(spark):
+    folder = _write_files(spark)
+    whole = full_refresh(spark, RefreshSpec(source_path=folder, table=f"{fresh_database(spark, 'r')}.passengers"))
+    split = full_refresh(
+        spark, RefreshSpec(source_path=folder, table=f"{fresh_database(spark, 'r')}.passengers", split_files=True)
+    )
+    assert split.n_rows == whole.n_rows == 3
+    assert split.table.columns == whole.table.columns
+    assert sorted(map(tuple, split.table.collect())) == sorted(map(tuple, whole.table.collect()))
