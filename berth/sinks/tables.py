@@ -10,6 +10,8 @@
   missing or half-written one.
 * ``compact_table``: rewrite each partition into few files of a target size,
   published the same way.
+* ``superseded_versions``: list the physical tables a published name no
+  longer points at, with their sizes, as input to a retention decision.
 * ``append_new_units``: append the rows of units (deliveries, files) that a
   ledger does not list yet, one idempotent batch per run.
 * ``replace_units``: load new versions of units so that only each unit's
@@ -25,6 +27,7 @@ hot value to one task.
 from __future__ import annotations
 
 import math
+import re
 import uuid
 from collections.abc import Sequence
 from contextlib import contextmanager
@@ -194,6 +197,43 @@ def publish_table(
     return spark.table(name)
 
 
+def superseded_versions(spark: SparkSession, name: str) -> DataFrame:
+    """Physical versions of a published name other than the current one.
+
+    One row per version: ``version``, ``table``, ``bytes`` and ``n_files``
+    (from file metadata; no rows are read). Nothing is dropped: whether a
+    version may go depends on readers and audits outside this library.
+    """
+    _, current = current_version(spark, name)
+    database, short = split_table_name(name)
+    pattern = re.compile(rf"^{re.escape(short.lower())}__v(\d+)_[0-9a-f]{{8}}$")
+    current_short = split_table_name(current)[1].lower() if current else None
+    sizes = []
+    for entry in spark.catalog.listTables(database):
+        match = pattern.match(entry.name.lower())
+        if not match or entry.name.lower() == current_short:
+            continue
+        physical = f"{database}.{entry.name}" if database else entry.name
+        files = spark.table(quote_table(physical)).select(
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_size").alias("file_size"),
+        ).dropDuplicates(["file_path"])
+        sizes.append(
+            files.agg(
+                F.lit(int(match.group(1))).alias("version"),
+                F.lit(physical).alias("table"),
+                F.coalesce(F.sum("file_size"), F.lit(0)).cast("bigint").alias("bytes"),
+                F.count("file_path").alias("n_files"),
+            )
+        )
+    if not sizes:
+        return spark.createDataFrame([], "version int, table string, bytes bigint, n_files bigint")
+    out = sizes[0]
+    for more in sizes[1:]:
+        out = out.unionByName(more)
+    return out
+
+
 def _is_view(spark: SparkSession, name: str) -> bool:
     database, short = split_table_name(name)
     return spark.catalog.getTable(f"{database}.{short}" if database else short).tableType == "VIEW"
