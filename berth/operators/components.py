@@ -1,87 +1,86 @@
-"""Connected components of a bipartite graph by alternating min-label propagation.
-
-Members (e.g. passengers on a voyage) connect to link nodes (a shared ticket,
-a shared cabin). Two members are in one component when a chain of shared
-links joins them. Edges run only between a member and a link, so a link
-shared by n members costs n edges, never n^2 pairs.
-
-Each round sends every member's label to its links (minimum per link) and
-every link's label back to its members (minimum per member). Both steps are
-a join followed by a min-aggregate with map-side combine, so a hot link or a
-hot component never reaches one task whole; adaptive skew-join handling
-splits the large side of a join on a hot link. When every member starts
-with a label of its own, a round also lets each member jump to the current
-label of the member that started with its label (pointer jumping), so a long
-chain shortens by about half per round instead of by one step: rounds grow
-with the logarithm of the chain length, not the length. The jump offers are
-one more join against a one-row-per-label table and feed the same
-min-aggregate. Labels only decrease and stay labels of members of the same
-component, so the loop ends when a round changes none. The count of changed labels is observed
-by the job that checkpoints each round's labels to the shared checkpoint
-folder, which also cuts the growing lineage.
+"""Connected components by repeated contraction.
+
+Every round each node points to the neighbour (or itself) that comes first in
+a random order, and the nodes are merged along these pointers. A component
+that has shrunk to one node has no edges left and drops out, so later rounds
+work only on what is still connected, and a chain shrinks by a constant
+factor per round whatever its order. At the end the pointers are followed
+back from the last round to the first.
+
+Pointers are a min-aggregate with map-side combine, so a hub never reaches
+one task whole; edges meet the one-row-per-node pointers in joins whose large
+side adaptive execution splits. Each round is written to the shared folder,
+which cuts the lineage and survives lost executors.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from berth.session import stored
 
-def connected_components(
-    edges: DataFrame,
-    labels: DataFrame,
-    max_rounds: int | None = None,
-    distinct_labels: bool = False,
-) -> DataFrame:
-    """Smallest label reachable from every member.
 
-    ``edges``: (member, link) pairs. ``labels``: (member, label) with one row
-    per member, label of any orderable type (members without edges keep
-    their own). Returns (member, label). ``distinct_labels`` declares that no
-    two members start with the same label, which enables pointer jumping.
-    ``max_rounds`` only guards against runaway loops; reaching it raises
-    instead of returning partial labels.
+def component_roots(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """(node, root) of every node in ``edges`` (a, b), equal roots meaning connected.
+
+    Which node of a component is its root is arbitrary. ``max_rounds`` only
+    guards against runaway loops; reaching it raises.
     """
-    edges = edges.select("member", "link").distinct().checkpoint(eager=True)
-    initial = labels.select("member", "label").checkpoint(eager=True)
-    label_type = initial.schema["label"].dataType
-    current = initial
-    rounds = 0
-    while True:
-        rounds += 1
-        link_labels = (
-            edges.join(current, "member").groupBy("link").agg(F.min("label").alias("label"))
-        )
-        offers = edges.join(link_labels, "link").select(
-            "member", "label", F.lit(None).cast(label_type).alias("prev")
-        )
-        if distinct_labels:
-            # One row per starting label: where the member that started with it now points.
-            pointer = initial.withColumnRenamed("label", "start").join(
-                current.withColumnRenamed("label", "jump"), "member"
-            ).select("start", "jump")
-            jumps = current.join(pointer, F.col("label") == F.col("start")).select(
-                "member", F.col("jump").alias("label"), F.lit(None).cast(label_type).alias("prev")
-            )
-            offers = offers.unionByName(jumps)
-        own = current.select("member", "label", F.col("label").alias("prev"))
-        round_stats = Observation(f"components_round_{uuid.uuid4().hex[:8]}")
-        updated = (
-            own.unionByName(offers)
-            .groupBy("member")
-            .agg(F.min("label").alias("label"), F.max("prev").alias("prev"))
-            .observe(round_stats, F.count(F.when(F.col("label") < F.col("prev"), 1)).alias("changed"))
-            .checkpoint(eager=True)
-        )
-        changed = round_stats.get["changed"]
-        current = updated.select("member", "label")
-        if changed == 0:
-            return current
-        if max_rounds is not None and rounds >= max_rounds:
+    edges = stored(_tidy(edges.select("a", "b")), "edges")
+    rounds: list[DataFrame] = []
+    while not edges.isEmpty():
+        if max_rounds is not None and len(rounds) >= max_rounds:
             raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
+        def place(name: str, seed: int = len(rounds)) -> Column:
+            return F.struct(F.xxhash64(name, F.lit(seed)).alias("order"), F.col(name).alias("node"))
+
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        pointers = stored(
+            both.groupBy("a")
+            .agg(F.min(place("b")).alias("first"))
+            .select(F.col("a").alias("node"), F.least(place("a"), F.col("first"))["node"].alias("parent")),
+            "pointers",
+        )
+        rounds.append(pointers)
+        for end in ("a", "b"):
+            edges = edges.join(pointers, edges[end] == pointers["node"]).drop(end, "node").withColumnRenamed("parent", end)
+        edges = stored(_tidy(edges.select("a", "b")), "edges")
+    if not rounds:
+        return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    roots = rounds[-1].withColumnRenamed("parent", "root")
+    for pointers in reversed(rounds[:-1]):
+        later = roots.withColumnRenamed("node", "parent")
+        roots = pointers.join(later, "parent", "left").select("node", F.coalesce("root", "parent").alias("root"))
+    return roots
+
+
+def _tidy(edges: DataFrame) -> DataFrame:
+    """Distinct undirected edges without loops."""
+    return (
+        edges.where("a <> b")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+    )
+
+
+def connected_components(edges: DataFrame, labels: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """Smallest label reachable from every member.
+
+    ``edges``: (member, link) pairs; members sharing a link are connected, and
+    no link may equal a member. ``labels``: (member, label) with one row per
+    member, label of any orderable type (members without edges keep their own).
+    Returns (member, label). A link shared by n members costs n edges, never
+    n^2 pairs.
+    """
+    roots = component_roots(edges.toDF("a", "b"), max_rounds).withColumnRenamed("node", "member")
+    rooted = stored(
+        labels.select("member", "label").join(roots, "member", "left"), "rooted"
+    )
+    smallest = rooted.where("root IS NOT NULL").groupBy("root").agg(F.min("label").alias("smallest"))
+    return rooted.join(smallest, "root", "left").select("member", F.coalesce("smallest", "label").alias("label"))
+
 
 def component_sizes(assigned: DataFrame) -> DataFrame:
     """Add ``size``: members per label (counted with a partial aggregate, joined back)."""

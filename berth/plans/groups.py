@@ -39,7 +39,7 @@ def travel_groups(staged: DataFrame) -> DataFrame:
         ),
     )
     assigned = component_sizes(
-        connected_components(tickets.unionByName(cabins), labels, distinct_labels=True)
+        connected_components(tickets.unionByName(cabins), labels)
     )
     return members.join(assigned, "member").select(
         F.col("key").alias("PassengerId"),

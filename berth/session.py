@@ -12,7 +12,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def get_session(
@@ -67,6 +67,17 @@ def new_scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/berth/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back.
+
+    Cuts the lineage like a checkpoint, but computes the rows once and keeps
+    them in columns, so later steps read only what they need.
+    """
+    path = new_scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fresh_database(spark: SparkSession, prefix: str) -> str:
     """Create a uniquely named database stored under the shared folder.
 

@@ -80,7 +80,6 @@ def test_long_chain_converges_in_few_rounds(spark):
         spark.createDataFrame(edges, "member string, link string"),
         spark.createDataFrame(labels, "member string, label int"),
         max_rounds=25,
-        distinct_labels=True,
     )
     result = dict((r.member, r.label) for r in got.collect())
     assert result == {**{f"m{i}": 1 for i in range(n)}, "alone": 0}
