@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from berth.llm.chunk_reuse import encode_and_decode
 from berth.llm.exact_copies import exact_duplicates
 from berth.llm.near_copies import near_duplicates
+from berth.llm.sequence_packing import pack_documents
+from berth.llm.token_files import read_token_files, write_token_files
+from berth.session import new_scratch_path
 from berth.sources.tables import read_table
 
 
+def _tokenizer(name: str) -> str:
+    """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicates(read_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
@@ -17,3 +29,30 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which row stays of every document's group of equal texts."""
     return exact_duplicates(read_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents' ids to token files and list what is read back: each document's place, size and checksum."""
+    path = new_scratch_path(spark, "token-files")
+    write_token_files(read_table(spark, tables_dir, "documents"), path, _tokenizer("byte_bpe_50k.json"), end_id=2)
+    return read_token_files(spark, path).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into training sequences of at most 4096 tokens."""
+    return pack_documents(
+        read_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"), end_id=1, with_ids=False
+    ).withColumnRenamed("id", "doc_id")
+
+
+def document_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and digest of every document's ids, and digest of the text they decode to."""
+    coded = encode_and_decode(read_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+    return coded.select(
+        F.col("id").alias("doc_id"),
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
