@@ -1,9 +1,9 @@
-"""Encoding texts with a tokenizer file, remembering what was already encoded.
+"""Encoding columns of texts with a tokenizer file, each distinct word once.
 
 Works for byte-pair tokenizers of the ``tokenizers`` library whose tokens never
 run from a visible character into following white space. Such a text can be cut
-in front of white space and its parts encoded apart; words repeat so often that
-remembering them is several times faster than encoding whole texts.
+in front of white space and its parts encoded apart. Words repeat so often that
+this is many times faster than encoding whole texts.
 """
 
 from __future__ import annotations
@@ -11,16 +11,19 @@ from __future__ import annotations
 import json
 import re
 import struct
+from collections.abc import Callable
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-#: What Unicode counts as white space.
-SPACE = "\t-\r \x85\xa0  -     　"
 #: Letters that stay one letter when composed and lowered, and marks that end words.
-PLAIN_WORD = re.compile("( ?)([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,;:!?]*)")
+PLAIN_WORD = re.compile("([ \n]?)([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,;:!?]*)")
 #: Words kept per process before the memory is cleared.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_500_000
+#: Bytes of text encoded at once.
+BYTES_AT_ONCE = 8_000_000
 
 
 def _byte_letters() -> list[str]:
@@ -49,7 +52,6 @@ class Encoder(dict):
             settings = json.load(file)
         #: With word ends, white space is dropped and letters are lowered; else a space belongs to the word after it.
         self.word_ends = settings["model"]["end_of_word_suffix"] is not None
-        self._parts = re.compile(f"[^{SPACE}]+" if self.word_ends else f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
         self._letters = dict(enumerate(_byte_letters()))
 
     def whole(self, text: str) -> bytes:
@@ -58,23 +60,90 @@ class Encoder(dict):
 
     def __missing__(self, part: str) -> bytes:
         plain = PLAIN_WORD.fullmatch(part)
-        if not plain:
+        if not plain or plain[1] == "\n" and not self.word_ends:
             ids = self.whole(part)
         elif plain[3]:
             ids = self[plain[1] + plain[2]] + self[plain[3]]
         else:
             # Normalising and splitting leave such a word in one piece, so the model alone decides.
-            word = part.lower() if self.word_ends else part
-            pieces = self._model.tokenize(word.encode().decode("latin-1").translate(self._letters))
+            word = plain[2].lower() if self.word_ends else part
+            if not word.isalpha() or not word.isascii():
+                word = word.encode().decode("latin-1").translate(self._letters)
+            pieces = self._model.tokenize(word)
             ids = _packed([p.id for p in pieces])
         self[part] = ids
         return ids
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a text, part by part."""
+    def _words(self, parts: pa.Array) -> list[bytes]:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        return b"".join(map(self.__getitem__, self._parts.findall(text)))
+        return list(map(self.__getitem__, parts.to_numpy(zero_copy_only=False)))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and where each text's ids end; a null text is empty."""
+        return encode_parts(texts, agreements, self._words)
+
+
+def agreements(data: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 bytes at which every encoding has a token boundary.
+
+    They lie before a space or line break that follows a visible character:
+    ASCII, or a letter of the Latin alphabet with two bytes.
+    """
+    at = np.flatnonzero((data == 0x20) | (data == 0x0A))
+    at = at[at > 1]
+    before, lead = data[at - 1], data[at - 2]
+    return at[(before > 0x20) & (before < 0x7F) | (before >= 0x80) & (lead >= 0xC3) & (lead <= 0xC8)]
+
+
+def _sorted_union(cuts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """0, the cuts and the texts' ends, ascending and without repeats; both come sorted."""
+    every = np.insert(cuts, np.searchsorted(cuts, ends), ends)
+    every = np.concatenate([[0], every])
+    return every[np.concatenate([[True], every[1:] > every[:-1]])]
+
+
+def encode_parts(
+    texts: pa.Array, cut: Callable[[np.ndarray], np.ndarray], ids_of: Callable[[pa.Array], list[bytes]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Cut texts where ``cut`` says, get the ids of each distinct part once, and put them together.
+
+    Returns all ids in a row (uint32) and where each text's ids end.
+    """
+    texts = texts.cast(pa.large_string()).fill_null("")
+    every_id, every_end, n, first = [], [], 0, 0
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BYTES_AT_ONCE, side="right")) - 1)
+        begin, end = int(offsets[first]), int(offsets[last])
+        ends = offsets[first + 1 : last + 1] - begin
+        data = texts.buffers()[2].slice(begin, end - begin) if end > begin else pa.py_buffer(b"")
+        bounds = _sorted_union(cut(np.frombuffer(data, np.uint8)), ends)
+        parts = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int64)), data)
+        coded = parts.dictionary_encode()
+        known = ids_of(coded.dictionary)
+        pool = np.frombuffer(b"".join(known), "<u4")
+        size = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        which = coded.indices.to_numpy()
+        sizes = size[which]
+        id_ends = np.concatenate([[0], np.cumsum(sizes)])
+        shift = (np.cumsum(size) - size)[which] - id_ends[:-1]
+        every_id.append(pool[np.repeat(shift, sizes) + np.arange(id_ends[-1])])
+        every_end.append(n + id_ends[np.searchsorted(bounds, ends)])
+        n += int(id_ends[-1])
+        first = last
+    return np.concatenate([np.zeros(0, "<u4"), *every_id]), np.concatenate([np.zeros(0, np.int64), *every_end])
+
+
+def with_end(ids: np.ndarray, ends: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same texts with ``end_id`` after each."""
+    return np.insert(ids, ends, end_id), ends + np.arange(1, len(ends) + 1)
+
+
+def id_lists(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Each text's ids as little-endian unsigned 32-bit integers."""
+    bounds = np.concatenate([[0], ends]).astype(np.int64) * 4
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(bounds), pa.py_buffer(ids.astype("<u4"))])
 
 
 def _packed(ids: list[int]) -> bytes:

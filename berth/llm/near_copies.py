@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from berth.llm.bits import bit_length
 from berth.operators.components import component_roots
 from berth.operators.lookup import lookup
 from berth.session import stored
@@ -66,13 +67,6 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return docs.select(F.col(id_col).alias("id"), of(F.col(text_col)).alias("fingerprint"))
 
 
-def _highest_bit(x: np.ndarray) -> np.ndarray:
-    """Position of the highest set bit; -1 for zero."""
-    for shift in (1, 2, 4, 8, 16, 32):
-        x = x | (x >> np.uint64(shift))
-    return np.bitwise_count(x).astype(np.int64) - 1
-
-
 def _halves(leaves: np.ndarray, lo: np.ndarray, hi: np.ndarray, bit: np.ndarray) -> np.ndarray:
     """Where, in sorted leaves[lo:hi], those begin that have ``bit`` set."""
     lo, hi = lo.copy(), hi.copy()
@@ -98,8 +92,8 @@ def walk_pairs(leaves: np.ndarray, roots: np.ndarray, max_bits: int) -> Iterator
             continue
         a0, a1, b0, b1 = pairs.T
         # A node's prefix ends above the highest bit in which its first and last leaf differ.
-        branch_a = _highest_bit(leaves[a0] ^ leaves[a1 - 1])
-        branch_b = _highest_bit(leaves[b0] ^ leaves[b1 - 1])
+        branch_a = bit_length(leaves[a0] ^ leaves[a1 - 1]).astype(np.int64) - 1
+        branch_b = bit_length(leaves[b0] ^ leaves[b1 - 1]).astype(np.int64) - 1
         branch = np.maximum(branch_a, branch_b)
         same = a0 == b0
         known = (leaves[a0] ^ leaves[b0]) >> (branch + 1).clip(0, 63).astype(np.uint64)

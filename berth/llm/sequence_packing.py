@@ -19,10 +19,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from berth.llm.encoding import encoder
+from berth.llm.encoding import encoder, id_lists, with_end
 
 
 @dataclass(frozen=True)
@@ -86,20 +87,31 @@ def encoded_pieces(
     (little-endian unsigned 32-bit integers). A null text counts as empty.
     """
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoder(tokenizer).encode
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["id"], batch["text"], strict=True):
-                ids = encode(text or "") + end
-                for k, at in enumerate(range(0, len(ids), 4 * length)):
-                    own = ids[at : at + 4 * length]
-                    rows.append((doc_id, k, at // 4, len(own) // 4, zlib.crc32(own), own)[: 5 + with_ids])
-            yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32", "ids"][: 5 + with_ids]).astype({"id": batch["id"].dtype})
+            ids, ends = with_end(*encode(batch["text"]), end_id)
+            begins = np.concatenate([[0], ends[:-1]]) if len(ends) else ends
+            counts = -(-(ends - begins) // length)
+            doc = np.repeat(np.arange(len(counts)), counts)
+            piece = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)
+            begin = begins[doc] + piece * length
+            end = np.minimum(begin + length, ends[doc])
+            data = memoryview(ids.astype("<u4")).cast("B")
+            columns = {
+                "id": batch["id"].take(pa.array(doc)),
+                "piece": piece.astype(np.int32),
+                "start": piece * length,
+                "length": end - begin,
+                "ids_crc32": np.array([zlib.crc32(data[4 * a : 4 * b]) for a, b in zip(begin, end, strict=True)], np.int64),
+            }
+            if with_ids:
+                columns["ids"] = id_lists(ids, end).cast(pa.binary())
+            yield pa.RecordBatch.from_pydict(columns)
 
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(pieces, schema)
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(pieces, schema)
 
 
 def pack_documents(

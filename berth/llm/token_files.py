@@ -16,66 +16,83 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from berth.llm.encoding import encoder
+from berth.llm.bits import bit_length
+from berth.llm.encoding import encoder, id_lists, with_end
 
 #: Bits per id by selector; selector 0 is the escape. A word holds 60 // width ids.
 WIDTHS = [0, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1]
 ESCAPE = 0
 BLOCK_IDS = 512
-#: A row of a file takes documents until it has this many ids.
-ROW_IDS = 1 << 16
+#: A row of a file holds documents with about so many ids.
+ROW_IDS = 1 << 18
+FILE_TYPES = pa.schema(
+    {
+        "part": pa.int32(),
+        "start": pa.int64(),
+        "doc_ids": pa.list_(pa.int64()),
+        "has_id": pa.list_(pa.bool_()),
+        "lengths": pa.list_(pa.int32()),
+        "words": pa.binary(),
+        "block_words": pa.list_(pa.int32()),
+    }
+)
 FILE_SCHEMA = "part int, start long, doc_ids array<long>, has_id array<boolean>, lengths array<int>, words binary, block_words array<int>"
 
 
+#: Ids in a word by selector; an escape stands for the one id in the raw word after it.
+COUNTS = np.array([1, *(60 // w for w in WIDTHS[1:])])
+#: A block's ids are followed by as much room as the last word may reach beyond them.
+ROOM = BLOCK_IDS + 60
+
+
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Words (uint64) that hold ``ids`` (uint64), and the index of each block's first word."""
-    n, blocks = len(ids), -(-len(ids) // BLOCK_IDS)
-    values = np.zeros((blocks, BLOCK_IDS + 60), np.uint64)
-    padded = np.zeros(blocks * BLOCK_IDS, np.uint64)
-    padded[:n] = ids
-    values[:, :BLOCK_IDS] = padded.reshape(blocks, BLOCK_IDS)
-    bits = np.zeros(values.shape, np.int8)
-    for width in sorted(WIDTHS[1:]):
-        bits[values >> np.uint64(width) > 0] = width + 1
-    # For each position the selector that packs most ids from there on; widest[i] is the most bits among the next ids.
-    chosen = np.where(bits <= 60, 1, ESCAPE).astype(np.int8)
-    widest, count = bits, 1
-    for selector in range(2, len(WIDTHS)):
-        more = 60 // WIDTHS[selector]
-        shifted = np.zeros_like(widest)
-        shifted[:, : count - more] = widest[:, more - count :]
-        widest, count = np.maximum(widest, shifted), more
-        chosen[widest <= WIDTHS[selector]] = selector
-    counts = np.array([1, *(60 // w for w in WIDTHS[1:])])
-    sizes = np.full(blocks, BLOCK_IDS)
-    if blocks:
-        sizes[-1] = n - BLOCK_IDS * (blocks - 1)
-    begins = np.zeros(values.shape, bool)
-    at, rows = np.zeros(blocks, np.int64), np.arange(blocks)
-    while len(rows):
-        begins[rows, at] = True
-        at = at + counts[chosen[rows, at]]
-        left = at < sizes[rows]
-        rows, at = rows[left], at[left]
-    row, column = np.nonzero(begins)
-    selectors = chosen[row, column].astype(np.int64)
-    place = np.cumsum(1 + (selectors == ESCAPE)) - (1 + (selectors == ESCAPE))
-    words = np.zeros(len(place) + int((selectors == ESCAPE).sum()), np.uint64)
-    words[place] = selectors.astype(np.uint64) << np.uint64(60)
+    blocks = -(-len(ids) // BLOCK_IDS)
+    whole = np.zeros(blocks * BLOCK_IDS, np.uint64)
+    whole[: len(ids)] = ids
+    values = np.zeros((blocks, ROOM), np.uint64)
+    values[:, :BLOCK_IDS] = whole.reshape(blocks, BLOCK_IDS)
+    values = values.ravel()
+    # The selector that packs most ids from each position on. One that fits more ids implies that those for fewer fit.
+    widest, count = bit_length(values), 1
+    selectors = (widest <= 60).astype(np.int8)
+    for width in WIDTHS[2:]:
+        more = 60 // width
+        widest[: count - more] = np.maximum(widest[: count - more], widest[more - count :])
+        count = more
+        selectors += widest <= width
+    # All blocks are walked at once, from word to word.
+    step = COUNTS[selectors]
+    begins = np.zeros(len(values), bool)
+    at = np.arange(blocks) * ROOM
+    ends = at + BLOCK_IDS
+    ends[-1:] = at[-1:] + len(ids) - BLOCK_IDS * (blocks - 1)
+    while len(at):
+        begins[at] = True
+        at = at + step[at]
+        left = at < ends
+        at, ends = at[left], ends[left]
+    begins = np.flatnonzero(begins)
+    selectors = selectors[begins].astype(np.int64)
+    sizes = 1 + (selectors == ESCAPE)
+    place = np.cumsum(sizes) - sizes
+    words = np.zeros(int(sizes.sum()), np.uint64)
     for selector in np.unique(selectors):
         mine = selectors == selector
+        own, word = begins[mine], np.uint64(selector << 60)
         if selector == ESCAPE:
-            words[place[mine] + 1] = values[row[mine], column[mine]]
-            continue
-        for i in range(counts[selector]):
-            words[place[mine]] |= values[row[mine], column[mine] + i] << np.uint64(i * WIDTHS[selector])
-    return words, place[np.searchsorted(row, np.arange(blocks))] if blocks else np.zeros(0, np.int64)
+            words[place[mine] + 1] = values[own]
+        else:
+            for i in range(COUNTS[selector]):
+                word = word | values[own + i] << np.uint64(i * WIDTHS[selector])
+        words[place[mine]] = word
+    return words, place[np.searchsorted(begins, np.arange(blocks) * ROOM)]
 
 
 def unpack(words: np.ndarray, block_words: np.ndarray, n: int) -> np.ndarray:
@@ -91,49 +108,48 @@ def unpack(words: np.ndarray, block_words: np.ndarray, n: int) -> np.ndarray:
             raw[i + 1] = True
     heads = np.flatnonzero(~raw)
     selectors = selectors[heads]
-    counts = np.array([1, *(60 // w for w in WIDTHS[1:])])[selectors]
+    counts = COUNTS[selectors]
     # Where each word's first id belongs: after the ids of earlier words of its block.
     before = np.cumsum(counts) - counts
-    block = np.searchsorted(block_words, heads, side="right") - 1
     first = np.searchsorted(heads, block_words)
-    at = before - before[first][block] + block * BLOCK_IDS
-    ends = np.minimum((block + 1) * BLOCK_IDS, n)
-    ids = np.zeros(n, np.uint64)
+    words_in = np.diff(np.append(first, len(heads)))
+    at = before + np.repeat(np.arange(len(first)) * ROOM - before[first], words_in)
+    values = np.zeros(len(first) * ROOM, np.uint64)
     for selector in np.unique(selectors):
         mine = selectors == selector
+        word, to = words[heads[mine]], at[mine]
         if selector == ESCAPE:
-            ids[at[mine]] = words[heads[mine] + 1]
+            values[to] = words[heads[mine] + 1]
             continue
         width = np.uint64(WIDTHS[selector])
-        for i in range(60 // WIDTHS[selector]):
-            within = at[mine] + i < ends[mine]
-            ids[at[mine][within] + i] = words[heads[mine][within]] >> (np.uint64(i) * width) & ((np.uint64(1) << width) - np.uint64(1))
-    return ids
+        for i in range(COUNTS[selector]):
+            values[to + i] = word & ((np.uint64(1) << width) - np.uint64(1))
+            word = word >> width
+    return values.reshape(-1, ROOM)[:, :BLOCK_IDS].ravel()[:n]
 
 
-def _packed_documents(batches: Iterator[pd.DataFrame], tokenizer: str, end_id: int) -> Iterator[pd.DataFrame]:
+def _packed_documents(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
     part, start, encode = TaskContext.get().partitionId(), 0, encoder(tokenizer).encode
-    end = np.array([end_id], "<u4").tobytes()
-
-    def row(doc_ids: list, texts: list[bytes]) -> pd.DataFrame:
-        ids = np.frombuffer(b"".join(texts), "<u4").astype(np.uint64)
-        words, block_words = pack(ids)
-        lengths = [len(t) // 4 for t in texts]
-        has_id = [i is not None for i in doc_ids]
-        values = [part, start, [i or 0 for i in doc_ids], has_id, lengths, words.astype("<u8").tobytes(), block_words]
-        return pd.DataFrame([values], columns=["part", "start", "doc_ids", "has_id", "lengths", "words", "block_words"])
-
-    doc_ids, texts, n = [], [], 0
     for batch in batches:
-        for doc_id, text in zip(batch["id"].astype(object), batch["text"], strict=True):
-            doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
-            texts.append(encode(text or "") + end)
-            n += len(texts[-1]) // 4
-            if n >= ROW_IDS:
-                yield row(doc_ids, texts)
-                doc_ids, texts, start, n = [], [], start + n, 0
-    if texts:
-        yield row(doc_ids, texts)
+        ids, ends = with_end(*encode(batch["text"]), end_id)
+        rows = np.flatnonzero(np.diff(ends // ROW_IDS, append=-1))  # a row's last document
+        first, begin = 0, 0
+        for last in rows:
+            end = int(ends[last])
+            words, block_words = pack(ids[begin:end].astype(np.uint64))
+            doc_ids = batch["id"][first : last + 1]
+            row = {
+                "part": part,
+                "start": start + begin,
+                "doc_ids": doc_ids.fill_null(0).to_numpy(),
+                "has_id": doc_ids.is_valid().to_numpy(zero_copy_only=False),
+                "lengths": np.diff(ends[first : last + 1], prepend=begin).astype(np.int32),
+                "words": words.astype("<u8").tobytes(),
+                "block_words": block_words.astype(np.int32),
+            }
+            yield pa.RecordBatch.from_pydict({k: [v] for k, v in row.items()}, FILE_TYPES)
+            first, begin = last + 1, end
+        start += len(ids)
 
 
 def write_token_files(
@@ -149,25 +165,24 @@ def write_token_files(
         docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
         .repartitionByRange("id")
         .sortWithinPartitions("id")
-        .mapInPandas(lambda batches: _packed_documents(batches, tokenizer, end_id), FILE_SCHEMA)
+        .mapInArrow(lambda batches: _packed_documents(batches, tokenizer, end_id), FILE_SCHEMA)
         .write.parquet(path)
     )
 
 
-def _unpacked_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _unpacked_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in batch.itertuples():
-            ends = np.cumsum(row.lengths)
-            ids = unpack(np.frombuffer(row.words, "<u8"), np.asarray(row.block_words), int(ends[-1])).astype("<u4").tobytes()
-            begins = ends - row.lengths
-            yield pd.DataFrame(
-                {
-                    "id": pd.Series(row.doc_ids, dtype="Int64").where(pd.Series(row.has_id)),
-                    "start": row.before + row.start + begins,
-                    "n_tokens": row.lengths,
-                    "ids": [ids[4 * a : 4 * b] for a, b in zip(begins, ends, strict=True)],
-                }
-            )
+        for row in map(batch.slice, range(len(batch)), [1] * len(batch)):
+            doc_ids, has_id, lengths, block_words = (row[x].flatten().to_numpy(zero_copy_only=False) for x in ("doc_ids", "has_id", "lengths", "block_words"))
+            ends = np.cumsum(lengths, dtype=np.int64)
+            ids = unpack(np.frombuffer(row["words"][0].as_buffer(), "<u8"), block_words, int(ends[-1]))
+            columns = {
+                "id": pa.array(doc_ids, mask=~has_id),
+                "start": row["before"][0].as_py() + row["start"][0].as_py() + ends - lengths,
+                "n_tokens": lengths.astype(np.int64),
+                "ids": id_lists(ids, ends).cast(pa.binary()),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -181,4 +196,5 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     parts = files.groupBy("part").agg(F.sum(F.expr("aggregate(lengths, 0L, (a, b) -> a + b)")).alias("n"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    return files.join(starts, "part").mapInPandas(_unpacked_documents, "id long, start long, n_tokens long, ids binary")
+    # Small whatever the corpus: a few bytes per task that wrote.
+    return files.join(F.broadcast(starts), "part").mapInArrow(_unpacked_documents, "id long, start long, n_tokens long, ids binary")

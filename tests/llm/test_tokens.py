@@ -8,12 +8,13 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from berth.llm import chunk_reuse, token_files
+from berth.llm import chunk_reuse, encoding, token_files
 from berth.llm.chunk_reuse import ChunkEncoder, encode_and_decode
-from berth.llm.encoding import Encoder
+from berth.llm.encoding import Encoder, id_lists
 from berth.llm.sequence_packing import Capacity, best_fit, pack_documents
 from berth.llm.token_files import pack, read_token_files, unpack, write_token_files
 
@@ -40,10 +41,12 @@ def rows():
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_encoder_equals_library(name):
+def test_encoder_equals_library(name, monkeypatch):
+    monkeypatch.setattr(encoding, "BYTES_AT_ONCE", 3000)
     library, encoder = Tokenizer.from_file(path(name)), Encoder(path(name))
-    for text in odd_texts(4000):
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+    texts = [*odd_texts(4000), None, "long text " * 900]
+    for text, ids in zip(texts, id_lists(*encoder.encode(pa.array(texts))).to_pylist(), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids, text
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -52,8 +55,10 @@ def test_chunks_equal_library(name, monkeypatch):
     monkeypatch.setattr(chunk_reuse, "REMEMBERED_BYTES", 5000)
     encoder = Encoder(path(name))
     chunks = ChunkEncoder(encoder)
-    for text in odd_texts(3000, seed=2):
-        assert chunks.encode(text) == encoder.whole(text), text
+    texts = odd_texts(3000, seed=2)
+    for i in range(0, 3000, 500):
+        got = id_lists(*chunks.encode(pa.array(texts[i : i + 500]))).to_pylist()
+        assert got == [encoder.whole(t) for t in texts[i : i + 500]]
 
 
 def test_encode_and_decode(spark):
