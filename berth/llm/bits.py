@@ -7,6 +7,8 @@ import numpy as np
 
 def bit_length(x: np.ndarray) -> np.ndarray:
     """How many bits each number needs; 0 for zero."""
-    for shift in (1, 2, 4, 8, 16, 32):
+    most, shift = int(x.max(initial=0)).bit_length(), 1
+    while shift < most:
         x = x | (x >> np.uint64(shift))
+        shift *= 2
     return np.bitwise_count(x)

@@ -60,14 +60,18 @@ class Encoder(dict):
 
     def __missing__(self, part: str) -> bytes:
         plain = PLAIN_WORD.fullmatch(part)
-        if not plain or plain[1] == "\n" and not self.word_ends:
+        if not plain:
             ids = self.whole(part)
         elif plain[3]:
             ids = self[plain[1] + plain[2]] + self[plain[3]]
+        elif plain[1] == "\n" and not self.word_ends:  # a line break is a token before the word
+            ids = self["\n"] + self[plain[2]]
         else:
             # Normalising and splitting leave such a word in one piece, so the model alone decides.
             word = plain[2].lower() if self.word_ends else part
-            if not word.isalpha() or not word.isascii():
+            if plain[2].isascii():
+                word = word.replace(" ", self._letters[0x20])
+            else:
                 word = word.encode().decode("latin-1").translate(self._letters)
             pieces = self._model.tokenize(word)
             ids = _packed([p.id for p in pieces])
