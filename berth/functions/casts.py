@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 # Every character from U+0000 to U+0020: what the conversions trim at both ends.
 CONTROL_AND_BLANK = "".join(chr(i) for i in range(0x21))
 
-_INT_TEXT = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]*)$"
+_INT_TEXT = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]*)\z"
 
 # Names of the special double values, lower case, with their optional signs.
 _NAN_NAMES = ["nan", "+nan", "-nan"]

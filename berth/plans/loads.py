@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from berth.functions.casts import convert, is_blank
+from berth.functions.keys import wall_clock
 from berth.operators import merge, quality
 from berth.operators.columns import col, move_last, type_staged_rows
 from berth.schema import ROW_IDENTITY, TYPED_CASTS, TYPED_COLUMNS, TYPED_RENAMES, WAREHOUSE_COLUMNS
@@ -243,82 +244,38 @@ def manifest_upsert_into_warehouse(spark: SparkSession, tables_dir: str) -> Data
     return sinks.publish_table(merged, table, ["Pclass"]).select(*WAREHOUSE_COLUMNS)
 
 
-def notified_files(staged: DataFrame, arrivals: DataFrame, batch_days: int) -> DataFrame:
-    """Staged files with at least one notification, their first arrival and load batch.
-
-    A file's batch is the ``batch_days``-wide window of its first arrival, so
-    batches follow arrival order and a file's batch never changes: repeated
-    notifications arrive later and do not move the first one.
-    """
-    first_arrival = arrivals.groupBy(F.col("file_name").alias("source_file")).agg(
-        F.min("arrived_at").alias("first_arrival")
-    )
-    files = staged.select("source_file").distinct().join(first_arrival, "source_file")
-    days = F.datediff(F.to_date("first_arrival"), F.lit("1970-01-01").cast("date"))
-    return files.withColumn("load_batch", F.floor(days / F.lit(batch_days)).cast("bigint"))
-
-
 def ingest_new_files(
     staged: DataFrame,
     arrivals: DataFrame,
     table: str,
     ledger: str,
-    batch_days: int = 1,
-    max_batches: int | None = None,
+    arrived_before: str | None = None,
     partition_by: str = "Pclass",
-) -> list[int]:
-    """Append the typed rows of newly notified files; returns the batches loaded.
-
-    Pending batches are those holding a file that the ledger does not list.
-    All their files are (re)written in one job into partitions
-    (``partition_by``, ``load_batch``) with dynamic overwrite, so a run
-    stopped anywhere and started again rewrites those batches instead of
-    adding them twice. The ledger (file, rows, batch) is written after the
-    data, with row counts read back from the written batch partitions, and
-    is what marks a batch done; a rerun with nothing new writes nothing.
-    ``max_batches`` bounds one run to the earliest pending batches.
+) -> int | None:
+    """Append the typed rows of notified files that the ledger does not list; returns the run's batch number.
+
+    Only these files are read and written: every run has a batch number of its
+    own and never touches rows of earlier ones, whatever has become of their
+    staging rows or notifications since. A run stopped before its ledger entry is
+    repeated under the same number and replaces its partial output. With
+    ``arrived_before`` (a UTC time) a run takes only files notified before it.
+    Returns None when nothing was new.
     """
-    spark = staged.sparkSession
-    files = notified_files(staged, arrivals, batch_days)
-    pending = files
-    if spark.catalog.tableExists(ledger):
-        pending = files.join(spark.table(ledger).select("source_file"), "source_file", "left_anti")
-    batch_ids = sorted(r[0] for r in pending.select("load_batch").distinct().collect())
-    if max_batches is not None:
-        batch_ids = batch_ids[:max_batches]
-    if not batch_ids:
-        return []
-    batch_files = files.filter(F.col("load_batch").isin(batch_ids)).select(
-        "source_file", "load_batch", "first_arrival"
-    )
-    rows = staged.join(batch_files.select("source_file", "load_batch"), "source_file")
-    tagged = _with_batch(rows, staged.columns, partition_by)
-    sinks.overwrite_partitions(tagged, table, [partition_by, "load_batch"])
-    written = spark.table(table).filter(F.col("load_batch").isin(batch_ids))
-    counts = (
-        written.groupBy("source_file", "load_batch")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .join(batch_files.select("source_file", "first_arrival"), "source_file")
-        .select("source_file", "n_rows", "first_arrival", "load_batch")
-    )
-    sinks.overwrite_partitions(counts, ledger, ["load_batch"])
-    return batch_ids
-
-
-def _with_batch(rows: DataFrame, staged_columns: list[str], partition_by: str) -> DataFrame:
-    typed = type_staged_rows(rows.select(*staged_columns, "load_batch"), partition_last=False)
-    return typed.select(*[c for c in typed.columns if c not in (partition_by, "load_batch")], partition_by, "load_batch")
+    if arrived_before is not None:
+        arrivals = arrivals.filter(F.col("arrived_at") < wall_clock(arrived_before))
+    notified = arrivals.select(F.col("file_name").alias("source_file")).distinct()
+    files = staged.select("source_file").distinct().join(notified, "source_file")
+    return sinks.append_new_units(typed_for_load(staged), table, ["source_file"], ledger, [partition_by], units=files)
 
 
 def incremental_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load notified manifest files in arrival batches over three runs; the last finds nothing new."""
+    """Load notified manifest files in two runs, in the order in which they arrived."""
     database = fresh_database(spark, "incremental")
     table, ledger = f"{database}.passengers", f"{database}.loaded_files"
     staged = tables.staged_rows(spark, tables_dir)
     arrivals = tables.file_arrivals(spark, tables_dir)
-    ingest_new_files(staged, arrivals, table, ledger, batch_days=90, max_batches=3)
-    ingest_new_files(staged, arrivals, table, ledger, batch_days=90)
-    ingest_new_files(staged, arrivals, table, ledger, batch_days=90)
+    ingest_new_files(staged, arrivals, table, ledger, arrived_before="2025-07-01 00:00:00")
+    ingest_new_files(staged, arrivals, table, ledger)
     return spark.table(table).select(*TYPED_COLUMNS)
 
 

@@ -35,9 +35,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from berth.session import ensure_database, quote_table, split_table_name
+from berth.session import ensure_database, quote_table, split_table_name, stored
 
 VERSION_PROPERTY = "berth.version"
+BUCKETS_PROPERTY = "berth.unit_buckets"
 
 
 def _validate_partitioning(df: DataFrame, partition_by: Sequence[str]) -> None:
@@ -348,42 +349,58 @@ def replace_units(
     ledger: str,
     buckets: int = 64,
     bucket_column: str = "unit_bucket",
+    units: DataFrame | None = None,
 ) -> int:
     """Load new versions of units so that only each unit's latest version stays.
 
     ``unit_keys`` name a unit (e.g. a file name) and ``version_column`` orders
-    its versions (e.g. landing time). The table is partitioned into
-    ``buckets`` hash buckets of the unit key; a run rewrites only the buckets
-    its units fall in: their existing rows minus the versions being loaded,
-    plus the new rows, keeping per unit the greatest version. The combined
-    rows are checkpointed to the shared folder before the overwrite, so the
-    table is never read and written by the same job. The ledger of loaded
-    versions is written last; a rerun after a stop recomputes the same
-    buckets. Returns the number of versions loaded.
+    its versions (e.g. landing time). ``units`` lists all versions cheaply, also
+    those without rows, whose unit then has none; by default they are taken from
+    ``rows``. The table is partitioned into hash buckets of the unit key, whose
+    number is kept with the table (``buckets`` counts when it is created). A run
+    rewrites only the buckets its units fall in, and drops those left without
+    rows. The combined rows are written to the shared folder before the
+    overwrite, so the table is never read and written by the same job. The ledger
+    of loaded versions is written last; a rerun after a stop recomputes the same
+    buckets. Without new versions, ``rows`` are not even computed. Returns the
+    number of versions loaded.
     """
     spark = rows.sparkSession
     keys = list(unit_keys)
-    versions = rows.select(*keys, version_column).distinct()
+    version = [*keys, version_column]
+    every = (units if units is not None else rows).select(*version).distinct()
+    versions = every
     if spark.catalog.tableExists(ledger):
-        versions = versions.join(spark.table(ledger).select(*keys, version_column), [*keys, version_column], "left_anti")
-    versions = versions.checkpoint(eager=True)
+        versions = versions.join(spark.table(ledger).select(*version), version, "left_anti")
+    versions = stored(versions, "new-versions")
     n_versions = versions.count()
     if n_versions == 0:
         return 0
+    exists = spark.catalog.tableExists(table)
+    if exists:
+        kept_number = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {quote_table(table)}").collect()}
+        buckets = int(kept_number.get(BUCKETS_PROPERTY, buckets))
     bucket = F.pmod(F.xxhash64(*[F.col(f"`{k}`") for k in keys]), F.lit(buckets)).cast("int")
-    incoming = rows.join(versions, [*keys, version_column], "left_semi").withColumn(bucket_column, bucket)
-    if spark.catalog.tableExists(table):
+    touched = versions.select(bucket.alias(bucket_column)).distinct()
+    # What is known of a touched unit: versions now loaded, and those whose rows the table holds.
+    combined = rows.join(versions, version, "left_semi").withColumn(bucket_column, bucket)
+    known = versions
+    if exists:
         existing = spark.table(table)
-        touched = incoming.select(bucket_column).distinct()
-        kept = existing.join(touched, bucket_column, "left_semi").join(
-            versions, [*keys, version_column], "left_anti"
-        )
-        combined = kept.unionByName(incoming.select(*existing.columns))
-    else:
-        combined = incoming
-    newest = combined.groupBy(*keys).agg(F.max(version_column).alias(version_column))
-    result = combined.join(newest, [*keys, version_column], "left_semi").checkpoint(eager=True)
+        kept = existing.join(touched, bucket_column, "left_semi").join(versions, version, "left_anti")
+        combined = kept.unionByName(combined.select(*existing.columns))
+        known = known.unionByName(kept.select(*version).distinct())
+    if spark.catalog.tableExists(ledger):
+        known = known.unionByName(spark.table(ledger).select(*version))
+    newest = known.groupBy(*keys).agg(F.max(version_column).alias(version_column))
+    result = stored(combined.join(newest, version, "left_semi"), "unit-rows")
     overwrite_partitions(result, table, [bucket_column])
+    if exists:
+        emptied = touched.join(result.select(bucket_column).distinct(), bucket_column, "left_anti")
+        for row in emptied.collect():  # no more than there are buckets
+            spark.sql(f"ALTER TABLE {quote_table(table)} DROP IF EXISTS PARTITION ({bucket_column} = {row[0]})")
+    else:
+        spark.sql(f"ALTER TABLE {quote_table(table)} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{buckets}')")
     ledger_rows = versions.withColumn("loaded", F.lit(True))
     if spark.catalog.tableExists(ledger):
         ledger_rows.write.mode("append").insertInto(ledger)

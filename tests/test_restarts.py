@@ -50,11 +50,11 @@ def test_incremental_ingest_stopped_before_ledger(spark, sf0001, monkeypatch):
     arrivals = spark.read.parquet(f"{sf0001}/file_arrivals.parquet")
     real = _stop_when_writing(monkeypatch, sinks, "overwrite_partitions", ".ledger")
     with pytest.raises(Stopped):
-        loads.ingest_new_files(staged, arrivals, f"{db}.t", f"{db}.ledger", batch_days=120, max_batches=2)
+        loads.ingest_new_files(staged, arrivals, f"{db}.t", f"{db}.ledger", arrived_before="2025-01-01 00:00:00")
     monkeypatch.setattr(sinks, "overwrite_partitions", real)
-    loads.ingest_new_files(staged, arrivals, f"{db}.t", f"{db}.ledger", batch_days=120, max_batches=2)
-    loads.ingest_new_files(staged, arrivals, f"{db}.t", f"{db}.ledger", batch_days=120)
-    loads.ingest_new_files(staged, arrivals, f"{db}.t", f"{db}.ledger", batch_days=120)
+    loads.ingest_new_files(staged, arrivals, f"{db}.t", f"{db}.ledger", arrived_before="2025-01-01 00:00:00")
+    loads.ingest_new_files(staged, arrivals, f"{db}.t", f"{db}.ledger")
+    loads.ingest_new_files(staged, arrivals, f"{db}.t", f"{db}.ledger")
     notified = staged.join(arrivals.select(F.col("file_name").alias("source_file")).distinct(), "source_file")
     assert spark.table(f"{db}.t").count() == notified.count()
     expected = loads.typed_for_load(notified).withColumn("Pclass", F.nullif("Pclass", F.lit("")))
@@ -85,6 +85,46 @@ def test_redelivery_stopped_before_ledger(spark, monkeypatch):
     assert got == [("a", 7, t1), ("a", 8, t1), ("b", 1, t0)]
 
 
+def test_ingest_never_touches_loaded_files(spark, sf0001):
+    """A later file of the same day, cleared staging and repeated notifications leave loaded rows as they are."""
+    db = fresh_database(spark, "restart")
+    template = spark.read.parquet(f"{sf0001}/manifest_rows.parquet").limit(1)
+
+    def staged(**rows):  # made-up files with so many rows
+        return template.drop("source_file", "line_no").crossJoin(
+            spark.createDataFrame([(f, i) for f, n in rows.items() for i in range(n)], "source_file string, line_no long")
+        ).select(template.columns)
+
+    def told(*notifications):
+        return spark.createDataFrame([(f, dt.datetime(2025, 3, d)) for f, d in notifications], "file_name string, arrived_at timestamp_ntz")
+
+    def load(files, notifications):
+        loads.ingest_new_files(files, notifications, f"{db}.t", f"{db}.ledger")
+        return {r.source_file: r[1] for r in spark.table(f"{db}.t").groupBy("source_file").count().collect()}
+
+    assert load(staged(a=5, b=3), told(("a", 4))) == {"a": 5}
+    assert load(staged(b=3), told(("a", 4), ("b", 4))) == {"a": 5, "b": 3}
+    assert load(staged(a=5, b=3, c=2), told(("a", 4), ("a", 1), ("b", 4), ("b", 2), ("c", 1), ("c", 5))) == {"a": 5, "b": 3, "c": 2}
+    assert {r.source_file: r.n_rows for r in spark.table(f"{db}.ledger").collect()} == {"a": 5, "b": 3, "c": 2}
+
+
+def test_redelivery_without_rows_and_other_bucket_count(spark):
+    db = fresh_database(spark, "restart")
+    schema = "f string, n int, at timestamp_ntz"
+    t0, t1, t2 = (dt.datetime(2025, m, 1) for m in (1, 2, 3))
+    names = [f"u{i}" for i in range(20)]
+    load = lambda rows, units, buckets: sinks.replace_units(
+        spark.createDataFrame(rows, schema), f"{db}.x", ["f"], "at", f"{db}.ledger", buckets, units=spark.createDataFrame(units, "f string, at timestamp_ntz")
+    )
+    load([(f, 0, t0) for f in names], [(f, t0) for f in names], 4)
+    load([(f, 1, t1) for f in names], [(f, t1) for f in names], 7)
+    assert sorted((r.f, r.n) for r in spark.table(f"{db}.x").collect()) == sorted((f, 1) for f in names)
+    load([], [(f, t2) for f in names[1:]], 4)  # delivered again with nothing but a header
+    assert [(r.f, r.n) for r in spark.table(f"{db}.x").collect()] == [("u0", 1)]
+    failing = spark.createDataFrame([("u0", 1, t1)], schema).withColumn("n", F.raise_error(F.lit("read although nothing is new")).cast("int"))
+    assert sinks.replace_units(failing, f"{db}.x", ["f"], "at", f"{db}.ledger", units=spark.createDataFrame([("u0", t1)], "f string, at timestamp_ntz")) == 0
+
+
 def test_failed_publish_keeps_previous_version(spark):
     name = f"{fresh_database(spark, 'restart')}.x"
     sinks.publish_table(spark.createDataFrame([("a", 1, "1")], SCHEMA), name, ["p"])
