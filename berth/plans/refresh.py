@@ -52,6 +52,8 @@ class RefreshSpec:
     casts: Mapping[str, str] = field(default_factory=lambda: dict(TYPED_CASTS))
     multi_line: bool = True
     split_files: bool = False
+    #: Options of Spark's CSV reader, such as ``sep``, ``quote`` or ``encoding``.
+    reader_options: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass
@@ -70,10 +72,12 @@ def transform(raw: DataFrame, spec: RefreshSpec) -> DataFrame:
 
 def full_refresh(spark: SparkSession, spec: RefreshSpec, log_preview: bool = False) -> RefreshResult:
     """Run the refresh described by ``spec``; returns the written table and run counts."""
+    if spec.split_files and spec.reader_options:
+        raise ValueError("files read in splits must be comma-separated UTF-8 without reader options")
     if spec.split_files:
         raw = read_csv_split(spark, spec.source_path, spec.files)
     else:
-        raw = read_csv(spark, spec.source_path, spec.files, multi_line=spec.multi_line)
+        raw = read_csv(spark, spec.source_path, spec.files, multi_line=spec.multi_line, **spec.reader_options)
     n_input_partitions = raw.rdd.getNumPartitions()
     n_rows = None
     raw_table = spec.table if spec.raw_table == SAME_AS_TARGET else spec.raw_table

@@ -48,8 +48,9 @@ def get_session(
 def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, taken from ``spark.checkpoint.dir``.
 
-    When the session names none, a fresh local folder is created and set as
-    the checkpoint folder, which is only meaningful for single-machine runs.
+    When a session on a single machine names none, a fresh local folder is
+    created and set as the checkpoint folder. On a cluster, whose executors
+    couldn't see such a folder, that is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -57,6 +58,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.fullmatch(r"local(\[[^-]*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     spark.sparkContext.setCheckpointDir(local)
     return local
@@ -103,9 +106,13 @@ def ensure_database(spark: SparkSession, table: str) -> None:
     """Create the database of a qualified table name when it is missing."""
     database, _ = split_table_name(table)
     if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
 
 
 def quote_table(table: str) -> str:
-    database, name = split_table_name(table)
-    return f"`{database}`.`{name}`" if database else f"`{name}`"
+    """A table name of one to three parts with each part quoted."""
+    return _quoted(".".join(p for p in split_table_name(table) if p))
+
+
+def _quoted(name: str) -> str:
+    return ".".join(f"`{part}`" for part in name.split("."))

@@ -48,7 +48,7 @@ def read_csv(
         paths = [posixpath.join(source_path, f) for f in files]
     else:
         paths = source_path
-    reader = spark.read.options(
+    settings = dict(
         header="true",
         sep=sep,
         quote='"',
@@ -59,8 +59,8 @@ def read_csv(
         mode="PERMISSIVE",
         ignoreLeadingWhiteSpace="false",
         ignoreTrailingWhiteSpace="false",
-        **options,
     )
+    reader = spark.read.options(**settings | options)
     if not files:
         reader = reader.option("recursiveFileLookup", "true")
     raw = reader.csv(paths)

@@ -71,3 +71,14 @@ def test_split_file_reading_gives_the_same_table(spark):
     assert split.n_rows == whole.n_rows == 3
     assert split.table.columns == whole.table.columns
     assert sorted(map(tuple, split.table.collect())) == sorted(map(tuple, whole.table.collect()))
+
+
+def test_semicolon_files_in_another_encoding(spark, tmp_path):
+    # Made-up carrier file with its own delimiter, quote character and encoding.
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_bytes("Name;Survived;Age;Fare;Pclass\n'Müller; Jörg';1;30;7.5;2\n".encode("latin-1"))
+    spec = RefreshSpec(
+        source_path=str(tmp_path / "in"), table=f"{fresh_database(spark, 'dialect')}.t",
+        reader_options={"sep": ";", "quote": "'", "encoding": "ISO-8859-1"},
+    )
+    assert [tuple(r) for r in full_refresh(spark, spec).table.collect()] == [("Müller; Jörg", 1, 30.0, 7.5, "2")]
