@@ -14,6 +14,7 @@ the catalog.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,7 +25,7 @@ from berth.functions.keys import wall_clock
 from berth.operators import merge, quality
 from berth.operators.columns import col, move_last, type_staged_rows
 from berth.schema import ROW_IDENTITY, TYPED_CASTS, TYPED_COLUMNS, TYPED_RENAMES, WAREHOUSE_COLUMNS
-from berth.session import fresh_database
+from berth.session import fresh_database, stored
 from berth.sinks import tables as sinks
 from berth.sources import tables
 
@@ -279,6 +280,28 @@ def incremental_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(table).select(*TYPED_COLUMNS)
 
 
+def load_within_partition_limit(
+    staged: DataFrame, table: str, expected: Sequence[str] = ("1", "2", "3"), partition_by: str = "Pclass"
+) -> DataFrame:
+    """Load the typed table unless that would create more partitions than the expected classes and one for null.
+
+    Returns the offending values (``partition_by``, n_rows) of a refused load,
+    which leaves the target as it was, and no rows when the table was written.
+    An empty value and null are the same partition.
+    """
+    value = F.nullif(F.col(partition_by), F.lit("")).alias(partition_by)
+    values = stored(staged.groupBy(value).agg(F.count(F.lit(1)).alias("n_rows")), "partition-values")
+    refused = values.count() > len(expected) + 1
+    if not refused:
+        load_typed_table(staged, table)
+    return values.filter(F.lit(refused) & ~F.col(partition_by).isin(*expected))
+
+
+def partition_explosion_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticket classes for which the partitioned load of all staged rows is refused."""
+    return load_within_partition_limit(tables.staged_rows(spark, tables_dir), _target(spark, "guarded"))
+
+
 def warehouse_batch(typed: DataFrame) -> DataFrame:
     """Typed staged rows in the warehouse layout, loaded_at being the landing time."""
     return typed.withColumn("loaded_at", F.col("landed_at")).select(*WAREHOUSE_COLUMNS)
