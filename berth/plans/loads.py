@@ -221,11 +221,9 @@ def raw_archive_by_landing_date(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def restartable_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed full refresh published atomically; refreshing again republishes the same rows."""
+    """Typed full refresh published atomically."""
     table = _target(spark, "atomic_refresh")
-    staged = tables.staged_rows(spark, tables_dir)
-    load_typed_table(staged, table, publish=True)
-    return load_typed_table(staged, table, publish=True).table.select(*TYPED_COLUMNS)
+    return load_typed_table(tables.staged_rows(spark, tables_dir), table, publish=True).table.select(*TYPED_COLUMNS)
 
 
 def passenger_changes_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -82,3 +82,14 @@ def test_semicolon_files_in_another_encoding(spark, tmp_path):
         reader_options={"sep": ";", "quote": "'", "encoding": "ISO-8859-1"},
     )
     assert [tuple(r) for r in full_refresh(spark, spec).table.collect()] == [("Müller; Jörg", 1, 30.0, 7.5, "2")]
+
+
+def test_repeated_refresh_gives_the_same_table(spark, sf0001):
+    from berth.plans.loads import load_typed_table
+
+    staged = spark.read.parquet(f"{sf0001}/manifest_rows.parquet")
+    for publish in (True, False):
+        table = f"{fresh_database(spark, 'again')}.t"
+        first = load_typed_table(staged, table, publish=publish).table.count()
+        again = load_typed_table(staged, table, publish=publish).table
+        assert first == again.count() == spark.table(table).count() == staged.count()
