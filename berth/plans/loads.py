@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from berth.functions.casts import convert, is_blank
 from berth.functions.keys import wall_clock
-from berth.operators import merge, quality
+from berth.operators import history, merge, quality
 from berth.operators.columns import col, move_last, type_staged_rows
 from berth.schema import ROW_IDENTITY, TYPED_CASTS, TYPED_COLUMNS, TYPED_RENAMES, WAREHOUSE_COLUMNS
 from berth.session import fresh_database, stored
@@ -30,6 +30,12 @@ from berth.sinks import tables as sinks
 from berth.sources import tables
 
 
+#: Tasks that a write by voyage is dealt to at least, so that a voyage with a tenth of all rows gets several.
+LEAST_VOYAGE_TASKS = 32
+#: Keeps files of manifest rows, which take some hundred bytes each, well below 256 MiB.
+ROWS_PER_FILE = 500_000
+
+
 @dataclass
 class LoadResult:
     table: DataFrame
@@ -159,15 +165,13 @@ def strict_load(staged: DataFrame, table: str, partition_by: str = "Pclass") ->
     The check stops at the first bad value it finds; the error carries the
     full list of bad values as a lazy DataFrame.
     """
-    report = quality.bad_values(staged, TYPED_CASTS, ROW_IDENTITY).dropDuplicates(
-        [*ROW_IDENTITY, "column_name"]
-    )
-    first = report.limit(1).collect()
+    bad_values = quality.bad_values(staged, TYPED_CASTS, ROW_IDENTITY)
+    first = bad_values.limit(1).collect()
     if first:
         r = first[0]
         raise BadValuesError(
             f"bad {r.column_name} value {r.raw_value!r} in {r.source_file} line {r.line_no}",
-            report,
+            bad_values.dropDuplicates([*ROW_IDENTITY, "column_name"]),
         )
     return load_typed_table(staged, table, partition_by)
 
@@ -182,15 +186,11 @@ def strict_typed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def voyage_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed staged rows written partitioned by Voyage.
-
-    The write is rebalanced by Voyage: rows of a voyage are clustered into few
-    files, and adaptive execution splits the hot voyage into several tasks
-    of the advisory size instead of one.
-    """
-    table = _target(spark, "by_voyage")
+    """Typed staged rows written partitioned by Voyage: few files for most, several for a large voyage."""
     typed = move_last(type_staged_rows(tables.staged_rows(spark, tables_dir), partition_last=False), "Voyage")
-    return sinks.replace_table(typed, table, ["Voyage"], rebalance=True)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), LEAST_VOYAGE_TASKS)
+    dealt = sinks.deal_by_value(typed, ["Voyage"], ROW_IDENTITY, tasks)
+    return sinks.replace_table(dealt, _target(spark, "by_voyage"), ["Voyage"], rows_per_file=ROWS_PER_FILE)
 
 
 def archive_by_landing_date(staged: DataFrame, table: str, dates: DataFrame | None = None) -> DataFrame:
@@ -243,6 +243,12 @@ def manifest_upsert_into_warehouse(spark: SparkSession, tables_dir: str) -> Data
     return sinks.publish_table(merged, table, ["Pclass"]).select(*WAREHOUSE_COLUMNS)
 
 
+def passenger_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every state of every passenger's warehouse row, with the time in which it held, as a table."""
+    versions = history.row_versions(tables.warehouse_rows(spark, tables_dir), tables.passenger_changes(spark, tables_dir))
+    return sinks.replace_table(versions, _target(spark, "history", "passenger_history"))
+
+
 def ingest_new_files(
     staged: DataFrame,
     arrivals: DataFrame,

@@ -268,6 +268,20 @@ SELECT PassengerId, Voyage, Departure, Survived, Name, Sex, Age, SibSp, Parch, T
        Embarked, changed_at AS loaded_at, nullif(Pclass, '') AS Pclass
 FROM last WHERE op <> 'delete'"""
 
+PASSENGER_HISTORY_SQL = """
+WITH events AS (
+  SELECT *, lead(changed_at) OVER (PARTITION BY PassengerId ORDER BY changed_at) AS valid_to
+  FROM (SELECT * FROM passenger_changes
+        QUALIFY row_number() OVER (PARTITION BY PassengerId, changed_at ORDER BY change_id DESC) = 1))
+SELECT PassengerId, Voyage, Departure, Survived, Name, Sex, Age, SibSp, Parch, Ticket, Fare, Cabin, Embarked,
+       Pclass, CAST(NULL AS TIMESTAMP) AS valid_from,
+       (SELECT min(changed_at) FROM passenger_changes c WHERE c.PassengerId = t.PassengerId) AS valid_to
+FROM passenger_table t
+UNION ALL
+SELECT PassengerId, Voyage, Departure, Survived, Name, Sex, Age, SibSp, Parch, Ticket, Fare, Cabin, Embarked,
+       Pclass, changed_at, valid_to
+FROM events WHERE op <> 'delete'"""
+
 MANIFEST_UPSERT_INTO_WAREHOUSE_SQL = f"""
 WITH w AS ({LATEST_ROW_PER_PASSENGER_SQL})
 SELECT {_WAREHOUSE_READ_BACK} FROM passenger_table

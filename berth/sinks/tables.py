@@ -8,8 +8,9 @@
   physical table and a view under the public name is switched to it in one
   catalog operation, so readers see the old table or the new one, never a
   missing or half-written one.
-* ``compact_table``: rewrite each partition into few files of a target size,
-  published the same way.
+* ``compact_table``: rewrite each partition into few files of a target size.
+* ``rewrite_table``: replace the rows of an existing table in place; a rewrite
+  that was stopped is finished by the next ``finish_rewrite``.
 * ``superseded_versions``: list the physical tables a published name no
   longer points at, with their sizes, as input to a retention decision.
 * ``append_new_units``: append the rows of units (deliveries, files) that a
@@ -35,10 +36,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from berth.session import ensure_database, quote_table, split_table_name, stored
+from berth.session import ensure_database, new_scratch_path, quote_table, split_table_name, stored
 
 VERSION_PROPERTY = "berth.version"
 BUCKETS_PROPERTY = "berth.unit_buckets"
+REWRITE_PROPERTY = "berth.rewrite"
 
 
 def _validate_partitioning(df: DataFrame, partition_by: Sequence[str]) -> None:
@@ -49,10 +51,10 @@ def _validate_partitioning(df: DataFrame, partition_by: Sequence[str]) -> None:
         raise ValueError("cannot partition by every column; no data column would remain")
 
 
-def _writer(df: DataFrame, partition_by: Sequence[str], rebalance: bool, fmt: str):
+def _writer(df: DataFrame, partition_by: Sequence[str], rebalance: bool, fmt: str, rows_per_file: int = 0):
     if rebalance and partition_by:
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.format(fmt)
+    writer = df.write.format(fmt).option("maxRecordsPerFile", rows_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     return writer
@@ -64,20 +66,34 @@ def replace_table(
     partition_by: Sequence[str] = (),
     fmt: str = "parquet",
     rebalance: bool = False,
+    rows_per_file: int = 0,
 ) -> DataFrame:
     """Create ``table`` or replace it entirely with ``df``; returns the table as read back.
 
     The database is created when missing. The old table is dropped before the
     new files are written, as ``saveAsTable`` does; use ``publish_table`` when
-    readers must never see the table missing.
+    readers must never see the table missing. ``rows_per_file`` bounds the size of
+    files (0: no bound).
     """
     spark = df.sparkSession
     _validate_partitioning(df, partition_by)
     ensure_database(spark, table)
-    _writer(df, partition_by, rebalance, fmt).mode("overwrite").saveAsTable(table)
+    _writer(df, partition_by, rebalance, fmt, rows_per_file).mode("overwrite").saveAsTable(table)
     return spark.table(table)
 
 
+def deal_by_value(df: DataFrame, partition_by: Sequence[str], identity: Sequence[str], tasks: int) -> DataFrame:
+    """Deal rows to ``tasks`` tasks of nearly equal size, sorted by partition value.
+
+    Rare values share a task. A value with more rows than a task takes is
+    continued in the next tasks, its rows being told apart by ``identity``; a
+    partitioned write then stores it as several files of bounded size.
+    """
+    return df.repartitionByRange(
+        tasks, *[F.col(f"`{c}`") for c in partition_by], F.xxhash64(*[F.col(f"`{c}`") for c in identity])
+    )
+
+
 def overwrite_partitions(
     df: DataFrame,
     table: str,
@@ -140,6 +156,39 @@ def write_batch(
     return overwrite_partitions(tagged, table, [*partition_by, batch_column], fmt)
 
 
+def table_properties(spark: SparkSession, table: str) -> dict[str, str]:
+    return {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {quote_table(table)}").collect()}
+
+
+def set_table_property(spark: SparkSession, table: str, key: str, value: str) -> None:
+    spark.sql(f"ALTER TABLE {quote_table(table)} SET TBLPROPERTIES ('{key}' = '{value}')")
+
+
+def rewrite_table(df: DataFrame, table: str) -> None:
+    """Replace all rows of an existing table in place; name, schema, layout and properties stay.
+
+    ``df`` may read the table itself: its rows are first written to the shared
+    folder, and the table notes where until it holds them. Readers may see the
+    table incomplete during the last step; ``publish_table`` avoids that.
+    """
+    columns = df.sparkSession.table(table).columns
+    rows = df.select(*[F.col(f"`{c}`") for c in columns])
+    path = new_scratch_path(df.sparkSession, "rewrite")
+    rows.write.parquet(path)
+    set_table_property(df.sparkSession, table, REWRITE_PROPERTY, path)
+    finish_rewrite(df.sparkSession, table)
+
+
+def finish_rewrite(spark: SparkSession, table: str) -> None:
+    """Complete a rewrite that was stopped after its rows had been written; else do nothing."""
+    path = table_properties(spark, table).get(REWRITE_PROPERTY)
+    if path:
+        rows = spark.read.schema(spark.table(table).schema).parquet(path)
+        with _session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
+            rows.write.insertInto(table, overwrite=True)
+        set_table_property(spark, table, REWRITE_PROPERTY, "")
+
+
 def table_location(spark: SparkSession, table: str) -> str:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_table(table)}").collect()
     for r in rows:
@@ -156,10 +205,7 @@ def current_version(spark: SparkSession, name: str) -> tuple[int, str | None]:
     entry = spark.catalog.getTable(f"{database}.{short}" if database else short)
     if entry.tableType != "VIEW":
         raise ValueError(f"{name} is a table, not a published view; publish under a new name")
-    props = {
-        r.key: r.value
-        for r in spark.sql(f"SHOW TBLPROPERTIES {quote_table(name)}").collect()
-    }
+    props = table_properties(spark, name)
     version = int(props.get(VERSION_PROPERTY, "0"))
     physical = props.get(f"{VERSION_PROPERTY}.table")
     return version, physical
@@ -201,9 +247,10 @@ def publish_table(
 def superseded_versions(spark: SparkSession, name: str) -> DataFrame:
     """Physical versions of a published name other than the current one.
 
-    One row per version: ``version``, ``table``, ``bytes`` and ``n_files``
-    (from file metadata; no rows are read). Nothing is dropped: whether a
-    version may go depends on readers and audits outside this library.
+    One row per version: ``version``, ``table``, ``n_rows`` (from the footers of
+    its files), ``bytes`` and ``n_files`` (from a file listing). Nothing is
+    dropped: whether a version may go depends on readers and audits outside this
+    library.
     """
     _, current = current_version(spark, name)
     database, short = split_table_name(name)
@@ -215,20 +262,18 @@ def superseded_versions(spark: SparkSession, name: str) -> DataFrame:
         if not match or entry.name.lower() == current_short:
             continue
         physical = f"{database}.{entry.name}" if database else entry.name
-        files = spark.table(quote_table(physical)).select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_size").alias("file_size"),
-        ).dropDuplicates(["file_path"])
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        files = listing.load(table_location(spark, physical)).agg(
+            F.coalesce(F.sum("length"), F.lit(0)).cast("bigint").alias("bytes"), F.count("length").alias("n_files")
+        )
+        rows = spark.table(quote_table(physical)).agg(F.count(F.lit(1)).alias("n_rows"))
         sizes.append(
-            files.agg(
-                F.lit(int(match.group(1))).alias("version"),
-                F.lit(physical).alias("table"),
-                F.coalesce(F.sum("file_size"), F.lit(0)).cast("bigint").alias("bytes"),
-                F.count("file_path").alias("n_files"),
+            rows.join(files).select(  # one row each
+                F.lit(int(match.group(1))).alias("version"), F.lit(physical).alias("table"), "n_rows", "bytes", "n_files"
             )
         )
     if not sizes:
-        return spark.createDataFrame([], "version int, table string, bytes bigint, n_files bigint")
+        return spark.createDataFrame([], "version int, table string, n_rows bigint, bytes bigint, n_files bigint")
     out = sizes[0]
     for more in sizes[1:]:
         out = out.unionByName(more)
@@ -259,20 +304,24 @@ def compact_table(
     target_file_bytes: int = 128 * 1024 * 1024,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Rewrite every partition of ``name`` into about bytes/target files and publish it.
+    """Rewrite every partition of ``name`` into about bytes/target files.
 
     Each partition value gets ``ceil(bytes / target)`` hash buckets; rows are
     shuffled by (partition value, bucket), so every bucket is written by one
-    task as one file. Rows are unchanged. The rewrite is published with
-    ``publish_table``, so readers see either the old files or the new ones.
+    task as one file. Rows are unchanged. A published name gets a new version, so
+    its readers see either the old files or the new ones; an ordinary table is
+    first copied to the shared folder and then overwritten partition by partition.
     """
-    _, physical = current_version(spark, name) if _is_view(spark, name) else (0, None)
-    source = spark.table(physical or name)
+    published = _is_view(spark, name)
+    source = spark.table(current_version(spark, name)[1] if published else name)
     sizes = partition_sizes(source, partition_by).withColumn(
         "n_buckets",
         F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_file_bytes))).cast("int"),
     )
+    sizes = stored(sizes, "partition-sizes")
     total_buckets = sizes.agg(F.sum("n_buckets")).first()[0] or 1
+    if not published:
+        source = stored(source, "compaction")
     data_columns = [c for c in source.columns]
     buckets = sizes.select(
         *[F.col(f"`{c}`").alias(f"_part_{i}") for i, c in enumerate(partition_by)], "n_buckets"
@@ -293,7 +342,9 @@ def compact_table(
     compacted = bucketed.repartition(
         int(math.ceil(total_buckets)), *[F.col(f"`{c}`") for c in partition_by], F.col("_bucket")
     ).drop("_bucket")
-    return publish_table(compacted, name, partition_by, fmt)
+    if published:
+        return publish_table(compacted, name, partition_by, fmt)
+    return overwrite_partitions(compacted, name, partition_by, fmt)
 
 
 def append_new_units(
@@ -378,8 +429,7 @@ def replace_units(
         return 0
     exists = spark.catalog.tableExists(table)
     if exists:
-        kept_number = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {quote_table(table)}").collect()}
-        buckets = int(kept_number.get(BUCKETS_PROPERTY, buckets))
+        buckets = int(table_properties(spark, table).get(BUCKETS_PROPERTY, buckets))
     bucket = F.pmod(F.xxhash64(*[F.col(f"`{k}`") for k in keys]), F.lit(buckets)).cast("int")
     touched = versions.select(bucket.alias(bucket_column)).distinct()
     # What is known of a touched unit: versions now loaded, and those whose rows the table holds.
@@ -400,7 +450,7 @@ def replace_units(
         for row in emptied.collect():  # no more than there are buckets
             spark.sql(f"ALTER TABLE {quote_table(table)} DROP IF EXISTS PARTITION ({bucket_column} = {row[0]})")
     else:
-        spark.sql(f"ALTER TABLE {quote_table(table)} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{buckets}')")
+        set_table_property(spark, table, BUCKETS_PROPERTY, str(buckets))
     ledger_rows = versions.withColumn("loaded", F.lit(True))
     if spark.catalog.tableExists(ledger):
         ledger_rows.write.mode("append").insertInto(ledger)

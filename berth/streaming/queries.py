@@ -8,8 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from berth.plans.loads import typed_for_load
-from berth.schema import RAW_COLUMNS, WAREHOUSE_COLUMNS
+from berth.schema import RAW_COLUMNS, TYPED_COLUMNS, WAREHOUSE_COLUMNS
 from berth.session import fresh_database, new_scratch_path
 from berth.sources import tables
 from berth.streaming import jobs
@@ -24,18 +23,18 @@ def _run_twice(start) -> None:
 
 
 def streaming_manifest_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staged rows streamed into the Pclass-partitioned typed folder, with a restart."""
+    """Staged rows streamed into the typed catalog table partitioned by Pclass, with a restart."""
     schema = tables.staged_rows(spark, tables_dir).schema
     base = new_scratch_path(spark, "stream-ingest")
+    table = f"{fresh_database(spark, 'stream_ingest')}.passengers"
     _run_twice(
         lambda: jobs.ingest_stream(
             jobs.read_stream(spark, tables_dir, "manifest_rows*.parquet", schema),
-            f"{base}/table",
+            table,
             f"{base}/checkpoint",
         )
     )
-    typed_schema = typed_for_load(spark.createDataFrame([], schema)).schema
-    return jobs.read_typed_folder(spark, f"{base}/table", typed_schema)
+    return spark.table(table).select(*TYPED_COLUMNS)
 
 
 def streaming_dedupe_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,3 +79,16 @@ def streaming_changes_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
     )
     return spark.table(table).select(*WAREHOUSE_COLUMNS)
+
+
+def streaming_landing_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of landing files streamed into a typed table of every file's latest delivery."""
+    schema = tables.manifest_lines(spark, tables_dir).schema
+    base = new_scratch_path(spark, "stream-landing")
+    table = f"{fresh_database(spark, 'stream_landing')}.passengers"
+    _run_twice(
+        lambda: jobs.landing_stream(
+            jobs.read_stream(spark, tables_dir, "manifest_lines*.parquet", schema), table, f"{base}/checkpoint"
+        )
+    )
+    return spark.table(table).select(*TYPED_COLUMNS)

@@ -10,6 +10,8 @@ import pytest
 
 from berth.plans import files
 from berth.schema import CANONICAL_HEADER, PASSENGER_FIELDS
+from berth.session import fresh_database
+from berth.sources import tables
 
 TRIM = "".join(chr(i) for i in range(0x21))
 
@@ -101,6 +103,35 @@ def test_ragged_record_quarantine(spark, sf001, deliveries):
     assert got == expected
 
 
+def test_files_load_only_when_they_pass_the_checks(spark, sf001, deliveries):
+    lines, arrivals = tables.manifest_lines(spark, sf001), tables.file_arrivals(spark, sf001)
+    declared = dict(
+        duckdb.sql(
+            f"""SELECT file_name, declared_rows FROM read_parquet('{sf001}/file_arrivals.parquet')
+                QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY arrived_at DESC, arrival_id DESC) = 1"""
+        ).fetchall()
+    )
+    held, ragged, loaded = {}, set(), set()
+    for f, text in _latest(deliveries).items():
+        names = [n.strip(TRIM).lower() for n in text[0].removeprefix("\ufeff").split(",")]
+        records = _parse(text)[1:]
+        reasons = any(names.count(h.lower()) != 1 for h in CANONICAL_HEADER)
+        reasons += declared.get(f) is not None and declared[f] != len(records)
+        if reasons:
+            held[f] = reasons
+        else:
+            for start, fields in records:
+                (loaded if len(fields) == len(names) else ragged).add((f, start))
+    database = fresh_database(spark, "gated")
+    names = [f"{database}.{n}" for n in ("passengers", "held", "ragged")]
+    for _ in range(2):
+        table = files.load_checked_files(lines, arrivals, *names)
+        assert Counter((r.source_file, r.line_no) for r in table.collect()) == Counter(loaded)
+    assert {r.file_name: len(r.reasons) for r in spark.table(names[1]).collect()} == held
+    assert {(r.file_name, r.line_no) for r in spark.table(names[2]).collect()} == ragged
+    assert held and ragged and loaded
+
+
 def test_staging_names():
     assert PASSENGER_FIELDS[8:10] == ["Siblings_Spouses_Aboard", "Parents_Children_Aboard"]
 

@@ -24,6 +24,7 @@ QUERIES = {
     "restartable_full_refresh": loads.restartable_full_refresh,
     "passenger_changes_merge": loads.passenger_changes_merge,
     "manifest_upsert_into_warehouse": loads.manifest_upsert_into_warehouse,
+    "passenger_history": loads.passenger_history,
     "incremental_file_ingest": loads.incremental_file_ingest,
     "file_dialect_report": files.file_dialect_report,
     "header_check_quarantine": files.header_check_quarantine,
