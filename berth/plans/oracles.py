@@ -35,6 +35,7 @@ def oracle_queries() -> dict[str, str]:
         "bad_value_quarantine": s.BAD_VALUE_QUARANTINE_SQL,
         "strict_typed_load": s.STRICT_TYPED_LOAD_SQL,
         "passenger_changes_merge": s.PASSENGER_CHANGES_MERGE_SQL,
+        "voyage_manifest_export": s.VOYAGE_MANIFEST_EXPORT_SQL,
         "passenger_history": s.PASSENGER_HISTORY_SQL,
         "manifest_upsert_into_warehouse": s.MANIFEST_UPSERT_INTO_WAREHOUSE_SQL,
         "raw_archive_by_landing_date": s.RAW_ARCHIVE_BY_LANDING_DATE_SQL,

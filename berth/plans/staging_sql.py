@@ -268,6 +268,13 @@ SELECT PassengerId, Voyage, Departure, Survived, Name, Sex, Age, SibSp, Parch, T
        Embarked, changed_at AS loaded_at, nullif(Pclass, '') AS Pclass
 FROM last WHERE op <> 'delete'"""
 
+VOYAGE_MANIFEST_EXPORT_SQL = """
+SELECT nullif(PassengerId, '') AS PassengerId, nullif(Voyage, '') AS Voyage, nullif(Departure, '') AS Departure, Survived,
+       nullif(Name, '') AS Name, nullif(Sex, '') AS Sex, Age, nullif(SibSp, '') AS SibSp, nullif(Parch, '') AS Parch,
+       nullif(Ticket, '') AS Ticket, Fare, nullif(Cabin, '') AS Cabin, nullif(Embarked, '') AS Embarked,
+       nullif(Pclass, '') AS Pclass
+FROM passenger_table"""
+
 PASSENGER_HISTORY_SQL = """
 WITH events AS (
   SELECT *, lead(changed_at) OVER (PARTITION BY PassengerId ORDER BY changed_at) AS valid_to

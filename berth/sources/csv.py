@@ -18,6 +18,7 @@ from __future__ import annotations
 import posixpath
 import re
 import sys
+import uuid
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -103,39 +104,46 @@ def land_files(spark: SparkSession, source_path: str, target_path: str) -> DataF
     """Copy every file under ``source_path`` into the new folder ``target_path``.
 
     Relative paths are kept. Raises FileExistsError, before any copy, when
-    the target exists. The copy runs when this returns; a retried task
-    rewrites its files from the start. Returns (path, bytes) of the landed
-    files.
+    the target exists. Files are copied to a folder beside the target, which gets
+    the target's name when all are there, so the target is complete or absent.
+    Returns (path, bytes) of the landed files.
     """
     from pyarrow import fs
 
-    target_uri = _as_uri(target_path).rstrip("/")
+    target_uri = _as_uri(spark, target_path).rstrip("/")
     target_fs, target_root = _filesystem(target_uri)
     if target_fs.get_file_info(target_root).type != fs.FileType.NotFound:
         raise FileExistsError(f"landing target {target_path} already exists")
-    source_uri = _as_uri(source_path).rstrip("/")
-    listing = _with_targets(list_files(spark, source_uri), source_uri, target_uri)
+    source_uri = _as_uri(spark, source_path).rstrip("/")
+    arriving = f".arriving-{uuid.uuid4().hex[:12]}"
+    listing = _with_targets(list_files(spark, source_uri), source_uri, target_uri + arriving)
     n_files = listing.count()
     # Ship the copy function by value so executors need no installed copy of this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     copied = listing.repartition(max(1, n_files), "source").mapInPandas(
         _copy_partition, schema="path string, bytes long"
     )
-    return copied.checkpoint(eager=True)
+    copied = copied.checkpoint(eager=True)
+    target_fs.move(target_root + arriving, target_root)
+    return copied.select(F.replace("path", F.lit(target_uri + arriving), F.lit(target_uri)).alias("path"), "bytes")
 
 
-def _as_uri(path: str) -> str:
-    return path if "://" in path or path.startswith("file:") else f"file://{path}"
+def _as_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme; without one it is on the default file system, as for Spark's own readers."""
+    if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", path):
+        return path
+    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+    return default.rstrip("/") + posixpath.abspath(path) if default != "file:///" else f"file://{posixpath.abspath(path)}"
 
 
-def _strip_scheme(uri: str) -> str:
-    return uri.split(":", 1)[1].lstrip("/") if ":" in uri else uri.lstrip("/")
+def _path_only(uri: str) -> str:
+    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", uri).strip("/")
 
 
 def _with_targets(listing: DataFrame, source_root: str, target_root: str) -> DataFrame:
     """Map each listed file to the same relative path under the target folder."""
-    source_dir = _strip_scheme(source_root)
-    relative = F.regexp_extract(F.col("path"), r"^.*?" + _regex_escape(source_dir) + r"/(.*)$", 1)
+    above = r"(?s)^(?:[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?)?/*" + _regex_escape(_path_only(source_root))
+    relative = F.regexp_extract(F.col("path"), above + r"/+(.*)$", 1)
     return listing.select(
         F.col("path").alias("source"), F.concat(F.lit(target_root + "/"), relative).alias("target")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from berth.plans import files, groups, loads, staging
+from berth.plans import export, files, groups, loads, staging
 from berth.plans.oracles import oracle_queries
 from berth.streaming import queries as streaming
 from oracle import compare
@@ -24,6 +24,7 @@ QUERIES = {
     "restartable_full_refresh": loads.restartable_full_refresh,
     "passenger_changes_merge": loads.passenger_changes_merge,
     "manifest_upsert_into_warehouse": loads.manifest_upsert_into_warehouse,
+    "voyage_manifest_export": export.voyage_manifest_export,
     "passenger_history": loads.passenger_history,
     "incremental_file_ingest": loads.incremental_file_ingest,
     "file_dialect_report": files.file_dialect_report,
@@ -42,7 +43,7 @@ def test_query_equals_oracle(spark, sf001, name):
     assert ok, message
 
 
-@pytest.mark.parametrize("name", ["staged_rows_to_partitioned_table", "table_snapshot_diff", "passenger_changes_merge", "column_profile"])
+@pytest.mark.parametrize("name", ["staged_rows_to_partitioned_table", "table_snapshot_diff", "passenger_changes_merge", "passenger_history", "voyage_manifest_export", "column_profile"])
 def test_query_equals_oracle_on_odd_rows(spark, odd, name):
     ok, message = compare(QUERIES[name](spark, odd), odd, oracle_queries()[name])
     assert ok, message
