@@ -54,6 +54,8 @@ class RefreshSpec:
     split_files: bool = False
     #: Options of Spark's CSV reader, such as ``sep``, ``quote`` or ``encoding``.
     reader_options: Mapping[str, str] = field(default_factory=dict)
+    #: Further folders to load in the same refresh, each with reader options of its own.
+    more_sources: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
 
 
 @dataclass
@@ -70,14 +72,21 @@ def transform(raw: DataFrame, spec: RefreshSpec) -> DataFrame:
     return move_last(typed, spec.partition_column)
 
 
+def _read_sources(spark: SparkSession, spec: RefreshSpec) -> DataFrame:
+    if spec.split_files:
+        if spec.reader_options or spec.more_sources:
+            raise ValueError("files read in splits must be comma-separated UTF-8 in one folder, without reader options")
+        return read_csv_split(spark, spec.source_path, spec.files)
+    raw = read_csv(spark, spec.source_path, spec.files, multi_line=spec.multi_line, **spec.reader_options)
+    for folder, options in spec.more_sources.items():
+        more = read_csv(spark, folder, multi_line=spec.multi_line, **options)
+        raw = clean_header(raw).unionByName(clean_header(more))
+    return raw
+
+
 def full_refresh(spark: SparkSession, spec: RefreshSpec, log_preview: bool = False) -> RefreshResult:
     """Run the refresh described by ``spec``; returns the written table and run counts."""
-    if spec.split_files and spec.reader_options:
-        raise ValueError("files read in splits must be comma-separated UTF-8 without reader options")
-    if spec.split_files:
-        raw = read_csv_split(spark, spec.source_path, spec.files)
-    else:
-        raw = read_csv(spark, spec.source_path, spec.files, multi_line=spec.multi_line, **spec.reader_options)
+    raw = _read_sources(spark, spec)
     n_input_partitions = raw.rdd.getNumPartitions()
     n_rows = None
     raw_table = spec.table if spec.raw_table == SAME_AS_TARGET else spec.raw_table
