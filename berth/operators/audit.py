@@ -137,30 +137,37 @@ def voyage_load_latency(staged: DataFrame, late_after_days: int = 30) -> DataFra
     The departure is the earliest valid Departure date among the voyage's
     rows. A row is late when it landed more than ``late_after_days`` whole
     days after 00:00 of that date. Voyages without a valid departure keep
-    NULL latency figures. One partial aggregate per voyage plus one join back
-    of a one-row-per-voyage table, so a hot voyage never reaches one task whole.
+    NULL latency figures. Rows are read once and counted per voyage and landing
+    day, so what is left of a large voyage is one row per day.
     """
-    voyages = staged.filter(F.col("Voyage").isNotNull())
-    departures = voyages.groupBy("Voyage").agg(F.min(valid_iso_date(F.col("Departure"))).alias("departure"))
-    days = F.datediff(F.to_date("landed_at"), F.col("departure"))
-    return (
-        voyages.select("Voyage", "landed_at")
-        .join(departures, "Voyage")
-        .groupBy("Voyage", "departure")
+    days = (
+        staged.filter(F.col("Voyage").isNotNull())
+        .groupBy("Voyage", F.to_date("landed_at").alias("landed_on"))
         .agg(
+            F.min(valid_iso_date(F.col("Departure"))).alias("departure"),
             F.count(F.lit(1)).alias("n_rows"),
             F.min("landed_at").alias("first_landed_at"),
             F.max("landed_at").alias("last_landed_at"),
-            F.count(F.when(days > F.lit(late_after_days), 1)).alias("n_late_rows"),
-        )
-        .select(
-            "Voyage",
-            "departure",
-            "n_rows",
-            "first_landed_at",
-            "last_landed_at",
-            F.datediff(F.to_date("first_landed_at"), F.col("departure")).alias("first_days_after"),
-            F.datediff(F.to_date("last_landed_at"), F.col("departure")).alias("last_days_after"),
-            F.when(F.col("departure").isNotNull(), F.col("n_late_rows")).cast("bigint").alias("n_late_rows"),
         )
     )
+    voyages = days.groupBy("Voyage").agg(
+        F.min("departure").alias("departure"),
+        F.sum("n_rows").alias("n_rows"),
+        F.min("first_landed_at").alias("first_landed_at"),
+        F.max("last_landed_at").alias("last_landed_at"),
+        F.collect_list(F.struct("landed_on", "n_rows")).alias("days"),
+    )
+    late = F.filter("days", lambda d: F.datediff(d["landed_on"], F.col("departure")) > late_after_days)
+    return voyages.select(
+        "Voyage",
+        "departure",
+        "n_rows",
+        "first_landed_at",
+        "last_landed_at",
+        F.datediff(F.to_date("first_landed_at"), F.col("departure")).alias("first_days_after"),
+        F.datediff(F.to_date("last_landed_at"), F.col("departure")).alias("last_days_after"),
+        F.when(
+            F.col("departure").isNotNull(),
+            F.aggregate(late, F.lit(0).cast("bigint"), lambda total, d: total + d["n_rows"]),
+        ).alias("n_late_rows"),
+    )

@@ -22,13 +22,6 @@ def bad_columns(casts: Mapping[str, str]):
     return F.filter(F.array(*flags), lambda x: x.isNotNull())
 
 
-def any_bad(casts: Mapping[str, str]):
-    cond = F.lit(False)
-    for c, t in casts.items():
-        cond = cond | fails_conversion(col(c), t)
-    return cond
-
-
 def flag_bad_rows(df: DataFrame, casts: Mapping[str, str]) -> DataFrame:
     """Add ``bad_columns`` (possibly empty) to every row."""
     return df.withColumn("bad_columns", bad_columns(casts))
