@@ -2,7 +2,8 @@
 
 The wording is found by a set-similarity join between blocks of the text and
 templates: a block matches when it holds a given share of a template's distinct
-words. All words of the templates are ordered by the number of documents that
+words and, as many licences are granted in nearly the same words, the name that
+tells this one from the others. All words of the templates are ordered by the number of documents that
 have them, rarest first. A block can only match if it has one of a template's
 first few words in this order, if it has enough of the templates' words at all,
 and if enough of them come after the first shared one. Only blocks that pass
@@ -28,14 +29,27 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 TEMPLATES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
     ("apache", "licensed under the apache license version 2 0"),
+    ("mpl", "licensed under the mozilla public license version 2 0"),
     ("gpl", "this work is licensed under the gnu general public license version 3"),
     ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("cc-by", "licensed under cc by 4 0"),
+    ("cc-by", "licensed under a creative commons attribution 4 0 international license"),
     ("cc-by-nc", "licensed under cc by nc 4 0"),
     ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license"),
+    ("cc-by-sa", "licensed under cc by sa 4 0"),
     ("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license"),
     ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0"),
 ]
+#: What tells a licence from those with nearly the same wording: patterns of whole words, one space between them.
+NAMES = {
+    "apache": "apache",
+    "gpl": "gnu",
+    "mpl": "mozilla",
+    "cc-by": "(cc by|commons attribution) [0-9]+",
+    "cc-by-nc": "nc|noncommercial|non commercial",
+    "cc-by-sa": "sa|sharealike|share alike",
+}
 #: Words from one block's start to the next's; a block is twice as long, so no shorter passage is cut by all blocks.
 STRIDE = 32
 
@@ -57,7 +71,7 @@ def _places(words: Column, phrase: str) -> Column:
     return F.filter(F.transform(words, start), lambda x: x.isNotNull())
 
 
-def _matches(words: Column, order: list[str], templates: list[tuple[str, str]], threshold: float) -> Column:
+def _matches(words: Column, order: list[str], templates: list[tuple[str, str]], names: dict[str, str], threshold: float) -> Column:
     """(label, first_word, containment) of every block and template that match."""
     rank = {w: i for i, w in enumerate(order)}
     ranked = F.create_map(*(F.lit(x) for pair in rank.items() for x in pair))
@@ -75,6 +89,11 @@ def _matches(words: Column, order: list[str], templates: list[tuple[str, str]],
         known = F.filter(F.transform(distinct, lambda w: ranked[w]), lambda r: r.isNotNull())
         return F.struct((n * STRIDE).alias("first_word"), F.array_sort(known).alias("ranks"))
 
+    def named(b: Column, label: str) -> Column:
+        if label not in names:
+            return F.lit(True)
+        return F.array_join(F.slice(words, b["first_word"] + 1, 2 * STRIDE), " ").rlike(f"(^| )({names[label]})( |$)")
+
     def compare(b: Column) -> Column:
         found = []
         for (label, template), n, head in zip(wanted, need, heads, strict=True):
@@ -84,7 +103,7 @@ def _matches(words: Column, order: list[str], templates: list[tuple[str, str]],
             left = F.size(ours) - F.array_position(ours, F.get(shared, F.lit(0))) + 1
             both = F.size(F.array_intersect(ours, F.array(*map(F.lit, template))))
             passes = (F.size(ours) >= n) & (F.size(shared) > 0) & (left >= n)
-            found.append(F.when(passes & (both >= n), F.struct(F.lit(label).alias("label"), b["first_word"].alias("first_word"), (both / len(template)).alias("containment"))))
+            found.append(F.when(passes & (both >= n) & named(b, label), F.struct(F.lit(label).alias("label"), b["first_word"].alias("first_word"), (both / len(template)).alias("containment"))))
         return F.filter(F.array(*found), lambda x: x.isNotNull())
 
     return F.flatten(F.transform(F.transform(numbers, block), compare))
@@ -97,6 +116,7 @@ def scan_licenses(
     phrases: dict[str, str] = PHRASES,
     templates: list[tuple[str, str]] = TEMPLATES,
     threshold: float = 0.8,
+    names: dict[str, str] = NAMES,
 ) -> DataFrame:
     """(id, n_words, n_base, first_word, last_word, base_labels, labels, score, matches) of every row.
 
@@ -105,7 +125,8 @@ def scan_licenses(
     ``base_labels`` are the phrases' labels and ``labels`` these with the
     templates' that match, both sorted and joined by commas. ``score`` is the
     largest share of a matching template's words found in a block, else 0.
-    ``matches`` lists the blocks. A null text counts as empty; repeated rows are
+    ``matches`` lists the blocks. A template of a label in ``names`` matches only
+    blocks in which that pattern occurs. A null text counts as empty; repeated rows are
     scanned as often as they occur. A template may have ``STRIDE`` words at most.
     """
     if any(len(t.split()) > STRIDE for _, t in templates):
@@ -127,7 +148,7 @@ def scan_licenses(
         "id",
         F.size("words").cast("long").alias("n_words"),
         F.struct(*(x.alias(f"p{i}") for i, x in enumerate(places.values()))).alias("places"),
-        _matches(F.col("words"), order, templates, threshold).alias("matches"),
+        _matches(F.col("words"), order, templates, names, threshold).alias("matches"),
     )
     each = [F.col(f"places.p{i}") for i in range(len(phrases))]
     starts = F.concat(*each)

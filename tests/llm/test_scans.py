@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from berth.llm import license_scan, shards, vector_search
-from berth.llm.license_scan import PHRASES, TEMPLATES, scan_licenses
+from berth.llm.license_scan import NAMES, PHRASES, TEMPLATES, scan_licenses
 from berth.llm.quality import FEATURES, fit, quality_scores, text_features
 from berth.llm.shards import deal_shards
 from berth.llm.url_reputation import Rule, judge_pages
@@ -67,15 +67,38 @@ def test_scan_licenses(spark):
         assert r.base_labels == ",".join(sorted(labels))
         for n in range(0, len(words), stride):
             block = set(words[n : n + 2 * stride])
+            line = " ".join(words[n : n + 2 * stride])
             for label, t in TEMPLATES:
                 share = len(block & set(t.split())) / len(set(t.split()))
-                if share >= 0.8:
+                if share >= 0.8 and (label not in NAMES or re.search(f"(^| )({NAMES[label]})( |$)", line)):
                     labels.add(label)
                     score = max(score, share)
         assert (r.n_words, r.n_base, r.labels, r.score) == (len(words), len(starts), ",".join(sorted(labels)), score), texts[r.id]
         assert (r.first_word, r.last_word) == ((min(starts)[0], max(starts)[0]) if starts else (None, None))
 
 
+def test_similar_licenses_are_told_apart(spark):
+    long = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    notices = {
+        "Licensed under CC BY 4.0": "cc-by",
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc",
+        "Licensed under CC BY-SA 4.0": "cc-by-sa",
+        "Licensed under CC BY-ND 4.0": "",
+        long.format(""): "cc-by",
+        long.format("-NonCommercial"): "cc-by-nc",
+        long.format("-Non-Commercial"): "cc-by-nc",
+        long.format("-ShareAlike"): "cc-by-sa",
+        long.format("-Share Alike"): "cc-by-sa",
+        long.format("-NonCommercial-ShareAlike"): "cc-by-nc,cc-by-sa",
+        "Licensed under the Apache License, Version 2.0": "apache",
+        "Licensed under the Mozilla Public License, Version 2.0": "mpl",
+        "licensed under the GNU General Public License, version 2.0": "gpl",
+    }
+    rows = [(i, t, 1, "h", "w", 3) for i, t in enumerate(notices)]
+    got = {r.id: r.labels for r in scan_licenses(spark.createDataFrame(rows, DOCS)).collect()}
+    assert {t: got[i] for i, t in enumerate(notices)} == notices
+
+
 @pytest.mark.parametrize("hot", [0, 1500])
 def test_deal_shards(spark, monkeypatch, hot):
     monkeypatch.setattr(shards, "GROUPS_PER_TASK", 700)
