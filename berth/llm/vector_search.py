@@ -133,7 +133,10 @@ def nearest_vectors(
     total = rows.count() if width else 0
     if not total:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, id long, score double")
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector").toPandas()["vector"]
+    # Ids are drawn first, so repeated rows neither crowd the sample nor pass for near neighbours in it.
+    drawn = rows.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS)
+    sample = rows.join(F.broadcast(drawn), "id", "left_semi").select("id", "vector").distinct()
+    sample = sample.orderBy(F.xxhash64("id"), "id", "vector").select("vector").toPandas()["vector"]
     sample = np.stack(sample.to_list())
     found = centres(sample, int(np.clip(total**0.5, 1, 4096)))
     probes = lists_to_visit(sample, found, k, recall)
@@ -148,7 +151,7 @@ def nearest_vectors(
         return pd.Series(list(np.argsort(-likely, axis=1)[:, :probes].astype(np.int32)))
 
     same = Window.partitionBy("vector").orderBy("id")
-    candidates = rows.select("id", "vector").withColumn("place", F.row_number().over(same)).where(F.col("place") <= k + 1)
+    candidates = rows.select("id", "vector").distinct().withColumn("place", F.row_number().over(same)).where(F.col("place") <= k + 1)
     candidates = stored(candidates.select("id", "vector", list_of("vector").alias("list")), "vector-lists")
     queries = stored(rows.where("asks").select("id", "vector", F.explode(lists_for("vector")).alias("list")), "vector-queries")
 

@@ -172,6 +172,18 @@ def test_nearest_vectors(spark, monkeypatch):
     assert {r.id for r in few} == {1, 2, 3, 4}
 
 
+def test_repeated_vectors_take_no_places(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "centres", lambda sample, n: sample[:1])
+    schema = "vec_id long, embedding array<double>"
+    vectors = np.random.default_rng(2).normal(size=(60, 8))
+    twice = [(i, v.tolist()) for i, v in enumerate(vectors)] * 2
+    got = nearest_vectors(spark.createDataFrame(twice, schema), F.col("vec_id") == 0, k=10).orderBy("rank").collect()
+    assert [r.id for r in got] == [i for i in np.argsort(-(vectors @ vectors[0])) if i][:10]
+    equal = [(i, [1.0, 2.0]) for i in range(9)] + [(1, [1.0, 2.0])] * 9
+    got = nearest_vectors(spark.createDataFrame(equal, schema), F.col("vec_id") == 0, k=5).orderBy("rank").collect()
+    assert [r.id for r in got] == [1, 2, 3, 4, 5]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert scan_licenses(docs).count() == deal_shards(docs).count() == 0
