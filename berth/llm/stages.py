@@ -2,19 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def keep_documents(docs: DataFrame, kept: DataFrame, one_per_id: bool = False, id_col: str = "doc_id") -> DataFrame:
+def keep_documents(docs: DataFrame, kept: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The rows of ``docs``, with all their columns, whose id is among ``kept``'s (column id).
 
-    A null id matches a null id. Rows that repeat an id all stay, or with
-    ``one_per_id`` only one of them; just these few rows are then compared.
+    A null id matches a null id. Rows that repeat an id all stay.
+    """
+    ids = kept.select(F.col("id").alias("_kept_id")).distinct()
+    return docs.join(ids, docs[id_col].eqNullSafe(ids["_kept_id"])).select(*docs.columns)
+
+
+def keep_one_per_group(
+    docs: DataFrame, stays: Callable[[DataFrame, str], DataFrame], largest: bool = False, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that stay when each group of copies is reduced to one.
+
+    ``stays`` gets the documents and the name of a key column, and returns the
+    keys that stay (column id): the smallest of each group, or with ``largest``
+    the largest. Keys sort by id, and a null id loses against any other. They
+    hold the text's digest too, so rows that share an id, or have none, are
+    decided on one by one; only rows equal in id and text are the same document.
     """
-    ids = kept.groupBy("id").agg(F.count(F.lit(1)).alias("copies")).toDF("_kept_id", "_copies")
-    found = docs.join(ids, docs[id_col].eqNullSafe(ids["_kept_id"]))
-    if not one_per_id:
-        return found.select(*docs.columns)
+    id_, text = F.col(id_col), F.coalesce(F.col(text_col), F.lit(""))
+    place = id_.isNotNull() if largest else id_.isNull()
+    key = F.struct(place.alias("place"), id_.alias("id"), F.unhex(F.sha2(text.cast("binary"), 256)).alias("digest"))
+    keyed = docs.withColumn("_key", key)
+    keys = stays(keyed, "_key").groupBy("id").agg(F.count(F.lit(1)).alias("_copies")).withColumnRenamed("id", "_kept_key")
+    found = keyed.join(keys, keyed["_key"] == keys["_kept_key"])
+    # Just the few rows that repeat id and text are compared.
     single = found.where("_copies = 1").select(*docs.columns)
-    return single.unionByName(found.where("_copies > 1").select(*docs.columns).dropDuplicates([id_col]))
+    return single.unionByName(found.where("_copies > 1").dropDuplicates(["_key"]).select(*docs.columns))

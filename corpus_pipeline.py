@@ -17,7 +17,7 @@ from berth.llm.exact_copies import exact_duplicates
 from berth.llm.near_copies import near_duplicates
 from berth.llm.quality import quality_scores
 from berth.llm.sequence_packing import pack_documents
-from berth.llm.stages import keep_documents
+from berth.llm.stages import keep_documents, keep_one_per_group
 from berth.session import stored
 from berth.sources.tables import read_table
 
@@ -33,12 +33,12 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts, the one with the largest id."""
-    return keep_documents(docs, exact_duplicates(docs).where("kept"), one_per_id=True)
+    return keep_one_per_group(docs, lambda rows, key: exact_duplicates(rows, key).where("kept"), largest=True)
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id."""
-    return keep_documents(docs, near_duplicates(docs).where("id <=> component_id"), one_per_id=True)
+    return keep_one_per_group(docs, lambda rows, key: near_duplicates(rows, key).where("id = component_id"))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

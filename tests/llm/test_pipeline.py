@@ -12,7 +12,20 @@ def test_keep_documents(spark):
     docs = spark.createDataFrame([(1, "a"), (1, "A"), (2, "b"), (None, "c"), (3, "d")], "doc_id long, id string")
     kept = spark.createDataFrame([(1,), (1,), (None,)], "id long")
     assert sorted(r.id for r in keep_documents(docs, kept).collect()) == ["A", "a", "c"]
-    assert keep_documents(docs, kept, one_per_id=True).count() == 2
+
+
+def test_rows_that_share_an_id_are_documents_of_their_own(spark):
+    rng = random.Random(6)
+    a, b, c, d, e = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(200)) for _ in range(5))  # invented words
+    rows = [(None, a), (None, b), (None, b), (1, c), (1, d), (1, d), (2, d), (None, c), (3, e), (3, e.upper())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {
+        corpus_pipeline.distinct_documents: [(None, a), (None, b), (1, c), (2, d), (3, e)],
+        corpus_pipeline.dissimilar_documents: [(None, a), (None, b), (1, c), (1, d), (3, e)],
+    }
+    for stage, expected in left.items():
+        got = [(r.doc_id, r.text.lower()) for r in stage(spark, docs, "").collect()]
+        assert sorted(got, key=str) == sorted(expected, key=str)
 
 
 def test_run(spark, tmp_path):
