@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from berth.llm.chunk_reuse import encode_and_decode
 from berth.llm.exact_copies import exact_duplicates
+from berth.llm.exact_search import exact_neighbours
+from berth.llm.lexical_search import best_documents
 from berth.llm.license_scan import scan_licenses
 from berth.llm.near_copies import near_duplicates
 from berth.llm.quality import quality_scores
 from berth.llm.sequence_packing import pack_documents
 from berth.llm.shards import deal_shards
+from berth.llm.target_resampling import resample
 from berth.llm.token_files import read_token_files, write_token_files
 from berth.llm.url_reputation import Rule, judge_pages
 from berth.llm.vector_search import nearest_vectors
@@ -108,3 +111,21 @@ def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     found = nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
     return found.withColumnRenamed("id", "vec_id")
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a tenth of the longer documents, the likelier the more they read like the benchmark's texts."""
+    drawn = resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return drawn.withColumnRenamed("id", "doc_id")
+
+
+def exact_vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors with the largest whole-number product of every twentieth vector."""
+    found = exact_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 documents that match each benchmark item's words best."""
+    found = best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
