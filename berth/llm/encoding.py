@@ -20,8 +20,13 @@ from tokenizers import Tokenizer
 
 #: Letters that stay one letter when composed and lowered, and marks that end words.
 PLAIN_WORD = re.compile("([ \n]?)([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,;:!?]*)")
-#: Words kept per process before the memory is cleared.
-REMEMBERED_WORDS = 1_500_000
+#: Bytes of words and ids kept per process before the memory is cleared, and what an entry takes besides them.
+REMEMBERED_BYTES = 300_000_000
+ENTRY_BYTES = 180
+#: Longer parts hardly recur and are not kept.
+LONGEST_KEPT = 100
+#: White space outside ASCII in UTF-8, as numbers of up to three bytes.
+WIDE_SPACES = np.array([0xC285, 0xC2A0, 0xE19A80, *range(0xE28080, 0xE2808B), 0xE280A8, 0xE280A9, 0xE280AF, 0xE2819F, 0xE38080])
 #: Bytes of text encoded at once.
 BYTES_AT_ONCE = 8_000_000
 
@@ -53,6 +58,8 @@ class Encoder(dict):
         #: With word ends, white space is dropped and letters are lowered; else a space belongs to the word after it.
         self.word_ends = settings["model"]["end_of_word_suffix"] is not None
         self._letters = dict(enumerate(_byte_letters()))
+        #: Bytes that the remembered parts take.
+        self.held = 0
 
     def whole(self, text: str) -> bytes:
         """Ids of a text, straight from the library."""
@@ -75,12 +82,15 @@ class Encoder(dict):
                 word = word.encode().decode("latin-1").translate(self._letters)
             pieces = self._model.tokenize(word)
             ids = _packed([p.id for p in pieces])
-        self[part] = ids
+        if len(part) <= LONGEST_KEPT:
+            if self.held > REMEMBERED_BYTES:
+                self.clear()
+                self.held = 0
+            self[part] = ids
+            self.held += 4 * len(part) + len(ids) + ENTRY_BYTES
         return ids
 
     def _words(self, parts: pa.Array) -> list[bytes]:
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
         return list(map(self.__getitem__, parts.to_numpy(zero_copy_only=False)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -91,13 +101,21 @@ class Encoder(dict):
 def agreements(data: np.ndarray) -> np.ndarray:
     """Places in UTF-8 bytes at which every encoding has a token boundary.
 
-    They lie before a space or line break that follows a visible character:
-    ASCII, or a letter of the Latin alphabet with two bytes.
+    They lie before a space or line break that follows a visible character, and
+    between an ideographic comma or full stop and a Chinese character.
     """
     at = np.flatnonzero((data == 0x20) | (data == 0x0A))
-    at = at[at > 1]
-    before, lead = data[at - 1], data[at - 2]
-    return at[(before > 0x20) & (before < 0x7F) | (before >= 0x80) & (lead >= 0xC3) & (lead <= 0xC8)]
+    at = at[at > 2]
+    before = data[at - 1]
+    wide = np.flatnonzero(before >= 0x80)
+    stays = (before > 0x20) & (before < 0x7F)
+    last = data[at[wide] - 1] | data[at[wide] - 2].astype(np.int64) << 8
+    spaces = np.isin(last, WIDE_SPACES) | np.isin(last | data[at[wide] - 3].astype(np.int64) << 16, WIDE_SPACES)
+    stays[wide] = ~spaces
+    at = at[stays]
+    stops = np.flatnonzero((data[2:-1] == 0x81) | (data[2:-1] == 0x82)) + 3 if len(data) > 3 else at[:0]
+    stops = stops[(data[stops - 2] == 0x80) & (data[stops - 3] == 0xE3) & (data[stops] >= 0xE5) & (data[stops] <= 0xE9)]
+    return np.sort(np.concatenate([at, stops])) if len(stops) else at
 
 
 def _sorted_union(cuts: np.ndarray, ends: np.ndarray) -> np.ndarray:

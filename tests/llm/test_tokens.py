@@ -49,6 +49,25 @@ def test_encoder_equals_library(name, monkeypatch):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize("name", NAMES)
+def test_texts_of_all_scripts_take_bounded_memory(name, monkeypatch):
+    monkeypatch.setattr(encoding, "REMEMBERED_BYTES", 100_000)
+    rng = random.Random(7)
+    # Invented texts: words of random letters of five scripts, with the white space and stops that each of them uses.
+    scripts = [("абвгдежзиклмнопрстуΣς", " "), ("ابتثجحخدذرزسشصضطظعغ", "، "), ("中文語彙研究開發資料庫", "。"), ("中文語彙研究", "　 "), ("αβγδεΣσς", "  ")]
+    words = {s: ["".join(rng.choices(s[0], k=rng.randrange(1, 9))) for _ in range(400)] for s in scripts}
+    texts = [s[1].join(rng.choices(words[s], k=rng.randrange(1, 400))) for s in scripts for _ in range(40)]
+    encoder = Encoder(path(name))
+    chunks = ChunkEncoder(encoder)
+    expected = [encoder.whole(t) for t in texts]
+    for encode in (encoder.encode, chunks.encode):
+        for _ in range(2):
+            assert id_lists(*encode(pa.array(texts))).to_pylist() == expected
+            assert sum(len(p.encode()) + len(i) for p, i in encoder.items()) <= encoder.held < 110_000
+    cuts = [len(encoding.agreements(np.frombuffer(t.encode(), np.uint8))) for t in (texts[0], texts[80])]
+    assert cuts[0] == texts[0].count(" ") and cuts[1] > 0
+
+
 @pytest.mark.parametrize("name", NAMES)
 def test_chunks_equal_library(name, monkeypatch):
     monkeypatch.setattr(chunk_reuse, "CUT", np.uint32(7 << 28))  # many short chunks, cut inside words and characters
