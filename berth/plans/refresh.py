@@ -10,18 +10,21 @@ cannot overwrite a table it is reading. Row counts are observed by the raw
 write, and the split count is planning metadata, so neither costs a pass.
 ``raw_table=None`` skips the raw write for one scan and no shuffle.
 
-``split_files`` reads the files with ``read_csv_split``: large files are
-spread over many tasks and quoted line breaks are still honoured, at the
-cost of the line parser's shuffles. Spark's multi-line reader (the default)
-reads each file in one task, which suits many files of moderate size.
+``split_files`` reads the files with ``read_csv_split``: large files of any
+delimiter, quote character and encoding are spread over many tasks and quoted line
+breaks are still honoured, at the cost of the record scanner's shuffle. Spark's
+multi-line reader (the default) reads each file in one task, which suits many
+files of moderate size.
 """
 
 from __future__ import annotations
 
 import logging
+import posixpath
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +55,7 @@ class RefreshSpec:
     casts: Mapping[str, str] = field(default_factory=lambda: dict(TYPED_CASTS))
     multi_line: bool = True
     split_files: bool = False
-    #: Options of Spark's CSV reader, such as ``sep``, ``quote`` or ``encoding``.
+    #: Options of Spark's CSV reader; files read in splits take ``sep``, ``quote`` and ``encoding``.
     reader_options: Mapping[str, str] = field(default_factory=dict)
     #: Further folders to load in the same refresh, each with reader options of its own.
     more_sources: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
@@ -72,22 +75,34 @@ def transform(raw: DataFrame, spec: RefreshSpec) -> DataFrame:
     return move_last(typed, spec.partition_column)
 
 
-def _read_sources(spark: SparkSession, spec: RefreshSpec) -> DataFrame:
-    if spec.split_files:
-        if spec.reader_options or spec.more_sources:
-            raise ValueError("files read in splits must be comma-separated UTF-8 in one folder, without reader options")
-        return read_csv_split(spark, spec.source_path, spec.files)
-    raw = read_csv(spark, spec.source_path, spec.files, multi_line=spec.multi_line, **spec.reader_options)
-    for folder, options in spec.more_sources.items():
-        more = read_csv(spark, folder, multi_line=spec.multi_line, **options)
-        raw = clean_header(raw).unionByName(clean_header(more))
-    return raw
+def _read_split(spark: SparkSession, folder: str, files: Sequence[str] | None, options: Mapping[str, str]) -> DataFrame:
+    unknown = set(options) - {"sep", "quote", "escape", "encoding"}
+    if unknown or options.get("escape", options.get("quote", '"')) != options.get("quote", '"'):
+        raise ValueError(f"files read in splits take a delimiter, a quote character that escapes itself, and an encoding, not {dict(options)}")
+    return read_csv_split(spark, folder, files, **{k: v for k, v in options.items() if k != "escape"})
+
+
+def _read_sources(spark: SparkSession, spec: RefreshSpec) -> tuple[DataFrame, int]:
+    """Rows of all sources, and the number of tasks that read their files, known from planning alone."""
+    sources = [(spec.source_path, spec.files, spec.reader_options), *((folder, None, o) for folder, o in spec.more_sources.items())]
+    rows, n_partitions = [], 0
+    for folder, files, options in sources:
+        if spec.split_files:
+            part = _read_split(spark, folder, files, options)
+            paths = [posixpath.join(folder, f) for f in files] if files else folder
+            scan = spark.read.option("recursiveFileLookup", "true").text(paths)
+        else:
+            part = scan = read_csv(spark, folder, files, multi_line=spec.multi_line, **options)
+        n_partitions += scan.rdd.getNumPartitions()
+        rows.append(part)
+    if len(rows) == 1:
+        return rows[0], n_partitions
+    return reduce(DataFrame.unionByName, map(clean_header, rows)), n_partitions
 
 
 def full_refresh(spark: SparkSession, spec: RefreshSpec, log_preview: bool = False) -> RefreshResult:
     """Run the refresh described by ``spec``; returns the written table and run counts."""
-    raw = _read_sources(spark, spec)
-    n_input_partitions = raw.rdd.getNumPartitions()
+    raw, n_input_partitions = _read_sources(spark, spec)
     n_rows = None
     raw_table = spec.table if spec.raw_table == SAME_AS_TARGET else spec.raw_table
     if raw_table:

@@ -23,9 +23,13 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from berth.session import stored
+from berth.sources.lines import BOM
+from berth.sources.records import scan_records
+
 COPY_BLOCK_BYTES = 8 * 1024 * 1024
 
 
@@ -175,7 +179,11 @@ def _copy_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(landed, columns=["path", "bytes"])
 
 
-def read_text_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+#: Bytes of a character in encodings whose line break takes as many.
+WIDE_ENCODINGS = {"UTF-16": 2, "UTF-16LE": 2, "UTF-16BE": 2, "UTF-32": 4}
+
+
+def read_text_lines(spark: SparkSession, path: str | Sequence[str], encoding: str = "UTF-8") -> DataFrame:
     """Lines of every text file under ``path``: (file_name, line_no, line), line numbers from 1.
 
     Lines end at LF only (a CR before it stays on the line); a trailing LF
@@ -184,38 +192,103 @@ def read_text_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame
     start and its position inside the split, and a line's number is its
     position plus the line counts of the file's earlier splits, taken from a
     one-row-per-split summary (no file is gathered into one task).
+    ``encoding`` is one that Spark's ``decode`` knows; a byte-order mark tells
+    the byte order of UTF-16 and UTF-32 and stays on the line.
     """
-    scanned = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("lineSep", "\n")
-        .text(path if isinstance(path, str) else list(path))
-        .select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("pos"),
-            F.col("value").alias("line"),
-        )
-    )
+    if encoding.upper() in WIDE_ENCODINGS:
+        return _wide_lines(spark, path, encoding.upper())
+    scanned = _scan_pieces(spark, path)
     splits = scanned.groupBy("file_name", "split_start").agg(
         F.count(F.lit(1)).alias("split_lines"), F.min("pos").alias("first_pos")
     )
-    earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
     offsets = splits.select(
-        "file_name",
-        "split_start",
-        "first_pos",
-        F.coalesce(F.sum("split_lines").over(earlier), F.lit(0)).alias("lines_before"),
+        "file_name", "split_start", "first_pos", _before_split("split_lines").alias("lines_before")
     )
     numbered = scanned.join(offsets, ["file_name", "split_start"])
+    line = F.col("line") if encoding.upper() == "UTF-8" else F.decode(F.col("line").cast("binary"), encoding)
     return numbered.select(
         "file_name",
         (F.col("lines_before") + F.col("pos") - F.col("first_pos") + 1).cast("bigint").alias("line_no"),
-        "line",
+        line.alias("line"),
+    )
+
+
+def _scan_pieces(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """What lies between the bytes 0x0A of every file, with its split and its place in it."""
+    reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
+    return reader.text(path if isinstance(path, str) else list(path)).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("pos"),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.col("value").alias("line"),
     )
 
 
+def _before_split(column: str) -> Column:
+    """Sum of ``column`` over the file's earlier splits."""
+    earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(column).over(earlier), F.lit(0))
+
+
+def _wide_lines(spark: SparkSession, path: str | Sequence[str], encoding: str) -> DataFrame:
+    """``read_text_lines`` where a character takes several bytes and 0x0A may be just a part of one.
+
+    The scan parts files at every byte 0x0A. Whether one is a line break follows from
+    its place in the file, which the sizes of earlier splits tell, and from its neighbours.
+    Pieces of a line that were parted by mistake are put together again.
+    """
+    width = WIDE_ENCODINGS[encoding]
+    zeros = F.lit(bytes(width - 1))
+    pieces = _scan_pieces(spark, path).withColumn("data", F.col("line").cast("binary")).drop("line")
+    size = F.octet_length("data") + 1
+    splits = pieces.groupBy("file_name", "split_start").agg(
+        F.sum(size).alias("split_size"),
+        F.min_by(F.substring("data", 1, width), "pos").alias("head"),
+        F.max_by(F.substring("data", 1 - width, width - 1), "pos").alias("tail"),
+    )
+    by_split = Window.partitionBy("file_name").orderBy("split_start")
+    first_bytes = F.first("head").over(by_split)
+    marks = {2: b"\xff\xfe", 4: b"\xff\xfe\x00\x00"}
+    little = F.lit(encoding.endswith("LE")) if encoding[-2:] in ("LE", "BE") else first_bytes == F.lit(marks[width])
+    splits = splits.select(
+        "file_name", "split_start", _before_split("split_size").alias("bytes_before"), F.lag("tail").over(by_split).alias("tail_before"), little.alias("little")
+    )
+    in_split = Window.partitionBy("file_name", "split_start").orderBy("pos")
+    begin = F.col("bytes_before") + F.coalesce(F.sum(size).over(in_split.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = pieces.join(splits, ["file_name", "split_start"]).withColumn("begin", begin)
+    before = F.coalesce(F.lag(F.substring("data", 1 - width, width - 1)).over(in_split), "tail_before")
+    after_break = F.when(
+        F.col("little"), (F.col("begin") % width == 1) & (F.substring("data", 1, width - 1) == zeros)
+    ).otherwise((F.col("begin") % width == 0) & (before == zeros))
+    placed = placed.withColumn("starts", (F.col("begin") == 0) | F.coalesce(after_break, F.lit(False)))
+    # What follows the last line break of a little-endian file is just the rest of that line break.
+    rest = F.col("little") & F.col("starts") & (F.col("data") == zeros) & (F.col("begin") + width - 1 == F.col("file_size"))
+    n = F.sum(F.col("starts").cast("int")).over(in_split.rowsBetween(Window.unboundedPreceding, 0))
+    alone = F.col("starts") & F.coalesce(F.lead("starts").over(in_split), F.lit(False))
+    placed = stored(
+        placed.withColumn("alone", alone).withColumn("n", n).where(~rest).select("file_name", "split_start", "pos", "little", "n", "alone", "data"), "text-pieces"
+    )
+    counts = placed.groupBy("file_name", "split_start").agg(F.max("n").alias("split_lines"))
+    counts = counts.select("file_name", "split_start", _before_split("split_lines").alias("lines_before"))
+    numbered = placed.join(counts, ["file_name", "split_start"]).withColumn("line_no", (F.col("lines_before") + F.col("n")).cast("bigint"))
+    parted = numbered.where(~F.col("alone")).groupBy("file_name", "line_no", "little")
+    parts = F.transform(F.array_sort(F.collect_list(F.struct("pos", "data"))), lambda p: p["data"])
+    together = F.aggregate(F.slice(parts, 2, 1 << 30), F.get(parts, F.lit(0)), lambda line, part: F.concat(line, F.lit(b"\n"), part))
+    whole = numbered.where("alone").select("file_name", "line_no", "little", "data").unionByName(parted.agg(together.alias("data")))
+    # A line break's other bytes stand before the next line or behind its own.
+    surplus = F.octet_length("data") % width
+    little_text = F.expr(f"substring(data, octet_length(data) % {width} + 1)")
+    big_text = F.substring("data", F.lit(1), F.octet_length("data") - surplus)
+    kind = encoding[:6]
+    if width == 2:
+        line = F.when(F.col("little"), F.decode(little_text, "UTF-16LE")).otherwise(F.decode(big_text, "UTF-16BE"))
+    else:
+        mark = F.lit(marks[4])
+        line = F.when(F.col("little"), F.decode(F.concat(mark, little_text), kind)).otherwise(F.decode(big_text, kind))
+    return whole.select("file_name", "line_no", line.alias("line"))
+
+
 def safe_header(names: Sequence[str | None]) -> list[str]:
     """Column names from header fields as Spark's CSV reader makes them.
 
@@ -239,43 +312,36 @@ def read_csv_split(
     source_path: str,
     files: Sequence[str] | None = None,
     check_headers: bool = True,
+    sep: str = ",",
+    quote: str = '"',
+    encoding: str = "UTF-8",
+    most_lines: int = 100,
     chunk_lines: int | None = None,
 ) -> DataFrame:
     """``read_csv`` for large files: every file is read in ordinary splits, quoted line breaks kept.
 
     Spark's own multi-line CSV mode reads each file in one task. Here lines
-    are read in parallel splits and grouped into RFC 4180 records by the
-    distributed quote-parity scan of the line parser, so one huge file is
-    spread over the cluster. Columns are named by line 1 of a file, read by a
+    are read in parallel splits and grouped into records by ``scan_records``, so
+    one huge file is spread over the cluster, whatever its delimiter, quote character and
+    encoding. Columns are named by line 1 of a file, read by a
     one-row job; with ``check_headers`` a file whose first record differs
     from it fails the read. Values are text, empty fields NULL, missing
     trailing fields NULL, surplus fields dropped, and one CR before each
-    line break is dropped (as Spark's reader does).
+    line break is dropped (as Spark's reader does). A line at which no record of at most
+    ``most_lines`` lines starts becomes a row of its parts between delimiters, quotes included.
     """
-    from berth.sources import lines as L
-
     paths: str | list[str]
     paths = [posixpath.join(source_path, f) for f in files] if files else source_path
-    reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
-    first = (
-        reader.text(paths if isinstance(paths, str) else list(paths))
-        .filter(F.col("_metadata.file_block_start") == 0)
-        .limit(1)
-        .select(
-            L.split_fields(F.regexp_replace(F.regexp_replace("value", "\r$", ""), "^" + L.BOM, ""))
-        )
-        .collect()
-    )
+    lines = read_text_lines(spark, paths, encoding)
+    line = F.regexp_replace("line", "^" + BOM, "")
+    lines = lines.withColumn("line", F.when(F.col("line_no") == 1, line).otherwise(F.col("line")))
+    options = {} if chunk_lines is None else {"chunk_lines": chunk_lines}
+    records = scan_records(lines, ["file_name"], sep, quote, most_lines, **options)
+    first = records.where("line_no = 1").select("fields").limit(1).collect()
     if not first:
         raise ValueError(f"no header line in any file under {source_path}")
     header = list(first[0].fields)
-    lines = read_text_lines(spark, paths).withColumn(
-        "line",
-        F.when(F.col("line_no") == 1, F.regexp_replace("line", "^" + L.BOM, "")).otherwise(F.col("line")),
-    )
-    options = {} if chunk_lines is None else {"chunk_lines": chunk_lines}
-    records = L.parse_fields(L.assemble_records(lines, keys=["file_name"], **options))
-    is_header = F.col("record_no") == 0
+    is_header = F.col("line_no") == 1
     if check_headers:
         expected = F.array(*[F.lit(h) for h in header])
         keep = F.when(
