@@ -30,7 +30,7 @@ from __future__ import annotations
 import math
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -348,7 +348,7 @@ def compact_table(
 
 
 def append_new_units(
-    rows: DataFrame,
+    rows: DataFrame | Callable[[DataFrame], DataFrame],
     table: str,
     unit_keys: Sequence[str],
     ledger: str,
@@ -359,7 +359,9 @@ def append_new_units(
     """Append the rows of units (e.g. deliveries) that the ledger does not list yet.
 
     ``units`` lists candidate units cheaply (e.g. from file listings); by
-    default they are the distinct unit keys of ``rows``. The run's batch
+    default they are the distinct unit keys of ``rows``. With ``units``, ``rows`` can
+    be a function that makes the rows of the new units, given their keys, so that
+    nothing is read or parsed for the others. The run's batch
     number is one more than the ledger's greatest; the new rows go to
     partitions (``partition_by``, batch) by dynamic overwrite, then the
     ledger records each new unit with its row count, read back from the
@@ -368,9 +370,9 @@ def append_new_units(
     no unit is ever appended twice. Returns the batch number, or None when
     nothing was new.
     """
-    spark = rows.sparkSession
     keys = list(unit_keys)
     pending = (units if units is not None else rows).select(*keys).distinct()
+    spark = pending.sparkSession
     batch = 1
     if spark.catalog.tableExists(ledger):
         done = spark.table(ledger)
@@ -379,7 +381,8 @@ def append_new_units(
     pending = pending.checkpoint(eager=True)
     if pending.isEmpty():
         return None
-    new_rows = rows.join(pending, keys, "left_semi").withColumn(batch_column, F.lit(batch).cast("bigint"))
+    new_rows = rows(pending) if callable(rows) else rows.join(pending, keys, "left_semi")
+    new_rows = new_rows.withColumn(batch_column, F.lit(batch).cast("bigint"))
     overwrite_partitions(new_rows, table, [*partition_by, batch_column])
     written = spark.table(table).filter(F.col(batch_column) == F.lit(batch))
     counts = written.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
@@ -393,7 +396,7 @@ def append_new_units(
 
 
 def replace_units(
-    rows: DataFrame,
+    rows: DataFrame | Callable[[DataFrame], DataFrame],
     table: str,
     unit_keys: Sequence[str],
     version_column: str,
@@ -407,7 +410,8 @@ def replace_units(
     ``unit_keys`` name a unit (e.g. a file name) and ``version_column`` orders
     its versions (e.g. landing time). ``units`` lists all versions cheaply, also
     those without rows, whose unit then has none; by default they are taken from
-    ``rows``. The table is partitioned into hash buckets of the unit key, whose
+    ``rows``. With ``units``, ``rows`` can be a function that makes the rows of the new
+    versions, given their keys. The table is partitioned into hash buckets of the unit key, whose
     number is kept with the table (``buckets`` counts when it is created). A run
     rewrites only the buckets its units fall in, and drops those left without
     rows. The combined rows are written to the shared folder before the
@@ -416,10 +420,10 @@ def replace_units(
     buckets. Without new versions, ``rows`` are not even computed. Returns the
     number of versions loaded.
     """
-    spark = rows.sparkSession
     keys = list(unit_keys)
     version = [*keys, version_column]
     every = (units if units is not None else rows).select(*version).distinct()
+    spark = every.sparkSession
     versions = every
     if spark.catalog.tableExists(ledger):
         versions = versions.join(spark.table(ledger).select(*version), version, "left_anti")
@@ -433,7 +437,8 @@ def replace_units(
     bucket = F.pmod(F.xxhash64(*[F.col(f"`{k}`") for k in keys]), F.lit(buckets)).cast("int")
     touched = versions.select(bucket.alias(bucket_column)).distinct()
     # What is known of a touched unit: versions now loaded, and those whose rows the table holds.
-    combined = rows.join(versions, version, "left_semi").withColumn(bucket_column, bucket)
+    new_rows = rows(versions) if callable(rows) else rows.join(versions, version, "left_semi")
+    combined = new_rows.withColumn(bucket_column, bucket)
     known = versions
     if exists:
         existing = spark.table(table)

@@ -1,173 +1,22 @@
-"""Parse landed CSV files held as a table of physical lines.
+"""Landed CSV files held as a table of physical lines: deliveries, headers, and records matched to them.
 
 A delivery is one (file_name, landed_at). Its lines, in ``line_no`` order and
-joined by LF, are the file. Records follow RFC 4180: a quoted field may hold
-commas, doubled quotes and line breaks, so a record can span several lines.
-
-Whether a line starts inside a quoted field depends on the parity of the
-quote characters on all lines before it in the delivery. That is a prefix
-scan, and a window over a whole delivery would put a hot file in one task.
-The scan is therefore split in two levels:
-
-1. lines are cut into chunks of ``chunk_lines`` consecutive lines; one window
-   per (delivery, chunk) computes the local quote parity, the last record
-   start and the running record count for both possible entry states;
-2. a small window over the chunk summaries (one row per chunk) carries the
-   entry state, last record start and record count from chunk to chunk.
-
-Joining the two levels gives every line its record start and record number
-with one shuffle of the lines. Only lines of multi-line records are grouped
-again to be concatenated; a record is never larger than its own text.
-
-Each physical line loses one trailing CR before records are built, so CRLF
-and LF files give the same records. Blank lines outside quotes are skipped.
+joined by LF, are the file; ``berth.sources.records`` turns them into records.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from berth.functions.casts import CONTROL_AND_BLANK
 
 DELIVERY = ["file_name", "landed_at"]
-CHUNK_LINES = 1 << 16
-
-# One CSV field: a quoted field (doubled quotes inside) or unquoted text up to the next comma.
-# Written as an unrolled loop so that long quoted values do not deepen the regex recursion.
-FIELD_PATTERN = r'(?<=^|,)("[^"]*(?:""[^"]*)*"|[^,]*)'
-
 BOM = "\ufeff"
 
 
-def split_fields(text: Column) -> Column:
-    """RFC 4180 fields of one record: unquoted, doubled quotes undone, empty fields ''."""
-    raw = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
-    return F.transform(
-        raw,
-        lambda f: F.when(
-            (F.length(f) >= 2) & f.startswith('"') & f.endswith('"'),
-            F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
-        ).otherwise(f),
-    ).alias("fields")
-
-
-def _scan(lines: DataFrame, keys: list[str], chunk_lines: int) -> tuple[DataFrame, DataFrame]:
-    """Both levels of the quote-parity scan: windowed lines and per-chunk carries.
-
-    Chunk rows carry ``p_in`` (quote state entering the chunk),
-    ``carry_start`` (last record start before it), ``carry_cnt`` (data
-    records before it) and ``my_tot`` (data records starting in it).
-    """
-    quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
-    prepared = lines.select(
-        *keys,
-        "line_no",
-        F.regexp_replace("line", "\r$", "").alias("text"),
-        (quotes % 2).cast("int").alias("q"),
-        F.floor(F.col("line_no") / F.lit(chunk_lines)).alias("chunk"),
-    ).withColumn("blank", F.col("text") == F.lit(""))
-
-    in_chunk = Window.partitionBy(*keys, "chunk").orderBy("line_no")
-    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    upto = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
-    local = prepared.withColumn("lb", F.coalesce(F.sum("q").over(before), F.lit(0)) % 2)
-    counts_as_record = ~F.col("blank") & (F.col("line_no") > 1)
-    for p in (0, 1):
-        starts = F.col("lb") == F.lit(p)
-        local = local.withColumn(f"start{p}", F.max(F.when(starts, F.col("line_no"))).over(upto))
-        local = local.withColumn(
-            f"cnt{p}", F.count(F.when(starts & counts_as_record, 1)).over(upto)
-        )
-
-    summary = local.groupBy(*keys, "chunk").agg(
-        (F.sum("q") % 2).alias("q_tot"),
-        F.max("start0").alias("last0"),
-        F.max("start1").alias("last1"),
-        F.max("cnt0").alias("tot0"),
-        F.max("cnt1").alias("tot1"),
-    )
-    prior = Window.partitionBy(*keys).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.withColumn("p_in", F.coalesce(F.sum("q_tot").over(prior), F.lit(0)) % 2)
-    summary = summary.withColumn(
-        "my_last", F.when(F.col("p_in") == 0, F.col("last0")).otherwise(F.col("last1"))
-    ).withColumn("my_tot", F.when(F.col("p_in") == 0, F.col("tot0")).otherwise(F.col("tot1")))
-    summary = summary.select(
-        *keys,
-        "chunk",
-        "p_in",
-        "my_tot",
-        F.max("my_last").over(prior).alias("carry_start"),
-        F.coalesce(F.sum("my_tot").over(prior), F.lit(0)).alias("carry_cnt"),
-    )
-    return local, summary
-
-
-def count_records(
-    lines: DataFrame, keys: Sequence[str] = DELIVERY, chunk_lines: int = CHUNK_LINES
-) -> DataFrame:
-    """Data records per delivery (header and blank lines excluded), from the chunk summaries only."""
-    _, summary = _scan(lines, list(keys), chunk_lines)
-    return summary.groupBy(*keys).agg(F.sum("my_tot").cast("bigint").alias("n_records"))
-
-
-def assemble_records(
-    lines: DataFrame, keys: Sequence[str] = DELIVERY, chunk_lines: int = CHUNK_LINES
-) -> DataFrame:
-    """Records of every delivery: keys, line_no (first physical line), record_no, text.
-
-    ``record_no`` numbers the data records of a delivery from 1 in file order;
-    the header record (the one starting on line 1) has record_no 0.
-    """
-    keys = list(keys)
-    local, summary = _scan(lines, keys, chunk_lines)
-    placed = local.join(summary, on=[*keys, "chunk"]).select(
-        *keys,
-        "line_no",
-        "text",
-        "blank",
-        ((F.col("p_in") + F.col("lb")) % 2).alias("open_before"),
-        F.coalesce(
-            F.when(F.col("p_in") == 0, F.col("start0")).otherwise(F.col("start1")),
-            F.col("carry_start"),
-        ).alias("start"),
-        (
-            F.col("carry_cnt")
-            + F.when(F.col("p_in") == 0, F.col("cnt0")).otherwise(F.col("cnt1"))
-        ).alias("rec_cnt"),
-        "q",
-    )
-    single = (F.col("open_before") == 0) & (F.col("q") == 0)
-    singles = placed.filter(single & ~F.col("blank")).select(
-        *keys, "line_no", F.col("rec_cnt").alias("record_no"), "text"
-    )
-    multi = (
-        placed.filter(~single)
-        .groupBy(*keys, F.col("start").alias("line_no"))
-        .agg(
-            F.max(F.when(F.col("line_no") == F.col("start"), F.col("rec_cnt"))).alias("record_no"),
-            F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("parts"),
-        )
-        .select(
-            *keys,
-            "line_no",
-            "record_no",
-            F.array_join(F.transform("parts", lambda p: p.getField("text")), "\n").alias("text"),
-        )
-    )
-    records = singles.unionByName(multi)
-    return records.withColumn(
-        "record_no", F.when(F.col("line_no") == 1, F.lit(0)).otherwise(F.col("record_no")).cast("bigint")
-    )
-
-
-def parse_fields(records: DataFrame) -> DataFrame:
-    """Add ``fields``: the RFC 4180 field texts of each record."""
-    return records.withColumn("fields", split_fields(F.col("text")))
-
-
 def header_names(text: Column) -> Column:
     """Header names of a first line: BOM removed, split at commas, each name trimmed."""
     no_bom = F.regexp_replace(text, "^" + BOM, "")

@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from berth.session import stored
 
 CHUNK_LINES = 8192
-RECORD = "line_no long, damaged boolean, text string, fields array<string>"
+RECORD = "line_no long, record_no long, damaged boolean, text string, fields array<string>"
 
 
 class Dialect:
@@ -87,10 +87,11 @@ def scan_records(
     most_lines: int = 100,
     chunk_lines: int = CHUNK_LINES,
 ) -> DataFrame:
-    """(keys, line_no, damaged, text, fields) of every record, the header (line 1) included.
+    """(keys, line_no, record_no, damaged, text, fields) of every record, the header (line 1) included.
 
     ``lines`` holds (keys, line_no, line) with all lines of each file, numbered
-    from 1. A record's ``text`` spans all its lines; a CR before a line break is
+    from 1. ``line_no`` is a record's first line, and ``record_no`` numbers a file's
+    records, 0 for the header. A record's ``text`` spans all its lines; a CR before a line break is
     dropped. A damaged line is kept as it is, and its ``fields`` are its parts between delimiters. Blank lines
     between records are skipped. The records are stored in the shared folder.
     """
@@ -108,59 +109,70 @@ def scan_records(
         first = number * chunk_lines + 1
         own = int((rows["line_no"] < first + chunk_lines).sum())
         part = _Chunk(rows["line"].to_list(), own, dialect, most_lines)
-        found, ends = [], {}
+        found: list[tuple] = []
+        main: dict[int, int] = {}  # where the main reading stops by, and how many records it has found before
 
-        def read(at: int, entry: int | None) -> int:
-            """Follow one reading until it meets the main one; the line of the next chunk at which it leaves off."""
+        def read(at: int, entry: int | None) -> tuple[int, int]:
+            """Follow one reading until it meets the main one: where that is, and how many records it has found."""
+            n = 0
             for begin, end, text in part.records(at):
-                if begin in ends:
-                    return begin
+                if begin in main:
+                    return begin, n
                 if entry is None:
-                    ends[begin] = end
-                if text is None:
+                    main[begin] = n
+                if text != "":
+                    n += 1
                     line = part.raw[begin]
-                    found.append((entry, first + begin, True, line, line.split(sep)))
-                elif text:
-                    found.append((entry, first + begin, False, text, dialect.fields(text)))
+                    what = (True, line, line.split(sep)) if text is None else (False, text, dialect.fields(text))
+                    found.append((entry, first + begin, n, *what))
                 at = end
-            return at
+            return at, n
 
         if number == 0:  # the header is line 1, whatever it holds
             header = part.lines[0]
             whole = dialect.record.fullmatch(header)
-            found.append((None, 1, not whole, header, dialect.fields(header) if whole else header.split(sep)))
-        last = read(int(number == 0), None)
-        # From where on the main reading holds for each place of entry, and where each leaves off.
-        meets, leaves = [0], [max(0, last - own)]
+            found.append((None, 1, 0, not whole, header, dialect.fields(header) if whole else header.split(sep)))
+        last, total = read(int(number == 0), None)
+        # For each place of entry: from where on the main reading holds, how its numbers shift, and where the last record ends.
+        meets, shifts, totals, leaves = [0], [0], [total], [max(0, last - own)]
         for entry in range(1, most_lines if number else 1):
-            met = read(entry, entry)
+            met, n = read(entry, entry)
+            joins = met in main
             meets.append(met)
-            leaves.append(leaves[0] if met < own else met - own)
-        found.append((None, None, None, None, None, meets, leaves))
+            shifts.append(n - main[met] if joins else 0)
+            totals.append(n + total - main[met] if joins else n)
+            leaves.append(leaves[0] if joins else max(0, met - own))
+        found.append((None,) * 6 + (meets, shifts, totals, leaves))
         table = pd.DataFrame(
-            [(*row, None, None)[:7] for row in found], columns=["entry", "line_no", "damaged", "text", "fields", "meets", "leaves"]
-        ).astype({"entry": "Int32", "line_no": "Int64", "damaged": "boolean"})
+            [(*row, None, None, None, None)[:10] for row in found],
+            columns=["entry", "line_no", "record_no", "damaged", "text", "fields", "meets", "shifts", "totals", "leaves"],
+        ).astype({"entry": "Int32", "line_no": "Int64", "record_no": "Int64", "damaged": "boolean"})
         for name in [*keys, "chunk"]:
             table[name] = rows[name].iloc[0]
         return table
 
     key_types = StructType([lines.schema[k] for k in keys])
     names = [f"`{f.name}` {f.dataType.simpleString()}" for f in key_types]
-    schema = ", ".join([*names, "chunk long, entry int", RECORD, "meets array<int>, leaves array<int>"])
+    each_entry = ", ".join(f"{name} array<int>" for name in ("meets", "shifts", "totals", "leaves"))
+    schema = ", ".join([*names, "chunk long, entry int", RECORD, each_entry])
     scanned = stored(dealt.groupBy(*keys, "chunk").applyInPandas(scan, schema), "scanned-chunks")
 
     def enter(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("chunk", ignore_index=True)
-        entries, since, entry = [], [], 0
-        for meets, leaves in zip(rows["meets"], rows["leaves"], strict=True):
-            entries.append(entry)
-            since.append(meets[entry])
+        entered, entry, before = [], 0, 0
+        for meets, shifts, totals, leaves in zip(rows["meets"], rows["shifts"], rows["totals"], rows["leaves"], strict=True):
+            entered.append((entry, meets[entry], before, before + shifts[entry]))
+            before += int(totals[entry])
             entry = leaves[entry]
-        return rows[[*keys, "chunk"]].assign(came_in=entries, since=since)
+        rows[["came_in", "since", "before", "before_main"]] = entered
+        return rows[[*keys, "chunk", "came_in", "since", "before", "before_main"]]
 
-    summaries = scanned.where("leaves IS NOT NULL").select(*keys, "chunk", "meets", "leaves")
-    entered = summaries.groupBy(*keys).applyInPandas(enter, ", ".join([*names, "chunk long, came_in int, since int"]))
+    summaries = scanned.where("leaves IS NOT NULL").select(*keys, "chunk", "meets", "shifts", "totals", "leaves")
+    placed = ", ".join([*names, "chunk long, came_in int, since int, before long, before_main long"])
+    entered = summaries.groupBy(*keys).applyInPandas(enter, placed)
     line = F.col("line_no") - 1 - F.col("chunk") * chunk_lines
-    holds = F.when(F.col("entry").isNull(), line >= F.col("since")).otherwise(F.col("entry") == F.col("came_in"))
-    records = scanned.where("line_no IS NOT NULL").join(entered, [*keys, "chunk"])
-    return records.where(holds).select(*keys, "line_no", "damaged", "text", "fields")
+    is_main = F.col("entry").isNull()
+    holds = F.when(is_main, line >= F.col("since")).otherwise(F.col("entry") == F.col("came_in"))
+    number = F.when(F.col("line_no") == 1, 0).otherwise(F.col("record_no") + F.when(is_main, F.col("before_main")).otherwise(F.col("before")))
+    records = scanned.where("line_no IS NOT NULL").join(entered, [*keys, "chunk"]).where(holds)
+    return records.select(*keys, "line_no", number.cast("long").alias("record_no"), "damaged", "text", "fields")

@@ -64,6 +64,7 @@ def test_scan_equals_walk(spark, sep, quote, most_lines, chunk_lines):
         got = sorted((r.line_no, r.damaged, tuple(r.fields)) for r in records if r.file_name == name)
         assert got[0] == (1, False, tuple(lines[0].split(sep)))
         assert got[1:] == walk(lines, sep, quote, most_lines)
+        assert [r.record_no for r in sorted(records, key=lambda r: r.line_no) if r.file_name == name] == [*range(len(got))]
 
 
 # Letters whose code units hold the bytes of a line break, of quotes and of delimiters.
