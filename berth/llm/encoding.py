@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 #: Letters that stay one letter when composed and lowered, and marks that end words.
 PLAIN_WORD = re.compile("([ \n]?)([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,;:!?]*)")
 #: Bytes of words and ids kept per process before the memory is cleared, and what an entry takes besides them.
-REMEMBERED_BYTES = 300_000_000
+REMEMBERED_BYTES = 400_000_000
 ENTRY_BYTES = 180
 #: Longer parts hardly recur and are not kept.
 LONGEST_KEPT = 100
@@ -107,14 +107,15 @@ def agreements(data: np.ndarray) -> np.ndarray:
     at = np.flatnonzero((data == 0x20) | (data == 0x0A))
     at = at[at > 2]
     before = data[at - 1]
-    wide = np.flatnonzero(before >= 0x80)
-    stays = (before > 0x20) & (before < 0x7F)
-    last = data[at[wide] - 1] | data[at[wide] - 2].astype(np.int64) << 8
-    spaces = np.isin(last, WIDE_SPACES) | np.isin(last | data[at[wide] - 3].astype(np.int64) << 16, WIDE_SPACES)
-    stays[wide] = ~spaces
+    stays = (before > 0x20) & (before != 0x7F)
+    # Only after these lead bytes can a character of two or three bytes be white space.
+    two, three = data[at - 2], data[at - 3]
+    maybe = np.flatnonzero((before >= 0x80) & ((two == 0xC2) | (three >= 0xE1) & (three <= 0xE3)))
+    last = before[maybe] | two[maybe].astype(np.int64) << 8
+    stays[maybe] = ~(np.isin(last, WIDE_SPACES) | np.isin(last | three[maybe].astype(np.int64) << 16, WIDE_SPACES))
     at = at[stays]
-    stops = np.flatnonzero((data[2:-1] == 0x81) | (data[2:-1] == 0x82)) + 3 if len(data) > 3 else at[:0]
-    stops = stops[(data[stops - 2] == 0x80) & (data[stops - 3] == 0xE3) & (data[stops] >= 0xE5) & (data[stops] <= 0xE9)]
+    stops = np.flatnonzero(data[:-3] == 0xE3) + 3 if len(data) > 3 else at[:0]
+    stops = stops[(data[stops - 2] == 0x80) & ((data[stops - 1] == 0x81) | (data[stops - 1] == 0x82)) & (data[stops] >= 0xE5) & (data[stops] <= 0xE9)]
     return np.sort(np.concatenate([at, stops])) if len(stops) else at
 
 
