@@ -15,11 +15,13 @@ target folder exists.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import re
 import sys
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from types import MappingProxyType
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -84,24 +86,50 @@ def list_files(spark: SparkSession, source_path: str) -> DataFrame:
     )
 
 
-def _filesystem(uri: str):
+def storage_settings(spark: SparkSession) -> dict[str, str]:
+    """Keys, endpoints and regions of object stores, as the session's Hadoop settings have them."""
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    names = ["access.key", "secret.key", "session.token", "endpoint", "endpoint.region", "connection.ssl.enabled"]
+    settings = {f"fs.s3a.{n}": hadoop.get(f"fs.s3a.{n}") for n in names}
+    accounts = hadoop.getPropsWithPrefix("fs.azure.account.key.")
+    settings |= {f"fs.azure.account.key.{host}": accounts[host] for host in accounts}
+    return {k: v for k, v in settings.items() if v}
+
+
+def _filesystem(uri: str, settings: Mapping[str, str] = MappingProxyType({})):
     """File system and path of a Hadoop-style path string, without percent-decoding it.
 
     Spark and Hadoop print paths unescaped, so a literal '%2F' in a folder
-    name must reach the file system as it is.
+    name must reach the file system as it is. ``settings`` are those of
+    ``storage_settings``; what they lack is taken from the machine's environment.
     """
     from pyarrow import fs
 
-    match = re.match(r"^([A-Za-z][A-Za-z0-9+.-]*):(//[^/]*)?(/.*)$", uri)
+    match = re.match(r"^([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(/.*)?$", uri)
     if not match:
         return fs.LocalFileSystem(), uri
-    scheme, authority, path = match.groups()
+    scheme, host, path = match[1].lower(), match[2] or "", match[3] or "/"
     if scheme == "file":
         return fs.LocalFileSystem(), path
-    filesystem, _ = fs.FileSystem.from_uri(f"{scheme}:{authority or '//'}/")
-    if scheme in ("hdfs", "viewfs"):
-        return filesystem, path
-    return filesystem, (authority or "").lstrip("/") + path
+    if scheme in ("s3", "s3a", "s3n"):
+        get = lambda name: settings.get(f"fs.s3a.{name}")
+        plain = {"scheme": "http"} if get("connection.ssl.enabled") == "false" else {}
+        options = {
+            "access_key": get("access.key"),
+            "secret_key": get("secret.key"),
+            "session_token": get("session.token"),
+            "endpoint_override": get("endpoint"),
+            "region": get("endpoint.region"),
+        }
+        return fs.S3FileSystem(**{k: v for k, v in options.items() if v}, **plain), host + path
+    if scheme in ("abfs", "abfss", "wasb", "wasbs"):
+        container, _, account = host.partition("@")
+        key = settings.get(f"fs.azure.account.key.{account}")
+        return fs.AzureFileSystem(account_name=account.partition(".")[0], **({"account_key": key} if key else {})), container + path
+    if scheme == "gs":
+        return fs.GcsFileSystem(), host + path
+    filesystem, _ = fs.FileSystem.from_uri(f"{scheme}://{host}/")
+    return filesystem, path
 
 
 def land_files(spark: SparkSession, source_path: str, target_path: str) -> DataFrame:
@@ -115,7 +143,8 @@ def land_files(spark: SparkSession, source_path: str, target_path: str) -> DataF
     from pyarrow import fs
 
     target_uri = _as_uri(spark, target_path).rstrip("/")
-    target_fs, target_root = _filesystem(target_uri)
+    settings = storage_settings(spark)
+    target_fs, target_root = _filesystem(target_uri, settings)
     if target_fs.get_file_info(target_root).type != fs.FileType.NotFound:
         raise FileExistsError(f"landing target {target_path} already exists")
     source_uri = _as_uri(spark, source_path).rstrip("/")
@@ -125,7 +154,7 @@ def land_files(spark: SparkSession, source_path: str, target_path: str) -> DataF
     # Ship the copy function by value so executors need no installed copy of this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     copied = listing.repartition(max(1, n_files), "source").mapInPandas(
-        _copy_partition, schema="path string, bytes long"
+        lambda batches: _copy_partition(batches, settings), schema="path string, bytes long"
     )
     copied = copied.checkpoint(eager=True)
     target_fs.move(target_root + arriving, target_root)
@@ -160,25 +189,42 @@ def _regex_escape(text: str) -> str:
     return "".join(out)
 
 
-def _copy_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _copy_partition(batches: Iterator[pd.DataFrame], settings: Mapping[str, str]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        landed = []
-        for source, target in zip(batch["source"], batch["target"]):
-            src_fs, src_path = _filesystem(source)
-            dst_fs, dst_path = _filesystem(target)
-            dst_fs.create_dir(posixpath.dirname(dst_path), recursive=True)
-            size = 0
-            with src_fs.open_input_stream(src_path) as reader, dst_fs.open_output_stream(dst_path) as writer:
-                while True:
-                    block = reader.read(COPY_BLOCK_BYTES)
-                    if not block:
-                        break
-                    writer.write(block)
-                    size += len(block)
-            landed.append((target, size))
+        landed = [(target, copy_file(source, target, settings)[0]) for source, target in zip(batch["source"], batch["target"])]
         yield pd.DataFrame(landed, columns=["path", "bytes"])
 
 
+def copy_file(source: str, target: str, settings: Mapping[str, str]) -> tuple[int, str]:
+    """Copy a file byte for byte, a block at a time; returns its size and SHA-256 digest."""
+    src_fs, src_path = _filesystem(source, settings)
+    dst_fs, dst_path = _filesystem(target, settings)
+    dst_fs.create_dir(posixpath.dirname(dst_path), recursive=True)
+    with src_fs.open_input_stream(src_path) as reader, dst_fs.open_output_stream(dst_path) as writer:
+        return _stream(reader, writer.write)
+
+
+def _stream(reader, take: Callable[[bytes], object]) -> tuple[int, str]:
+    size, digest = 0, hashlib.sha256()
+    while block := reader.read(COPY_BLOCK_BYTES):
+        take(block)
+        digest.update(block)
+        size += len(block)
+    return size, digest.hexdigest()
+
+
+def file_size(path: str, settings: Mapping[str, str]) -> int | None:
+    """Bytes of a file, or None if there is none."""
+    files, at = _filesystem(path, settings)
+    return files.get_file_info(at).size
+
+
+def file_digest(path: str, settings: Mapping[str, str]) -> str:
+    files, at = _filesystem(path, settings)
+    with files.open_input_stream(at) as reader:
+        return _stream(reader, lambda block: None)[1]
+
+
 #: Bytes of a character in encodings whose line break takes as many.
 WIDE_ENCODINGS = {"UTF-16": 2, "UTF-16LE": 2, "UTF-16BE": 2, "UTF-32": 4}
 
