@@ -42,9 +42,12 @@ def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of every document goes in sequences of at most 4096 tokens."""
+    """Training sequences of at most 4096 tokens: every document's pieces with their ids and places.
+
+    A sequence is the ids of its pieces, in the order of their offsets.
+    """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(docs, tokenizer, end_id=1, with_ids=False).withColumnRenamed("id", "doc_id")
+    return pack_documents(docs, tokenizer, end_id=1).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [
