@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 
 from berth.llm.encoding import encoder, id_lists, with_end
 
+#: Text whose ids are packed in one group, about.
+GROUP_BYTES = 32_000_000
+
 
 @dataclass(frozen=True)
 class Capacity:
@@ -129,10 +132,12 @@ def pack_documents(
     Sorting a sequence's pieces by offset and joining their ids gives the
     training sequence. Null and empty texts are a single end id; repeated rows
     are packed as often as they occur. About ``packed_together`` documents are
-    packed as one group.
+    packed as one group, and fewer where their ids would take too much memory.
     """
     pieces = encoded_pieces(docs, tokenizer, end_id, capacity.tokens, with_ids, id_col, text_col)
     groups = max(1, round(docs.count() / packed_together))
+    if with_ids:
+        groups = max(groups, (docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // GROUP_BYTES)
     schema = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in pieces.schema)}, sequence_id long, offset long"
 
     def place(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:

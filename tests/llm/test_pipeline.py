@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import random
+from collections import defaultdict
+
+import numpy as np
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from berth.llm import sequence_packing
 from berth.llm.stages import keep_documents
 
 
@@ -28,7 +34,8 @@ def test_rows_that_share_an_id_are_documents_of_their_own(spark):
         assert sorted(got, key=str) == sorted(expected, key=str)
 
 
-def test_run(spark, tmp_path):
+def test_run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sequence_packing, "GROUP_BYTES", 50_000)  # several groups
     rng = random.Random(3)
     good = [" ".join("".join(rng.choices("abcdefgh", k=rng.randrange(2, 9))) for _ in range(rng.randrange(50, 300))) for _ in range(80)]
     bad = [" ".join(w.upper() + "!!" for w in t.split()) for t in good[:40]]
@@ -49,6 +56,17 @@ def test_run(spark, tmp_path):
     assert 122 in ids[2] and 123 not in ids[2]
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == set(ids[2])
+    # Read back, the sequences hold the library's ids of every document that stayed.
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    sequences, found = defaultdict(list), defaultdict(list)
+    for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == len(sequences[r.sequence_id])
+        sequences[r.sequence_id] += np.frombuffer(r.ids, "<u4").tolist()
+    for r in sorted(packed, key=lambda r: r.piece):
+        found[r.doc_id] += sequences[r.sequence_id][r.offset : r.offset + r.length]
+    assert max(map(len, sequences.values())) <= 4096
+    for r in left[-1].collect():
+        assert found[r.doc_id] == [*library.encode(r.text, add_special_tokens=False).ids, 1]
 
 
 def test_empty_documents(spark, tmp_path):
