@@ -6,6 +6,7 @@ joined by LF, are the file; ``berth.sources.records`` turns them into records.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,10 @@ DELIVERY = ["file_name", "landed_at"]
 BOM = "\ufeff"
 
 
+def ascii_lower(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def header_names(text: Column) -> Column:
     """Header names of a first line: BOM removed, split at commas, each name trimmed."""
     no_bom = F.regexp_replace(text, "^" + BOM, "")
@@ -38,21 +43,32 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
 
 
 def align_to_header(
-    records: DataFrame, headers: DataFrame, wanted: Sequence[str], keys: Sequence[str] = DELIVERY
+    records: DataFrame,
+    headers: DataFrame,
+    wanted: Sequence[str],
+    keys: Sequence[str] = DELIVERY,
+    others: Sequence[str] = (),
 ) -> DataFrame:
     """Give each data record one column per ``wanted`` header name.
 
     Names match ignoring case (headers are already trimmed, BOM removed); a
     name the file lacks, a missing trailing field and an empty field are NULL;
-    surplus and unknown fields are dropped.
+    surplus and unknown fields are dropped. ``others`` are more names, in whose
+    letters A-Z only the case is ignored; they give an array of texts, ``others``.
     """
     lowered = headers.select(
-        *keys, F.transform("header_names", lambda n: F.lower(n)).alias("_names")
+        *keys,
+        F.transform("header_names", lambda n: F.lower(n)).alias("_names"),
+        F.transform("header_names", ascii_lower).alias("_other_names"),
     )
     joined = records.filter(F.col("record_no") > 0).join(lowered, on=list(keys))
-    columns = []
-    for name in wanted:
-        pos = F.array_position(F.col("_names"), F.lit(name.lower()))
+
+    def field(names: str, name: str) -> Column:
+        pos = F.array_position(F.col(names), F.lit(name))
         value = F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
-        columns.append(F.when(value != F.lit(""), value).alias(name))
+        return F.when(value != F.lit(""), value)
+
+    columns = [field("_names", name.lower()).alias(name) for name in wanted]
+    if others:
+        columns.append(F.array(*[field("_other_names", name) for name in others]).alias("others"))
     return joined.select(*keys, "line_no", "record_no", *columns)
