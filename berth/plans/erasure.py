@@ -33,8 +33,12 @@ def erase_expired_passengers(spark: SparkSession, names: Sequence[str], before:
     stays. What is to be removed is first noted in ``log`` (PassengerId, table_name,
     n_rows, run), so a run that was stopped is finished by the next one, even where the
     departures that decided it are gone already. Tables are overwritten in place: no
-    file with an erased row is left in them. Returns this run's part of the log.
+    file with an erased row is left in them. Published names are refused, as their
+    earlier versions would keep the rows. Returns this run's part of the log.
     """
+    published = [t for t in names if sinks.is_published(spark, t)]
+    if published:
+        raise ValueError(f"earlier versions of {published} would keep erased rows")
     _erase_noted(spark, names, log)
     key = passenger_key("PassengerId").alias("PassengerId")
     held = [

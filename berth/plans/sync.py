@@ -58,7 +58,8 @@ def last_events(staged: DataFrame, changes: DataFrame) -> DataFrame:
 def sync_passengers(table: str, staged: DataFrame, changes: DataFrame) -> bool:
     """Apply staged rows and changes to the existing ``table``; returns whether there was anything new.
 
-    The events go to ``<table>__events`` first. A run stopped after that is made
+    ``table`` may be a published name, whose readers then see each run whole or not at
+    all, or an ordinary table. The events go to ``<table>__events`` first. A run stopped after that is made
     good by the next one, which applies all events that the table doesn't show yet.
     """
     spark = staged.sparkSession
@@ -82,8 +83,7 @@ def sync_passengers(table: str, staged: DataFrame, changes: DataFrame) -> bool:
     warehouse = spark.table(table)
     kept = rows_of_other_keys(warehouse, passenger_key("PassengerId"), last.select("PassengerId"))
     current = last.filter(F.col("op") != F.lit("delete")).withColumn("loaded_at", F.col("event_at"))
-    sinks.rewrite_table(
-        kept.select(*WAREHOUSE_COLUMNS).unionByName(current.select(*[col(c) for c in WAREHOUSE_COLUMNS])), table
-    )
-    sinks.set_table_property(spark, table, SYNCED_PROPERTY, str(spark.table(log).agg(F.max("run")).first()[0]))
+    rows = kept.select(*WAREHOUSE_COLUMNS).unionByName(current.select(*[col(c) for c in WAREHOUSE_COLUMNS]))
+    shown = spark.table(log).agg(F.max("run")).first()[0]
+    sinks.rewrite_table(rows, table, {SYNCED_PROPERTY: str(shown)})
     return True

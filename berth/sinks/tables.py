@@ -9,8 +9,8 @@
   catalog operation, so readers see the old table or the new one, never a
   missing or half-written one.
 * ``compact_table``: rewrite each partition into few files of a target size.
-* ``rewrite_table``: replace the rows of an existing table in place; a rewrite
-  that was stopped is finished by the next ``finish_rewrite``.
+* ``rewrite_table``: replace the rows of an existing table in place; the rewrite of an
+  ordinary table that was stopped is finished by the next ``finish_rewrite``.
 * ``superseded_versions``: list the physical tables a published name no
   longer points at, with their sizes, as input to a retention decision.
 * ``append_new_units``: append the rows of units (deliveries, files) that a
@@ -30,7 +30,7 @@ from __future__ import annotations
 import math
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -164,19 +164,31 @@ def set_table_property(spark: SparkSession, table: str, key: str, value: str) ->
     spark.sql(f"ALTER TABLE {quote_table(table)} SET TBLPROPERTIES ('{key}' = '{value}')")
 
 
-def rewrite_table(df: DataFrame, table: str) -> None:
+def rewrite_table(df: DataFrame, table: str, properties: Mapping[str, str] | None = None) -> None:
     """Replace all rows of an existing table in place; name, schema, layout and properties stay.
 
-    ``df`` may read the table itself: its rows are first written to the shared
-    folder, and the table notes where until it holds them. Readers may see the
-    table incomplete during the last step; ``publish_table`` avoids that.
+    ``df`` may read the table itself. A published name gets a new version: the rows are
+    written once, beside the old files, and readers see all old rows or all new ones.
+    The files of an ordinary table can't be switched at once, as the catalog keeps a
+    place for each partition: its rows are first written to the shared folder, the table
+    notes where until it holds them, and readers may meanwhile see it incomplete.
+    ``properties`` are set with the switch or after the last row.
     """
-    columns = df.sparkSession.table(table).columns
+    spark = df.sparkSession
+    columns = spark.table(table).columns
     rows = df.select(*[F.col(f"`{c}`") for c in columns])
-    path = new_scratch_path(df.sparkSession, "rewrite")
+    if is_published(spark, table):
+        _, physical = current_version(spark, table)
+        layout = [c.name for c in spark.catalog.listColumns(physical) if c.isPartition]
+        kept = {k: v for k, v in table_properties(spark, table).items() if k.startswith("berth.")}
+        publish_table(rows, table, layout, properties={**kept, **(properties or {})})
+        return
+    path = new_scratch_path(spark, "rewrite")
     rows.write.parquet(path)
-    set_table_property(df.sparkSession, table, REWRITE_PROPERTY, path)
-    finish_rewrite(df.sparkSession, table)
+    set_table_property(spark, table, REWRITE_PROPERTY, path)
+    finish_rewrite(spark, table)
+    for key, value in (properties or {}).items():
+        set_table_property(spark, table, key, value)
 
 
 def finish_rewrite(spark: SparkSession, table: str) -> None:
@@ -217,6 +229,7 @@ def publish_table(
     partition_by: Sequence[str] = (),
     fmt: str = "parquet",
     rebalance: bool = False,
+    properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Full refresh that readers never see missing or half written.
 
@@ -225,7 +238,8 @@ def publish_table(
     in a single catalog update. A run stopped before the switch leaves the
     previous version published; running again writes a fresh version. Old
     versions stay in place for readers that are still scanning them; dropping
-    them is a retention decision left to the operator.
+    them is a retention decision left to the operator. ``properties`` belong to the
+    published name and change together with its rows.
     """
     spark = df.sparkSession
     _validate_partitioning(df, partition_by)
@@ -235,10 +249,10 @@ def publish_table(
     physical_short = f"{short}__v{version + 1}_{uuid.uuid4().hex[:8]}"
     physical = f"{database}.{physical_short}" if database else physical_short
     _writer(df, partition_by, rebalance, fmt).mode("errorifexists").saveAsTable(physical)
+    own = {**(properties or {}), VERSION_PROPERTY: str(version + 1), f"{VERSION_PROPERTY}.table": physical}
+    listed = ", ".join(f"'{key}' = '{value}'" for key, value in own.items())
     spark.sql(
-        f"CREATE OR REPLACE VIEW {quote_table(name)} "
-        f"TBLPROPERTIES ('{VERSION_PROPERTY}' = '{version + 1}', "
-        f"'{VERSION_PROPERTY}.table' = '{physical}') "
+        f"CREATE OR REPLACE VIEW {quote_table(name)} TBLPROPERTIES ({listed}) "
         f"AS SELECT * FROM {quote_table(physical)}"
     )
     return spark.table(name)
@@ -280,7 +294,7 @@ def superseded_versions(spark: SparkSession, name: str) -> DataFrame:
     return out
 
 
-def _is_view(spark: SparkSession, name: str) -> bool:
+def is_published(spark: SparkSession, name: str) -> bool:
     database, short = split_table_name(name)
     return spark.catalog.getTable(f"{database}.{short}" if database else short).tableType == "VIEW"
 
@@ -312,7 +326,7 @@ def compact_table(
     its readers see either the old files or the new ones; an ordinary table is
     first copied to the shared folder and then overwritten partition by partition.
     """
-    published = _is_view(spark, name)
+    published = is_published(spark, name)
     source = spark.table(current_version(spark, name)[1] if published else name)
     sizes = partition_sizes(source, partition_by).withColumn(
         "n_buckets",

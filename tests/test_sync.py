@@ -19,14 +19,16 @@ def test_any_split_into_runs_gives_the_same_table(spark, sf0001):
     staged, changes = tables.staged_rows(spark, sf0001), tables.passenger_changes(spark, sf0001)
     database = fresh_database(spark, "sync")
     once, split = f"{database}.once", f"{database}.split"
-    for table in (once, split):
-        sinks.replace_table(warehouse, table, ["Pclass"])
+    sinks.replace_table(warehouse, once, ["Pclass"])
+    sinks.publish_table(warehouse, split, ["Pclass"])
     assert sync_passengers(once, staged, changes)
     # The newer half comes first.
     middle = changes.agg(F.percentile_approx(F.col("changed_at").cast("timestamp").cast("long"), 0.5)).first()[0]
     late = F.col("changed_at").cast("timestamp").cast("long") > middle
+    reader = spark.table(split)  # a scan planned before the first run
     assert sync_passengers(split, staged.filter("line_no % 2 = 0"), changes.filter(late))
     assert not _same(spark.table(once), spark.table(split))
+    assert reader.count() == warehouse.count()
     assert sync_passengers(split, staged.filter("line_no % 2 = 1"), changes.filter(~late))
     assert _same(spark.table(once), spark.table(split))
     assert not sync_passengers(split, staged, changes)
