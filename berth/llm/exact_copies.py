@@ -2,11 +2,13 @@
 
 Rows are dealt into runs by their id. Each run is reduced to one entry per
 digest with the id that stays and the number of copies. In every round a
-handful of neighbouring runs merge into one, digest by digest, until a single
-run is left. A text that fills a third of the corpus is thus one entry per run
-from the first step on, and no task ever gets all its copies. The decision
-travels back the same way: first to the entries of the runs, at most one per
-run for each text, then to the rows of each run.
+handful of neighbouring runs merge into one, until a single run is left. A run
+is cut into segments by the first bytes of its digests: a merge brings the same
+segment of neighbouring runs together, puts it in digest order and passes over it
+once, so even the last run is merged by many tasks. A text that fills a third of
+the corpus is one entry per run from the first step on, and no task ever gets all
+its copies. The decision travels back the same way: first to the entries of the
+runs, at most one per run for each text, then to the rows of each run.
 
 Digests are SHA-256 together with the text's length in bytes, which verifies
 that merged entries stand for equal texts.
@@ -42,7 +44,7 @@ def exact_duplicates(
     repeat both id and text all count and are all marked as kept. ``runs`` and
     ``merged`` (runs merged into one per round) do not change the result.
     """
-    best = {"largest": F.max, "smallest": F.min}[keep]
+    known, best = {"largest": (F.isnotnull, F.max), "smallest": (F.isnull, F.min)}[keep]
     text = lower_ascii(F.coalesce(F.col(text_col), F.lit("")))
     rows = stored(
         docs.select(
@@ -54,15 +56,19 @@ def exact_duplicates(
         "digests",
     )
     first = rows.groupBy("run", *TEXT).agg(best("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    entries = first
+    # Spark keeps the best of structs while it passes over sorted entries, not in a hash table.
+    entry = F.struct(known("keep_id").alias("known"), "keep_id").alias("best")
+    entries = first.select("run", F.substring("digest", 1, 2).alias("segment"), *TEXT, entry, "group_size")
     while runs > 1:
         runs = -(-runs // merged)
         entries = (
             entries.withColumn("run", F.floor(F.col("run") / merged).cast("int"))
-            .groupBy("run", *TEXT)
-            .agg(best("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+            .repartition("run", "segment")
+            .groupBy("run", "segment", *TEXT)
+            .agg(best("best").alias("best"), F.sum("group_size").alias("group_size"))
         )
-    decided = first.select("run", *TEXT).join(entries.drop("run"), TEXT)
+    entries = entries.select(*TEXT, "best.keep_id", "group_size")
+    decided = first.select("run", *TEXT).join(entries, TEXT)
     return rows.join(decided, ["run", *TEXT]).select(
         "id",
         "keep_id",

@@ -28,6 +28,8 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 #: Sentences by which licences are granted, with the label each stands for.
 TEMPLATES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("boost", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies"),
     ("apache", "licensed under the apache license version 2 0"),
     ("mpl", "licensed under the mozilla public license version 2 0"),
     ("gpl", "this work is licensed under the gnu general public license version 3"),
@@ -43,6 +45,10 @@ TEMPLATES = [
 ]
 #: What tells a licence from those with nearly the same wording: patterns of whole words, one space between them.
 NAMES = {
+    "mit": "person obtaining|associated documentation",
+    "boost": "person or organization|accompanying documentation",
+    "isc": "with or without fee",
+    "bsd": "source and binary forms",
     "apache": "apache",
     "gpl": "gnu",
     "mpl": "mozilla",
@@ -50,7 +56,8 @@ NAMES = {
     "cc-by-nc": "nc|noncommercial|non commercial",
     "cc-by-sa": "sa|sharealike|share alike",
 }
-#: Words from one block's start to the next's; a block is twice as long, so no shorter passage is cut by all blocks.
+#: Words from one block's start to the next's, more if a template is longer; a block is twice as long, so no
+#: shorter passage is cut by all blocks.
 STRIDE = 32
 
 
@@ -73,6 +80,7 @@ def _places(words: Column, phrase: str) -> Column:
 
 def _matches(words: Column, order: list[str], templates: list[tuple[str, str]], names: dict[str, str], threshold: float) -> Column:
     """(label, first_word, containment) of every block and template that match."""
+    stride = max(STRIDE, *(len(text.split()) for _, text in templates))
     rank = {w: i for i, w in enumerate(order)}
     ranked = F.create_map(*(F.lit(x) for pair in rank.items() for x in pair))
     wanted = [(label, sorted({rank[w] for w in text.split()})) for label, text in templates]
@@ -81,18 +89,18 @@ def _matches(words: Column, order: list[str], templates: list[tuple[str, str]],
     heads = [t[: len(t) - n + 1] for (_, t), n in zip(wanted, need, strict=True)]
     rare = sorted({order[r] for head in heads for r in head})
     at = F.filter(F.transform(words, lambda w, i: F.when(w.isin(rare), i)), lambda x: x.isNotNull())
-    number = lambda i: F.floor(i / STRIDE).cast("int")
+    number = lambda i: F.floor(i / stride).cast("int")
     numbers = F.array_distinct(F.flatten(F.transform(at, lambda i: F.array(number(i), F.greatest(number(i) - 1, F.lit(0))))))
 
     def block(n: Column) -> Column:
-        distinct = F.array_distinct(F.slice(words, n * STRIDE + 1, 2 * STRIDE))
+        distinct = F.array_distinct(F.slice(words, n * stride + 1, 2 * stride))
         known = F.filter(F.transform(distinct, lambda w: ranked[w]), lambda r: r.isNotNull())
-        return F.struct((n * STRIDE).alias("first_word"), F.array_sort(known).alias("ranks"))
+        return F.struct((n * stride).alias("first_word"), F.array_sort(known).alias("ranks"))
 
     def named(b: Column, label: str) -> Column:
         if label not in names:
             return F.lit(True)
-        return F.array_join(F.slice(words, b["first_word"] + 1, 2 * STRIDE), " ").rlike(f"(^| )({names[label]})( |$)")
+        return F.array_join(F.slice(words, b["first_word"] + 1, 2 * stride), " ").rlike(f"(^| )({names[label]})( |$)")
 
     def compare(b: Column) -> Column:
         found = []
@@ -127,10 +135,8 @@ def scan_licenses(
     largest share of a matching template's words found in a block, else 0.
     ``matches`` lists the blocks. A template of a label in ``names`` matches only
     blocks in which that pattern occurs. A null text counts as empty; repeated rows are
-    scanned as often as they occur. A template may have ``STRIDE`` words at most.
+    scanned as often as they occur. Templates may be of any length.
     """
-    if any(len(t.split()) > STRIDE for _, t in templates):
-        raise ValueError(f"a template has more than {STRIDE} words")
     vocabulary = sorted({w for _, t in templates for w in t.split()})
     # One count per word of the templates, over all documents.
     counts = dict(

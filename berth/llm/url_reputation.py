@@ -11,6 +11,7 @@ known pass.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +21,13 @@ from berth.llm.exact_copies import lower_ascii
 from berth.operators.lookup import lookup
 from berth.session import stored
 
-#: Suffixes of two labels under which domains are registered.
-LONG_SUFFIXES = ["co.uk", "org.uk", "ac.uk", "com.au", "co.nz", "co.jp", "com.br", "co.in", "co.za", "com.mx"]
+#: Common suffixes of two labels under which domains are registered.
+LONG_SUFFIXES = [
+    "ac.jp", "ac.uk", "co.id", "co.il", "co.in", "co.jp", "co.kr", "co.nz", "co.th", "co.uk", "co.za", "com.ar",
+    "com.au", "com.br", "com.cn", "com.hk", "com.mx", "com.my", "com.pl", "com.sg", "com.tr", "com.tw", "com.ua",
+    "com.vn", "edu.au", "edu.cn", "gov.au", "gov.br", "gov.cn", "gov.in", "gov.uk", "ne.jp", "net.au", "net.br",
+    "net.cn", "nhs.uk", "or.jp", "or.kr", "org.au", "org.br", "org.cn", "org.uk", "sch.uk",
+]
 
 
 @dataclass(frozen=True)
@@ -51,14 +57,18 @@ def _prior_strength(members: DataFrame) -> float:
     return min(1000.0, max(1.0, 1 / alike - 1)) if alike > 0 else 1000.0
 
 
-def host_reputations(pages: DataFrame, deviations: float = 2.0) -> DataFrame:
+def host_reputations(
+    pages: DataFrame, deviations: float = 2.0, long_suffixes: Sequence[str] = tuple(LONG_SUFFIXES)
+) -> DataFrame:
     """(host, share, most) from pages with ``host`` and ``good`` (true, false, or null for no outcome).
 
     ``share`` is the expected share of good pages, ``most`` the upper end of its
-    credible range, ``deviations`` standard deviations above.
+    credible range, ``deviations`` standard deviations above. A suffix is a host's last
+    label, or its last two where ``long_suffixes`` lists them. A suffix is a host's last
+    label, or its last two where ``long_suffixes`` lists them.
     """
     labels = F.split("host", r"\.")
-    long_suffix = F.concat_ws(".", F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), 2)).isin(LONG_SUFFIXES)
+    long_suffix = F.concat_ws(".", F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), 2)).isin(*long_suffixes)
     last = lambda n: F.concat_ws(".", F.slice(labels, F.greatest(F.size(labels) - n + 1, F.lit(1)), n))
     hosts = stored(
         pages.groupBy("host")
@@ -88,7 +98,12 @@ def host_reputations(pages: DataFrame, deviations: float = 2.0) -> DataFrame:
 
 
 def judge_pages(
-    pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col: str = "url", least_share: float = 0.5
+    pages: DataFrame,
+    rules: list[Rule],
+    id_col: str = "page_id",
+    url_col: str = "url",
+    least_share: float = 0.5,
+    long_suffixes: Sequence[str] = tuple(LONG_SUFFIXES),
 ) -> DataFrame:
     """(id, host, path, rule, verdict, share) of every page.
 
@@ -96,7 +111,9 @@ def judge_pages(
     end, A-Z in lower case; the path runs on to ``?``, ``#`` or the end. A null
     url or one without ``://`` has an empty host and path. Of the rules that fit
     the longest decides and is named; otherwise the host's reputation decides,
-    ``share`` being its expected share of allowed pages. Repeated rows are judged
+    ``share`` being its expected share of allowed pages; a user name and a port count
+    as part of the host for the rules only. ``long_suffixes`` lists suffixes of two
+    labels under which domains are registered. Repeated rows are judged
     as often as they occur.
     """
     url = F.coalesce(F.col(url_col), F.lit(""))
@@ -111,8 +128,10 @@ def judge_pages(
     rule = F.coalesce(*(F.when(r.fits(), r.host + r.path) for r in longest_first), none)
     decided = F.coalesce(*(F.when(r.fits(), r.verdict) for r in longest_first), none)
     judged = stored(parts.select("*", rule.alias("rule"), decided.alias("decided")), "pages")
-    shares = host_reputations(judged.withColumn("good", F.col("decided") == "allow"))
+    judged = judged.withColumn("site", F.regexp_extract("host", "^(?:.*@)?([^:]*)", 1))
+    outcomes = judged.select(F.col("site").alias("host"), (F.col("decided") == "allow").alias("good"))
+    shares = host_reputations(outcomes, long_suffixes=long_suffixes).withColumnRenamed("host", "site")
     by_host = F.when(F.col("most") < least_share, "block").otherwise("allow")
-    return lookup(judged, shares, "host", "id").select(
+    return lookup(judged, shares, "site", "id").select(
         "id", "host", "path", "rule", F.coalesce("decided", by_host).alias("verdict"), "share"
     )

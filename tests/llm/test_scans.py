@@ -15,7 +15,7 @@ from berth.llm import license_scan, shards, vector_search
 from berth.llm.license_scan import NAMES, PHRASES, TEMPLATES, scan_licenses
 from berth.llm.quality import FEATURES, fit, quality_scores, text_features
 from berth.llm.shards import deal_shards
-from berth.llm.url_reputation import Rule, judge_pages
+from berth.llm.url_reputation import Rule, host_reputations, judge_pages
 from berth.llm.vector_search import nearest_vectors
 
 DOCS = "doc_id long, text string, id int, host string, words string, size int"
@@ -59,7 +59,7 @@ def test_scan_licenses(spark):
     rows = [(i, t, 1, "h", "w", 3) for i, t in enumerate(texts)] + [(3, texts[3], 1, "h", "w", 3)]
     got = scan_licenses(spark.createDataFrame(rows, DOCS)).collect()
     assert len(got) == len(rows)
-    stride = license_scan.STRIDE
+    stride = max(license_scan.STRIDE, *(len(t.split()) for _, t in TEMPLATES))
     for r in got:
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(texts[r.id]))
         starts = [(i, label) for p, label in PHRASES.items() for i in range(len(words)) if words[i : i + len(p.split())] == p.split()]
@@ -93,12 +93,80 @@ def test_similar_licenses_are_told_apart(spark):
         "Licensed under the Apache License, Version 2.0": "apache",
         "Licensed under the Mozilla Public License, Version 2.0": "mpl",
         "licensed under the GNU General Public License, version 2.0": "gpl",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        'documentation files (the "Software"), to deal in the Software without restriction': "mit",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+        'and accompanying documentation covered by this license (the "Software") to use, reproduce, display': "boost",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met: 1. Redistributions of source code must retain the notice": "bsd",
     }
     rows = [(i, t, 1, "h", "w", 3) for i, t in enumerate(notices)]
     got = {r.id: r.labels for r in scan_licenses(spark.createDataFrame(rows, DOCS)).collect()}
     assert {t: got[i] for i, t in enumerate(notices)} == notices
 
 
+def test_long_templates(spark):
+    words = [f"w{i}" for i in range(150)]
+    texts = [" ".join(["x"] * 70 + words), " ".join(words[:121] + ["x"]), " ".join(words[:119]), " ".join(reversed(words))]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
+    got = scan_licenses(docs, templates=[("long", " ".join(words))], names={}).collect()
+    assert {r.id: r.labels for r in got} == {0: "long", 1: "long", 2: "", 3: "long"}
+
+
+def _strength(members):
+    """Outcomes a prior counts for: the moment estimate of a beta distribution of the members' shares."""
+    members = [(k, n) for k, n in members if n]
+    n, k = sum(n for _, n in members), sum(k for k, _ in members)
+    if not n or k in (0, n) or len(members) < 2:
+        return 10.0
+    chance = k / n * (1 - k / n)
+    between = sum(m * (j / m - k / n) ** 2 for j, m in members)
+    spare = n - sum(m * m for _, m in members) / n - (len(members) - 1)
+    alike = (between - (len(members) - 1) * chance) / (spare * chance) if spare > 0 else 0
+    return min(1000.0, max(1.0, 1 / alike - 1)) if alike > 0 else 1000.0
+
+
+def test_host_reputations(spark):
+    rng = random.Random(8)
+    suffixes = {"com": 0.9, "net": 0.3, "gov.uk": 0.95, "uk": 0.5}
+    rows, outcomes = [], defaultdict(lambda: [0, 0])
+    for suffix, good in suffixes.items():
+        for d in range(6):
+            share = min(1, max(0, rng.gauss(good, 0.2)))
+            for host in [f"d{d}.{suffix}", f"www.d{d}.{suffix}"]:
+                outcomes[host] = [0, 0]
+                for _ in range(rng.choice([0, 1, 5, 60])):
+                    outcome = rng.choice([rng.random() < share, None])
+                    rows.append((host, outcome))
+                    outcomes[host] = [outcomes[host][0] + (outcome or False), outcomes[host][1] + (outcome is not None)]
+                rows.append((host, None))
+    levels = {host: (host[host.index("d") :], host[host.index("d") :].partition(".")[2]) for host in outcomes}
+    domains, of_suffix = defaultdict(lambda: [0, 0]), defaultdict(lambda: [0, 0])
+    for host, (k, n) in outcomes.items():
+        for level, name in zip((domains, of_suffix), levels[host], strict=True):
+            level[name] = [level[name][0] + k, level[name][1] + n]
+    shrink = lambda own, above, weight: (own[0] + weight * above) / (own[1] + weight)
+    every = [sum(k for k, _ in outcomes.values()), sum(n for _, n in outcomes.values())]
+    root = (every[0] + 1) / (every[1] + 2)
+    weights = [_strength(level.values()) for level in (of_suffix, domains, outcomes)]
+    got = host_reputations(spark.createDataFrame(rows, "host string, good boolean")).collect()
+    assert {r.host for r in got} == set(outcomes)
+    for r in got:
+        domain, suffix = levels[r.host]
+        share = shrink(outcomes[r.host], shrink(domains[domain], shrink(of_suffix[suffix], root, weights[0]), weights[1]), weights[2])
+        spread = (share * (1 - share) / (outcomes[r.host][1] + weights[2] + 1)) ** 0.5
+        assert (r.share, r.most) == pytest.approx((share, share + 2 * spread), abs=1e-9)
+
+
+def test_ports_and_users_share_a_reputation(spark):
+    # Invented addresses.
+    urls = ["http://foul.com/de/1"] * 60 + ["http://x.org/1"] * 60 + ["http://me@foul.com:8080/", "http://foul.com:1/a"]
+    got = judge_pages(spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id int, url string"), RULES).collect()
+    assert {(r.host, r.verdict) for r in got if r.id >= 120} == {("me@foul.com:8080", "block"), ("foul.com:1", "block")}
+
+
 @pytest.mark.parametrize("hot", [0, 1500])
 def test_deal_shards(spark, monkeypatch, hot):
     monkeypatch.setattr(shards, "GROUPS_PER_TASK", 700)
