@@ -31,9 +31,10 @@ def keep_one_per_group(
     id_, text = F.col(id_col), F.coalesce(F.col(text_col), F.lit(""))
     place = id_.isNotNull() if largest else id_.isNull()
     key = F.struct(place.alias("place"), id_.alias("id"), F.unhex(F.sha2(text.cast("binary"), 256)).alias("digest"))
-    keyed = docs.withColumn("_key", key)
+    # The documents' own columns travel in one, so their names can't clash with the key's.
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"), F.col(text_col), key.alias("_key"))
     keys = stays(keyed, "_key").groupBy("id").agg(F.count(F.lit(1)).alias("_copies")).withColumnRenamed("id", "_kept_key")
     found = keyed.join(keys, keyed["_key"] == keys["_kept_key"])
     # Just the few rows that repeat id and text are compared.
-    single = found.where("_copies = 1").select(*docs.columns)
-    return single.unionByName(found.where("_copies > 1").dropDuplicates(["_key"]).select(*docs.columns))
+    single = found.where("_copies = 1").select("_doc.*")
+    return single.unionByName(found.where("_copies > 1").dropDuplicates(["_key"]).select("_doc.*"))

@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -24,13 +25,15 @@ def test_rows_that_share_an_id_are_documents_of_their_own(spark):
     rng = random.Random(6)
     a, b, c, d, e = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(200)) for _ in range(5))  # invented words
     rows = [(None, a), (None, b), (None, b), (1, c), (1, d), (1, d), (2, d), (None, c), (3, e), (3, e.upper())]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("_key", F.upper("text"))
     left = {
         corpus_pipeline.distinct_documents: [(None, a), (None, b), (1, c), (2, d), (3, e)],
         corpus_pipeline.dissimilar_documents: [(None, a), (None, b), (1, c), (1, d), (3, e)],
     }
     for stage, expected in left.items():
-        got = [(r.doc_id, r.text.lower()) for r in stage(spark, docs, "").collect()]
+        kept = stage(spark, docs, "").collect()
+        got = [(r.doc_id, r.text.lower()) for r in kept]
+        assert all(r["_key"] == r.text.upper() for r in kept)
         assert sorted(got, key=str) == sorted(expected, key=str)
 
 
