@@ -18,6 +18,7 @@ from berth.operators.merge import rows_of_other_keys
 from berth.schema import CHANGE_IMAGE_COLUMNS, WAREHOUSE_COLUMNS
 from berth.session import stored
 from berth.sinks import tables as sinks
+from berth.sinks.keyed import replace_keys
 
 #: What decides which of a passenger's events is the last; a change beats a row of the same time.
 EVENT_ORDER = ["event_at", "is_change", "change_id", "source_file", "line_no"]
@@ -59,7 +60,7 @@ def sync_passengers(table: str, staged: DataFrame, changes: DataFrame) -> bool:
     """Apply staged rows and changes to the existing ``table``; returns whether there was anything new.
 
     ``table`` may be a published name, whose readers then see each run whole or not at
-    all, or an ordinary table. The events go to ``<table>__events`` first. A run stopped after that is made
+    all and of which only files with changed passengers are rewritten, or an ordinary table. The events go to ``<table>__events`` first. A run stopped after that is made
     good by the next one, which applies all events that the table doesn't show yet.
     """
     spark = staged.sparkSession
@@ -79,11 +80,14 @@ def sync_passengers(table: str, staged: DataFrame, changes: DataFrame) -> bool:
     pending = spark.table(log).filter(F.col("run") > F.lit(synced))
     if pending.isEmpty():
         return False
-    last = latest_per_key(pending, "PassengerId", EVENT_ORDER, EVENT_COLUMNS)
-    warehouse = spark.table(table)
-    kept = rows_of_other_keys(warehouse, passenger_key("PassengerId"), last.select("PassengerId"))
+    last = stored(latest_per_key(pending, "PassengerId", EVENT_ORDER, EVENT_COLUMNS), "last-events")
     current = last.filter(F.col("op") != F.lit("delete")).withColumn("loaded_at", F.col("event_at"))
-    rows = kept.select(*WAREHOUSE_COLUMNS).unionByName(current.select(*[col(c) for c in WAREHOUSE_COLUMNS]))
-    shown = spark.table(log).agg(F.max("run")).first()[0]
-    sinks.rewrite_table(rows, table, {SYNCED_PROPERTY: str(shown)})
+    current = current.select(*[col(c) for c in WAREHOUSE_COLUMNS])
+    key, changed = passenger_key("PassengerId"), last.select("PassengerId")
+    shown = {SYNCED_PROPERTY: str(spark.table(log).agg(F.max("run")).first()[0])}
+    if sinks.is_published(spark, table):
+        replace_keys(current, table, key, changed, shown)
+    else:
+        kept = rows_of_other_keys(spark.table(table), key, changed).select(*WAREHOUSE_COLUMNS)
+        sinks.rewrite_table(kept.unionByName(current), table, shown)
     return True

@@ -27,11 +27,13 @@ hot value to one task.
 
 from __future__ import annotations
 
+import json
 import math
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +41,8 @@ from pyspark.sql import functions as F
 from berth.session import ensure_database, new_scratch_path, quote_table, split_table_name, stored
 
 VERSION_PROPERTY = "berth.version"
+#: Earlier physical tables that a published name still shows, each with its files that are replaced.
+PARTS_PROPERTY = f"{VERSION_PROPERTY}.parts"
 BUCKETS_PROPERTY = "berth.unit_buckets"
 REWRITE_PROPERTY = "berth.rewrite"
 
@@ -241,6 +245,14 @@ def publish_table(
     them is a retention decision left to the operator. ``properties`` belong to the
     published name and change together with its rows.
     """
+    physical = write_version(df, name, partition_by, fmt, rebalance)
+    return show_version(df.sparkSession, name, physical, properties=properties)
+
+
+def write_version(
+    df: DataFrame, name: str, partition_by: Sequence[str], fmt: str = "parquet", rebalance: bool = False
+) -> str:
+    """Write the next physical table of a published name, which doesn't show it yet; returns the table's name."""
     spark = df.sparkSession
     _validate_partitioning(df, partition_by)
     ensure_database(spark, name)
@@ -249,31 +261,64 @@ def publish_table(
     physical_short = f"{short}__v{version + 1}_{uuid.uuid4().hex[:8]}"
     physical = f"{database}.{physical_short}" if database else physical_short
     _writer(df, partition_by, rebalance, fmt).mode("errorifexists").saveAsTable(physical)
-    own = {**(properties or {}), VERSION_PROPERTY: str(version + 1), f"{VERSION_PROPERTY}.table": physical}
-    listed = ", ".join(f"'{key}' = '{value}'" for key, value in own.items())
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {quote_table(name)} TBLPROPERTIES ({listed}) "
-        f"AS SELECT * FROM {quote_table(physical)}"
-    )
+    return physical
+
+
+def show_version(
+    spark: SparkSession,
+    name: str,
+    physical: str,
+    parts: Mapping[str, Sequence[str]] | None = None,
+    properties: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Let a published name show a newly written table, in one catalog update.
+
+    ``parts`` are earlier tables whose rows it shows too, without the files listed for
+    each.
+    """
+    version, _ = current_version(spark, name)
+    own = {
+        **(properties or {}),
+        VERSION_PROPERTY: str(version + 1),
+        f"{VERSION_PROPERTY}.table": physical,
+        PARTS_PROPERTY: json.dumps(parts or {}),
+    }
+    listed = ", ".join(f"'{key}' = {_literal(value)}" for key, value in own.items())
+    columns = ", ".join(f"`{c}`" for c in spark.table(physical).columns)
+    shown = [f"SELECT {columns} FROM {quote_table(physical)}"]
+    for part, replaced in (parts or {}).items():
+        without = f" WHERE _metadata.file_path NOT IN ({', '.join(map(_literal, replaced))})" if replaced else ""
+        shown.append(f"SELECT {columns} FROM {quote_table(part)}{without}")
+    spark.sql(f"CREATE OR REPLACE VIEW {quote_table(name)} TBLPROPERTIES ({listed}) AS {' UNION ALL '.join(shown)}")
     return spark.table(name)
 
 
+def _literal(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def shown_parts(spark: SparkSession, name: str) -> dict[str, list[str]]:
+    """The physical tables that a published name shows, latest first, each with its files that are replaced."""
+    _, physical = current_version(spark, name)
+    return {physical: [], **json.loads(table_properties(spark, name).get(PARTS_PROPERTY) or "{}")}
+
+
 def superseded_versions(spark: SparkSession, name: str) -> DataFrame:
-    """Physical versions of a published name other than the current one.
+    """Physical versions of a published name that it no longer shows.
 
     One row per version: ``version``, ``table``, ``n_rows`` (from the footers of
     its files), ``bytes`` and ``n_files`` (from a file listing). Nothing is
     dropped: whether a version may go depends on readers and audits outside this
     library.
     """
-    _, current = current_version(spark, name)
+    shown = {split_table_name(p)[1].lower() for p in shown_parts(spark, name)} if current_version(spark, name)[1] else set()
     database, short = split_table_name(name)
     pattern = re.compile(rf"^{re.escape(short.lower())}__v(\d+)_[0-9a-f]{{8}}$")
-    current_short = split_table_name(current)[1].lower() if current else None
     sizes = []
     for entry in spark.catalog.listTables(database):
         match = pattern.match(entry.name.lower())
-        if not match or entry.name.lower() == current_short:
+        if not match or entry.name.lower() in shown:
             continue
         physical = f"{database}.{entry.name}" if database else entry.name
         listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
@@ -327,8 +372,9 @@ def compact_table(
     first copied to the shared folder and then overwritten partition by partition.
     """
     published = is_published(spark, name)
-    source = spark.table(current_version(spark, name)[1] if published else name)
-    sizes = partition_sizes(source, partition_by).withColumn(
+    source = spark.table(name)
+    parts = [partition_sizes(spark.table(p), partition_by) for p in (shown_parts(spark, name) if published else [name])]
+    sizes = reduce(DataFrame.unionByName, parts).groupBy(*partition_by).agg(F.sum("bytes").alias("bytes")).withColumn(
         "n_buckets",
         F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_file_bytes))).cast("int"),
     )
