@@ -121,14 +121,14 @@ def partition_pruned_read(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-line run log of a typed load: rows read, bad, written, partitions, input files.
 
-    Read and bad counts come from the write job; the others are read from the
-    written table (row counts from Parquet metadata, the partition column and
-    one pruned column otherwise).
+    Read and bad counts come from the write job; the others are read from two
+    columns of the written table, whose rows are first counted per partition and file.
     """
     table = _target(spark, "load_summary")
     result = load_typed_table(tables.staged_rows(spark, tables_dir), table)
-    written = result.table.agg(
-        F.count(F.lit(1)).alias("n_rows_written"),
+    per_file = result.table.groupBy("Pclass", "source_file").agg(F.count(F.lit(1)).alias("n_rows"))
+    written = per_file.agg(
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows_written"),
         F.countDistinct(F.coalesce(F.col("Pclass"), F.lit("\u0000null"))).alias("n_partitions"),
         F.countDistinct("source_file").alias("n_input_files"),
     )

@@ -11,6 +11,7 @@ from berth.operators.latest import latest_per_key
 from berth.plans import loads
 from berth.session import fresh_database
 from berth.sinks import tables as sinks
+from berth.sources import tables
 
 SCHEMA = "k string, v int, p string"
 
@@ -142,3 +143,14 @@ def test_hot_key_keeps_its_latest_row(spark):
     df = spark.createDataFrame(rows, "key string, t int, payload string").repartition(8)
     latest = {r.key: (r.t, r.payload) for r in latest_per_key(df, "key", ["t"]).collect()}
     assert latest["hot"] == (599, "v599") and len(latest) == 1201
+
+
+def test_refused_strict_load_leaves_its_target(spark, sf0001):
+    table = f"{fresh_database(spark, 'strict')}.passengers"
+    staged = tables.staged_rows(spark, sf0001)
+    sound = staged.filter("Survived IN ('0', '1') AND Age IS NULL AND Fare RLIKE '^[0-9]+[.][0-9]+$'")
+    before = sorted(map(str, loads.strict_load(sound, table).table.collect()))
+    with pytest.raises(loads.BadValuesError) as refused:
+        loads.strict_load(staged, table)
+    assert refused.value.report.count() > 0
+    assert sorted(map(str, spark.table(table).collect())) == before != []
