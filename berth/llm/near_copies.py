@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from berth.llm.bits import bit_length
+from berth.llm.lookup import lookup
 from berth.operators.components import component_roots
-from berth.operators.lookup import lookup
 from berth.session import stored
 
 #: Shingles hashed at once, which bounds the memory that a very long text takes.

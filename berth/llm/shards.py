@@ -8,7 +8,8 @@ shards suffice.
 Billions of groups can't be placed one after the other. So they are first packed
 into crates, many thousand times smaller than a shard, by independent tasks; then
 one task packs the crates, whose number is bounded whatever the corpus, into the
-shards. A group too large for a shard is dealt out by parts.
+shards. Rows of a group of equal texts are numbered by parts, whose number grows with
+the table; a group too large for a shard is dealt out by these parts.
 """
 
 from __future__ import annotations
@@ -21,12 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from berth.llm.lookup import parts_of_hot_keys
 from berth.session import stored
 
-#: Parts of a group of equal texts, by which its rows are numbered and, if need be, divided.
-PARTS = 64
 CRATES_PER_SHARD = 4096
-#: Groups that a task packs into crates, about.
+#: Groups that a task packs into crates, about; more only if there were more tasks than crates.
 GROUPS_PER_TASK = 50_000
 
 
@@ -83,10 +83,10 @@ def deal_shards(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_
             (F.octet_length(text) + 1).cast("long").alias("size"),
             F.crc32(text).alias("text_crc32"),
             F.unhex(F.sha2(text, 256)).alias("digest"),
-            F.pmod(F.xxhash64(F.col(id_col)), F.lit(PARTS)).cast("int").alias("part"),
         ),
         "sized-texts",
     )
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts_of_hot_keys(rows.count()))).cast("int"))
     pieces = stored(rows.groupBy("digest", "part").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows")), "text-pieces")
     total = pieces.agg(F.sum("bytes"), F.count(F.lit(1))).first()
     share = (total[0] or 0) // shards
@@ -101,7 +101,8 @@ def deal_shards(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_
         units = units.assign(crate=crate)
         return units.assign(in_crate=units.groupby("crate")["rows"].cumsum() - units["rows"])
 
-    tasks = max(1, round(total[1] / GROUPS_PER_TASK))
+    # No more tasks than crates are wanted, as each makes at least one.
+    tasks = min(CRATES_PER_SHARD * shards, max(1, round(total[1] / GROUPS_PER_TASK)))
     packed = stored(
         units.withColumn("task", F.pmod(F.xxhash64("digest", "unit"), F.lit(tasks)))
         .groupBy("task")

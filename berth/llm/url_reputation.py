@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from berth.llm.exact_copies import lower_ascii
-from berth.operators.lookup import lookup
+from berth.llm.lookup import lookup
 from berth.session import stored
 
 #: Common suffixes of two labels under which domains are registered.
