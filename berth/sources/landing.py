@@ -61,8 +61,8 @@ def copy_into(files: DataFrame, area: str, landing: str) -> DataFrame:
             batch[["size_bytes", "sha256"]] = copied
             yield batch[["name", "version", "path", "size_bytes", "sha256"]]
 
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, latest.count() // FILES_PER_TASK)
-    return latest.repartition(tasks, "name").mapInPandas(copy, f"name string, version {kind}, path string, size_bytes long, sha256 string")
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.count() // FILES_PER_TASK)
+    return latest.repartition(tasks).mapInPandas(copy, f"name string, version {kind}, path string, size_bytes long, sha256 string")
 
 
 def land(files: DataFrame, area: str, landing: str) -> bool:
