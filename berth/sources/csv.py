@@ -7,8 +7,8 @@ and surplus fields are dropped. With several files, every file's header must
 equal the first one; Spark raises instead of silently aligning columns by
 position.
 
-``land_files`` copies files byte for byte into a new landing folder, one
-task per file, the way DistCp does: bytes stream through executors in blocks
+``land_files`` copies files byte for byte into a new landing folder, many
+files per task, the way DistCp does: bytes stream through executors in blocks
 and never through the driver. It fails before copying anything when the
 target folder exists.
 """
@@ -33,6 +33,8 @@ from berth.sources.lines import BOM
 from berth.sources.records import scan_records
 
 COPY_BLOCK_BYTES = 8 * 1024 * 1024
+#: Files that a task copies, about.
+FILES_PER_TASK = 100
 
 
 def read_csv(
@@ -150,10 +152,9 @@ def land_files(spark: SparkSession, source_path: str, target_path: str) -> DataF
     source_uri = _as_uri(spark, source_path).rstrip("/")
     arriving = f".arriving-{uuid.uuid4().hex[:12]}"
     listing = _with_targets(list_files(spark, source_uri), source_uri, target_uri + arriving)
-    n_files = listing.count()
     # Ship the copy function by value so executors need no installed copy of this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    copied = listing.repartition(max(1, n_files), "source").mapInPandas(
+    copied = listing.repartition(copying_tasks(listing)).mapInPandas(
         lambda batches: _copy_partition(batches, settings), schema="path string, bytes long"
     )
     copied = copied.checkpoint(eager=True)
@@ -161,6 +162,11 @@ def land_files(spark: SparkSession, source_path: str, target_path: str) -> DataF
     return copied.select(F.replace("path", F.lit(target_uri + arriving), F.lit(target_uri)).alias("path"), "bytes")
 
 
+def copying_tasks(files: DataFrame) -> int:
+    """How many tasks copy ``files``: every core gets some, and none gets many."""
+    return max(files.sparkSession.sparkContext.defaultParallelism, files.count() // FILES_PER_TASK)
+
+
 def _as_uri(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme; without one it is on the default file system, as for Spark's own readers."""
     if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", path):

@@ -23,9 +23,6 @@ from pyspark.sql import functions as F
 from berth.sinks.commits import CommitLog
 from berth.sources import csv as files_
 
-#: Files that a task copies, about.
-FILES_PER_TASK = 100
-
 
 def _log(spark: SparkSession, area: str) -> CommitLog:
     return CommitLog(spark, f"{area}/_landings")
@@ -61,8 +58,7 @@ def copy_into(files: DataFrame, area: str, landing: str) -> DataFrame:
             batch[["size_bytes", "sha256"]] = copied
             yield batch[["name", "version", "path", "size_bytes", "sha256"]]
 
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.count() // FILES_PER_TASK)
-    return latest.repartition(tasks).mapInPandas(copy, f"name string, version {kind}, path string, size_bytes long, sha256 string")
+    return latest.repartition(files_.copying_tasks(files)).mapInPandas(copy, f"name string, version {kind}, path string, size_bytes long, sha256 string")
 
 
 def land(files: DataFrame, area: str, landing: str) -> bool:

@@ -53,3 +53,13 @@ def test_landing_is_complete_or_absent(spark, tmp_path, monkeypatch):
     assert (target / "deep" / "b.csv").read_bytes() == b"\xff"
     with pytest.raises(FileExistsError):
         source.land_files(spark, str(folder), str(target))
+
+
+def test_landing_copies_many_files_per_task(spark, tmp_path):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    for i in range(1, 60):
+        (folder / f"{i}.csv").write_bytes(b"a\n" * i)
+    landed = source.land_files(spark, str(folder), str(tmp_path / "landed"))
+    assert landed.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sorted(r.bytes for r in landed.collect()) == [2 * i for i in range(1, 60)]
