@@ -18,7 +18,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from berth.llm.encoding import encoder, id_lists, with_end
 
 #: Text whose ids are packed in one group, about.
-GROUP_BYTES = 32_000_000
+GROUP_BYTES = 8_000_000
 
 
 @dataclass(frozen=True)
@@ -140,10 +139,12 @@ def pack_documents(
         groups = max(groups, (docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // GROUP_BYTES)
     schema = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in pieces.schema)}, sequence_id long, offset long"
 
-    def place(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    # Arrow tables pass the ids on without copying them.
+    def place(key: tuple, rows: pa.Table) -> pa.Table:
         sequence, offset = best_fit(rows["length"].to_numpy(), capacity)
-        return rows.drop(columns="group").assign(sequence_id=(int(key[0]) << 40) + sequence, offset=offset)
+        placed = rows.drop_columns("group").append_column("sequence_id", pa.array((key[0].as_py() << 40) + sequence))
+        return placed.append_column("offset", pa.array(offset))
 
     # Copies of a document have different ids and a long document's pieces different numbers, so no group grows hot.
     group = F.pmod(F.xxhash64("id", "piece", "ids_crc32"), F.lit(groups)).alias("group")
-    return pieces.select("*", group).groupBy("group").applyInPandas(place, schema)
+    return pieces.select("*", group).groupBy("group").applyInArrow(place, schema)

@@ -161,3 +161,9 @@ def test_empty_tables(spark, tmp_path):
     assert read_token_files(spark, str(tmp_path / "files")).count() == 0
     assert pack_documents(empty, path(NAMES[1]), end_id=1).count() == 0
     assert encode_and_decode(empty, path(NAMES[1])).count() == 0
+
+
+def test_groups_packed_with_ids_stay_small(spark):
+    docs = spark.range(20).selectExpr("id AS doc_id", "repeat('word ', 200000) AS text")
+    packed = pack_documents(docs, path(NAMES[1]), end_id=1)
+    assert packed.selectExpr("shiftright(sequence_id, 40) AS packed_group").distinct().count() == 2
