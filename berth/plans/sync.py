@@ -76,15 +76,17 @@ def sync_passengers(table: str, staged: DataFrame, changes: DataFrame) -> bool:
         run = (spark.table(log).agg(F.max("run")).first()[0] or 0) + 1
     else:
         run = 1
-    sinks.write_batch(stored(events, "events"), log, [], "run", run)
-    pending = spark.table(log).filter(F.col("run") > F.lit(synced))
-    if pending.isEmpty():
+    sinks.write_batch(events, log, [], "run", run)
+    last = spark.table(log).filter(F.col("run") > F.lit(synced))
+    first_run, last_run = last.agg(F.min("run"), F.max("run")).first()
+    if last_run is None:
         return False
-    last = stored(latest_per_key(pending, "PassengerId", EVENT_ORDER, EVENT_COLUMNS), "last-events")
+    if first_run < last_run:  # a single run has one event per passenger already
+        last = stored(latest_per_key(last, "PassengerId", EVENT_ORDER, EVENT_COLUMNS), "last-events")
     current = last.filter(F.col("op") != F.lit("delete")).withColumn("loaded_at", F.col("event_at"))
     current = current.select(*[col(c) for c in WAREHOUSE_COLUMNS])
     key, changed = passenger_key("PassengerId"), last.select("PassengerId")
-    shown = {SYNCED_PROPERTY: str(spark.table(log).agg(F.max("run")).first()[0])}
+    shown = {SYNCED_PROPERTY: str(last_run)}
     if sinks.is_published(spark, table):
         replace_keys(current, table, key, changed, shown)
     else:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from berth.plans.sync import sync_passengers
@@ -52,3 +53,13 @@ def test_run_stopped_before_the_table_is_written_is_made_good(spark, sf0001, mon
             pass
     assert sync_passengers(f"{database}.stopped", staged.limit(0), changes.limit(0))
     assert _same(spark.table(f"{database}.whole"), spark.table(f"{database}.stopped"))
+
+
+def test_events_of_a_single_run_are_written_once(spark, sf0001, monkeypatch):
+    database = fresh_database(spark, "sync")
+    staged, changes = tables.staged_rows(spark, sf0001), tables.passenger_changes(spark, sf0001)
+    sinks.publish_table(tables.warehouse_rows(spark, sf0001), f"{database}.passengers", ["Pclass"])
+    monkeypatch.setattr("berth.plans.sync.stored", lambda rows, purpose: pytest.fail(f"{purpose} are written once more"))
+    assert sync_passengers(f"{database}.passengers", staged, changes)
+    # A later run reads the log that it adds to.
+    assert not sync_passengers(f"{database}.passengers", staged, changes)
