@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from berth.operators.merge import fingerprint, snapshot_diff
 from berth.plans import loads, staging
+from berth.session import fresh_database
+from berth.sinks import tables as sinks
 from berth.sources import tables
 
 
@@ -39,3 +42,18 @@ def test_filter_pushdown(spark, sf0001):
 def test_preview_uses_partial_group_limit(spark, sf0001):
     plan = _plan(staging.partition_preview_rows(spark, sf0001))
     assert "WindowGroupLimit" in plan
+
+
+def test_snapshot_diff_neither_joins_nor_sorts_rows(spark, sf0001):
+    assert "Join" not in _plan(staging.table_snapshot_diff(spark, sf0001))
+    kinds = "_key string, x double, s string"
+    old = spark.createDataFrame(
+        [("nan", float("nan"), None), ("zero", 0.0, "a"), ("null", None, ""), ("twice", 1.0, "a"), ("twice", 2.0, "a"), ("gone", 1.0, "a")], kinds
+    )
+    new = spark.createDataFrame(
+        [("nan", float("nan"), None), ("zero", -0.0, "a"), ("null", None, None), ("twice", 1.0, "a"), ("more", 1.0, "a")], kinds
+    )
+    sides = [df.select("_key", fingerprint(df, ["x", "s"]).alias("image")) for df in (old, new)]
+    assert {tuple(r) for r in snapshot_diff(*sides).collect()} == {
+        ("nan", "same"), ("zero", "same"), ("null", "changed"), ("twice", "changed"), ("gone", "removed"), ("more", "added"),
+    }
