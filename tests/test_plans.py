@@ -57,3 +57,14 @@ def test_snapshot_diff_neither_joins_nor_sorts_rows(spark, sf0001):
     assert {tuple(r) for r in snapshot_diff(*sides).collect()} == {
         ("nan", "same"), ("zero", "same"), ("null", "changed"), ("twice", "changed"), ("gone", "removed"), ("more", "added"),
     }
+
+
+def test_rows_of_new_units_are_found_without_a_shuffle(spark, monkeypatch):
+    database = fresh_database(spark, "units")
+    rows = spark.range(1000).selectExpr("concat('file', id % 10) AS unit", "id")
+    written = []
+    write = sinks.overwrite_partitions
+    monkeypatch.setattr(sinks, "overwrite_partitions", lambda df, *rest: (written.append(_plan(df)), write(df, *rest))[1])
+    with sinks._session_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):  # as if the keys were many
+        assert sinks.append_new_units(rows, f"{database}.rows", ["unit"], f"{database}.ledger") == 1
+    assert "BroadcastHashJoin" in written[0] and "SortMergeJoin" not in written[0]
