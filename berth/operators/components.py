@@ -65,16 +65,22 @@ def _tidy(edges: DataFrame) -> DataFrame:
     )
 
 
+def _shared_links(edges: DataFrame) -> DataFrame:
+    """(a, b): every member of a link with the link's first member. A link of only one member connects nothing and drops out."""
+    links = edges.groupBy("link").agg(F.min("member").alias("b"), F.max("member").alias("last")).where("b <> last")
+    return edges.join(links.select("link", "b"), "link").select(F.col("member").alias("a"), "b")
+
+
 def connected_components(edges: DataFrame, labels: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Smallest label reachable from every member.
 
-    ``edges``: (member, link) pairs; members sharing a link are connected, and
-    no link may equal a member. ``labels``: (member, label) with one row per
+    ``edges``: (member, link) pairs; members sharing a link are connected.
+    ``labels``: (member, label) with one row per
     member, label of any orderable type (members without edges keep their own).
     Returns (member, label). A link shared by n members costs n edges, never
     n^2 pairs.
     """
-    roots = component_roots(edges.toDF("a", "b"), max_rounds).withColumnRenamed("node", "member")
+    roots = component_roots(_shared_links(edges.toDF("member", "link")), max_rounds).withColumnRenamed("node", "member")
     rooted = stored(
         labels.select("member", "label").join(roots, "member", "left"), "rooted"
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from berth.operators.components import connected_components
 from berth.plans.groups import travel_groups
 
 
@@ -83,3 +84,10 @@ def test_long_chain_converges_in_few_rounds(spark):
     )
     result = dict((r.member, r.label) for r in got.collect())
     assert result == {**{f"m{i}": 1 for i in range(n)}, "alone": 0}
+
+
+def test_links_of_one_member_need_no_rounds(spark):
+    edges = spark.createDataFrame([("m1", "t1"), ("m1", "t1"), ("m1", "c1"), ("m2", "t2")], "member string, link string")
+    labels = spark.createDataFrame([("m1", 1), ("m2", 2), ("m3", 3)], "member string, label int")
+    found = connected_components(edges, labels, max_rounds=0)
+    assert {tuple(r) for r in found.collect()} == {("m1", 1), ("m2", 2), ("m3", 3)}
