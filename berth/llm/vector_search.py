@@ -9,6 +9,9 @@ remain are computed in double precision from the original vectors.
 
 Neighbouring lists stand on a shelf, where a query is sent once with the numbers of
 the lists that it visits; what it has found in one list raises the bar for the next.
+A query goes to its best shelf first, then to several times as many in each further round,
+taking along its best scores so far. So a shelf returns only what can still be among
+the nearest, and the number of pairs returned hardly depends on that of shelves.
 A shelf is split by candidates and by queries into units of bounded size, so a
 crowded list becomes many tasks. Of equal vectors only those with the smallest
 ids can be among the nearest, as ties go to the smaller id; the others need not
@@ -37,6 +40,8 @@ FEW = 0.2
 DEVIATIONS = 2.1
 #: Candidates and queries compared in one unit at most, on average.
 UNIT_ROWS = 4096
+#: How many times as many shelves a query visits in each round as in the one before.
+MORE_SHELVES = 4
 
 
 def usable(vector: Column) -> Column:
@@ -129,13 +134,14 @@ def scan(
     return *(np.concatenate(x) for x in zip(*found, strict=True)), best
 
 
-def search_lists(queries: np.ndarray, own: np.ndarray, visits: list[np.ndarray], candidates: np.ndarray, ids: np.ndarray, lists: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, candidate) that hold each query's ``k`` best in the lists it visits, as far as the test can tell.
+def search_lists(queries: np.ndarray, own: np.ndarray, visits: list[np.ndarray], candidates: np.ndarray, ids: np.ndarray, lists: np.ndarray, best: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, candidate) that are among each query's best in the lists it visits, as far as the test can tell.
 
     ``lists``: the candidates' lists, in ascending order; ``visits``: those of each query.
+    ``best``: as many scores for each query as are wanted, the highest found elsewhere or
+    -inf; pairs that don't reach the least of them are left out.
     """
-    q, c = turned(queries), turned(candidates)
-    best = np.full((len(q), k), -np.inf)
+    q, c, best = turned(queries), turned(candidates), best.copy()
     visitor, visited = np.repeat(np.arange(len(q)), [len(v) for v in visits]), np.concatenate(visits)
     found = []
     for number in np.unique(lists):
@@ -194,26 +200,17 @@ def nearest_vectors(
         if not len(column):
             return pd.DataFrame({"lists": [], "shelves": []})
         lists = np.argsort(-(stacked(column) @ found.T), axis=1)[:, :probes].astype(np.int32)
-        return pd.DataFrame({"lists": list(lists), "shelves": [np.unique(shelf_of[v]) for v in lists]})
+        return pd.DataFrame({"lists": list(lists), "shelves": [pd.unique(shelf_of[v]) for v in lists]})  # best first
 
     same = Window.partitionBy("vector").orderBy("id")
     candidates = rows.select("id", "vector").distinct().withColumn("place", F.row_number().over(same)).where(F.col("place") <= k + 1)
     candidates = stored(candidates.select("id", "vector", place_of("vector").alias("at")).select("id", "vector", "at.*"), "vector-lists")
     queries = stored(rows.where("asks").select("id", "vector", places_for("vector").alias("to")).select("id", "vector", "to.*"), "vector-queries")
-    queries = queries.select("id", "vector", "lists", F.explode("shelves").alias("shelf"))
+    queries = queries.select("id", "vector", "lists", F.posexplode("shelves").alias("turn", "shelf"))
 
     def parts(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy("shelf").agg(F.ceil(F.count(F.lit(1)) / UNIT_ROWS).cast("int").alias(name))
 
-    # One row per shelf, of which there are at most a few thousand.
-    sizes = F.broadcast(parts(candidates, "c_parts").join(parts(queries, "q_parts"), "shelf"))
-
-    def dealt(side: DataFrame, lists: str, own: str, other: str) -> DataFrame:
-        """Each row in one part of its own side, and with every part of the other."""
-        mine = F.pmod(F.xxhash64("id"), F.col(f"{own}_parts")).cast("int").alias(own)
-        every = F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(other)
-        return side.join(sizes, "shelf").select("shelf", "id", "vector", lists, mine, every)
-
     def compare(c: pd.DataFrame, q: pd.DataFrame) -> pd.DataFrame:
         if not len(c) or not len(q):
             return pd.DataFrame({"query_id": [], "id": [], "score": []})
@@ -223,18 +220,37 @@ def nearest_vectors(
         for begin in range(0, len(q), 1024):
             some = q.iloc[begin : begin + 1024]
             x, own = stacked(some["vector"]), some["id"].to_numpy()
-            i, j = search_lists(x, own, some["lists"].to_list(), y, c_ids, lists, k)
+            best = np.full((len(some), k), -np.inf)
+            for row, scores in zip(best, some["best"], strict=True):
+                if scores is not None:
+                    row[: len(scores)] = scores
+            i, j = search_lists(x, own, some["lists"].to_list(), y, c_ids, lists, best)
             pieces.append(pd.DataFrame({"query_id": own[i], "id": c_ids[j], "score": np.einsum("ij,ij->i", x[i], y[j])}))
         near = pd.concat(pieces).sort_values(["query_id", "score", "id"], ascending=[True, False, True])
         return near.drop_duplicates(["query_id", "id"]).groupby("query_id").head(k)
 
-    unit = ["shelf", "c", "q"]
-    met = dealt(candidates, "list", "c", "q").groupBy(*unit).cogroup(dealt(queries, "lists", "q", "c").groupBy(*unit))
-    near = met.applyInPandas(compare, "query_id long, id long, score double")
+    def visit(queries: DataFrame) -> DataFrame:
+        """What queries (id, vector, lists, best, shelf) find on their shelves."""
+        # One row per shelf, of which there are at most a few thousand.
+        sizes = F.broadcast(parts(candidates, "c_parts").join(parts(queries, "q_parts"), "shelf"))
+
+        def dealt(side: DataFrame, own: str, other: str, *columns: str) -> DataFrame:
+            """Each row in one part of its own side, and with every part of the other."""
+            mine = F.pmod(F.xxhash64("id"), F.col(f"{own}_parts")).cast("int").alias(own)
+            every = F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(other)
+            return side.join(sizes, "shelf").select("shelf", "id", "vector", *columns, mine, every)
+
+        unit = ["shelf", "c", "q"]
+        met = dealt(candidates, "c", "q", "list").groupBy(*unit).cogroup(dealt(queries, "q", "c", "lists", "best").groupBy(*unit))
+        return met.applyInPandas(compare, "query_id long, id long, score double")
+
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return (
-        near.distinct()
-        .withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", "id", "score")
-    )
+    ranked = lambda near: near.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    near = visit(queries.where("turn = 0").withColumn("best", F.lit(None).cast("array<double>")))
+    begin, n = 1, MORE_SHELVES
+    while begin <= shelf_of.max():
+        near = stored(ranked(near).select("query_id", "id", "score"), "nearest-so-far")
+        best = near.groupBy(F.col("query_id").alias("id")).agg(F.collect_list("score").alias("best"))
+        near = near.unionByName(visit(queries.where(F.col("turn").between(begin, begin + n - 1)).join(best, "id", "left")))
+        begin, n = begin + n, n * MORE_SHELVES
+    return ranked(near).select("query_id", "rank", "id", "score")

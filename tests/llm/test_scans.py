@@ -240,6 +240,17 @@ def test_nearest_vectors(spark, monkeypatch):
     assert {r.id for r in few} == {1, 2, 3, 4}
 
 
+def test_lists_return_only_what_can_be_among_the_nearest():
+    rng = np.random.default_rng(5)
+    queries, candidates = rng.normal(size=(6, 32)), rng.normal(size=(400, 32))
+    ids, lists, visits = np.arange(400), np.repeat([0, 1], 200), [np.array([0, 1])] * 6
+    scores = queries @ candidates.T
+    third = np.sort(scores, axis=1)[:, -3]
+    elsewhere = np.repeat(third[:, None], 20, axis=1)  # scores of 20 nearest found on another shelf
+    i, j = vector_search.search_lists(queries, np.full(6, -1), visits, candidates, ids, lists, elsewhere)
+    assert sorted(zip(i, j)) == sorted(zip(*np.nonzero(scores >= third[:, None])))
+
+
 def test_repeated_vectors_take_no_places(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "centres", lambda sample, n: sample[:1])
     schema = "vec_id long, embedding array<double>"
