@@ -5,9 +5,10 @@ raw rows, repairs and renames the header, converts three columns with the
 lenient rules and overwrites the target table partitioned by the ticket
 class. Both writes replace, so running it again leaves the same table.
 
-The typed write reads the CSV files again rather than the raw table: a job
-cannot overwrite a table it is reading. Row counts are observed by the raw
-write, and the split count is planning metadata, so neither costs a pass.
+The CSV files are read once: opening and parsing many small files takes longer than
+all other work. Their rows are kept in the shared folder, from where the raw and the typed
+write take them, as a job cannot overwrite a table it is reading. Row counts are observed by
+the raw write, and the split count is planning metadata, so neither costs a pass.
 ``raw_table=None`` skips the raw write for one scan and no shuffle.
 
 ``split_files`` reads the files with ``read_csv_split``: large files of any
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 
 from berth.operators.columns import cast_columns, clean_header, move_last, rename_columns
 from berth.schema import TYPED_CASTS
+from berth.session import stored
 from berth.sinks.tables import replace_table
 from berth.sources.csv import read_csv, read_csv_split
 
@@ -106,6 +108,7 @@ def full_refresh(spark: SparkSession, spec: RefreshSpec, log_preview: bool = Fal
     n_rows = None
     raw_table = spec.table if spec.raw_table == SAME_AS_TARGET else spec.raw_table
     if raw_table:
+        raw = stored(raw, "raw-rows")
         observation = Observation(f"raw_rows_{uuid.uuid4().hex[:8]}")
         replace_table(raw.observe(observation, F.count(F.lit(1)).alias("n_rows")), raw_table)
         n_rows = int(observation.get["n_rows"])

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from berth.plans import refresh
 from berth.plans.refresh import RefreshSpec, full_refresh, scheduled_refresh
 from berth.session import fresh_database, new_scratch_path
 
@@ -46,6 +47,22 @@ def test_refresh_twice_gives_same_table(spark):
     assert (by_id["3"].Survived, by_id["3"].Age, by_id["3"].Pclass, by_id["3"].Fare) == (None, 34.0, None, float("inf"))
 
 
+def test_files_are_read_once(spark, monkeypatch):
+    folder = _write_files(spark)
+    table = f"{fresh_database(spark, 'r')}.passengers"
+    write = refresh.replace_table
+
+    def write_and_change_file(*args):
+        written = write(*args)
+        with open(os.path.join(folder, "b.csv"), "w", encoding="utf-8", newline="") as f:
+            f.write(FILE_B.replace("Plain", "Later"))
+        return written
+
+    monkeypatch.setattr(refresh, "replace_table", write_and_change_file)
+    result = full_refresh(spark, RefreshSpec(source_path=folder, table=table))
+    assert {r.PassengerId: r.Name for r in result.table.collect()}["3"] == "Plain"
+
+
 def test_only_named_files(spark):
     folder = _write_files(spark)
     table = f"{fresh_database(spark, 'r')}.passengers"
