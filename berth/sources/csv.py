@@ -233,6 +233,8 @@ def file_digest(path: str, settings: Mapping[str, str]) -> str:
 
 #: Bytes of a character in encodings whose line break takes as many.
 WIDE_ENCODINGS = {"UTF-16": 2, "UTF-16LE": 2, "UTF-16BE": 2, "UTF-32": 4}
+#: Consecutive pieces of a file that are put in order together at most, as a power of two.
+STRETCH_BITS = 16
 
 
 def read_text_lines(spark: SparkSession, path: str | Sequence[str], encoding: str = "UTF-8") -> DataFrame:
@@ -277,9 +279,9 @@ def _scan_pieces(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     )
 
 
-def _before_split(column: str) -> Column:
-    """Sum of ``column`` over the file's earlier splits."""
-    earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+def _before_split(column: str, *order: str) -> Column:
+    """Sum of ``column`` over the file's earlier splits, or over what else ``order`` tells apart."""
+    earlier = Window.partitionBy("file_name").orderBy(*(order or ["split_start"])).rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(column).over(earlier), F.lit(0))
 
 
@@ -288,42 +290,47 @@ def _wide_lines(spark: SparkSession, path: str | Sequence[str], encoding: str) -
 
     The scan parts files at every byte 0x0A. Whether one is a line break follows from
     its place in the file, which the sizes of earlier splits tell, and from its neighbours.
-    Pieces of a line that were parted by mistake are put together again.
+    Pieces of a line that were parted by mistake are put together again. A split is worked on
+    in stretches of bounded length, so no task needs to hold a whole one.
     """
     width = WIDE_ENCODINGS[encoding]
     zeros = F.lit(bytes(width - 1))
     pieces = _scan_pieces(spark, path).withColumn("data", F.col("line").cast("binary")).drop("line")
+    # Positions count the rows of a task, so equal upper bits mean neighbouring rows.
+    pieces = pieces.withColumn("stretch", F.shiftright("pos", STRETCH_BITS))
+    order = ["split_start", "stretch"]
+    stretch = ["file_name", *order]
     size = F.octet_length("data") + 1
-    splits = pieces.groupBy("file_name", "split_start").agg(
-        F.sum(size).alias("split_size"),
+    stretches = pieces.groupBy(*stretch).agg(
+        F.sum(size).alias("bytes"),
         F.min_by(F.substring("data", 1, width), "pos").alias("head"),
         F.max_by(F.substring("data", 1 - width, width - 1), "pos").alias("tail"),
     )
-    by_split = Window.partitionBy("file_name").orderBy("split_start")
-    first_bytes = F.first("head").over(by_split)
+    in_file = Window.partitionBy("file_name").orderBy(*order)
+    first_bytes = F.first("head").over(in_file)
     marks = {2: b"\xff\xfe", 4: b"\xff\xfe\x00\x00"}
     little = F.lit(encoding.endswith("LE")) if encoding[-2:] in ("LE", "BE") else first_bytes == F.lit(marks[width])
-    splits = splits.select(
-        "file_name", "split_start", _before_split("split_size").alias("bytes_before"), F.lag("tail").over(by_split).alias("tail_before"), little.alias("little")
+    stretches = stretches.select(
+        *stretch, _before_split("bytes", *order).alias("bytes_before"), F.lag("tail").over(in_file).alias("tail_before"), little.alias("little")
     )
-    in_split = Window.partitionBy("file_name", "split_start").orderBy("pos")
-    begin = F.col("bytes_before") + F.coalesce(F.sum(size).over(in_split.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    placed = pieces.join(splits, ["file_name", "split_start"]).withColumn("begin", begin)
-    before = F.coalesce(F.lag(F.substring("data", 1 - width, width - 1)).over(in_split), "tail_before")
+    in_stretch = Window.partitionBy(*stretch).orderBy("pos")
+    begin = F.col("bytes_before") + F.coalesce(F.sum(size).over(in_stretch.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = pieces.join(stretches, stretch).withColumn("begin", begin)
+    before = F.coalesce(F.lag(F.substring("data", 1 - width, width - 1)).over(in_stretch), "tail_before")
     after_break = F.when(
         F.col("little"), (F.col("begin") % width == 1) & (F.substring("data", 1, width - 1) == zeros)
     ).otherwise((F.col("begin") % width == 0) & (before == zeros))
     placed = placed.withColumn("starts", (F.col("begin") == 0) | F.coalesce(after_break, F.lit(False)))
     # What follows the last line break of a little-endian file is just the rest of that line break.
     rest = F.col("little") & F.col("starts") & (F.col("data") == zeros) & (F.col("begin") + width - 1 == F.col("file_size"))
-    n = F.sum(F.col("starts").cast("int")).over(in_split.rowsBetween(Window.unboundedPreceding, 0))
-    alone = F.col("starts") & F.coalesce(F.lead("starts").over(in_split), F.lit(False))
+    n = F.sum(F.col("starts").cast("int")).over(in_stretch.rowsBetween(Window.unboundedPreceding, 0))
+    alone = F.col("starts") & F.coalesce(F.lead("starts").over(in_stretch), F.lit(False))
     placed = stored(
-        placed.withColumn("alone", alone).withColumn("n", n).where(~rest).select("file_name", "split_start", "pos", "little", "n", "alone", "data"), "text-pieces"
+        placed.withColumn("alone", alone).withColumn("n", n).where(~rest).select(*stretch, "pos", "little", "n", "alone", "data"), "text-pieces"
     )
-    counts = placed.groupBy("file_name", "split_start").agg(F.max("n").alias("split_lines"))
-    counts = counts.select("file_name", "split_start", _before_split("split_lines").alias("lines_before"))
-    numbered = placed.join(counts, ["file_name", "split_start"]).withColumn("line_no", (F.col("lines_before") + F.col("n")).cast("bigint"))
+    counts = placed.groupBy(*stretch).agg(F.max("n").alias("lines"))
+    counts = counts.select(*stretch, _before_split("lines", *order).alias("lines_before"))
+    numbered = placed.join(counts, stretch).withColumn("line_no", (F.col("lines_before") + F.col("n")).cast("bigint"))
     parted = numbered.where(~F.col("alone")).groupBy("file_name", "line_no", "little")
     parts = F.transform(F.array_sort(F.collect_list(F.struct("pos", "data"))), lambda p: p["data"])
     together = F.aggregate(F.slice(parts, 2, 1 << 30), F.get(parts, F.lit(0)), lambda line, part: F.concat(line, F.lit(b"\n"), part))

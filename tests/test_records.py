@@ -8,7 +8,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from berth import session
+from berth.sources import csv as csv_source
 from berth.sources.csv import read_csv_split, read_text_lines
 from berth.sources.records import scan_records
 
@@ -95,6 +98,27 @@ def test_lines_of_any_encoding_in_many_splits(spark, tmp_path, encoding, last):
         assert [line for _, line in found] == [("﻿" if marked else "") + lines[0], *lines[1:]]
 
 
+def test_one_split_is_put_in_order_by_many_tasks(spark, tmp_path, monkeypatch):
+    lines = [f"{i}{WIDE}" for i in range(500)]
+    (tmp_path / "one.txt").write_bytes("\n".join(lines).encode("UTF-16LE"))
+    largest = []
+
+    def stored(df, purpose):
+        held = df.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+        largest.append(held[0] / held[1])
+        return session.stored(df, purpose)
+
+    monkeypatch.setattr(csv_source, "STRETCH_BITS", 4)
+    monkeypatch.setattr(csv_source, "stored", stored)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = sorted((r.line_no, r.line) for r in read_text_lines(spark, str(tmp_path), "UTF-16LE").collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == [*enumerate(lines, 1)]
+    assert max(largest) < 0.5
+
+
 @pytest.mark.parametrize(("encoding", "sep", "quote"), [("UTF-16", ";", '"'), ("UTF-8", "\t", "'")])
 def test_one_file_read_by_many_tasks(spark, tmp_path, encoding, sep, quote):
     rng = random.Random(9)
