@@ -33,8 +33,8 @@ from berth.sources.lines import BOM
 from berth.sources.records import scan_records
 
 COPY_BLOCK_BYTES = 8 * 1024 * 1024
-#: Files that a task copies, about.
-FILES_PER_TASK = 100
+#: Files that a task copies, about. Starting a task takes as long as copying hundreds of small files.
+FILES_PER_TASK = 1000
 
 
 def read_csv(

@@ -9,7 +9,7 @@ import pytest
 
 from berth.sinks.commits import CommitLog
 
-from berth.sources.csv import _filesystem, file_size
+from berth.sources.csv import _filesystem, copying_tasks, file_size
 from berth.sources.landing import copy_into, land, landed_files
 
 
@@ -52,6 +52,12 @@ def test_paths_of_every_storage_resolve(uri, kind, path):
     assert (files.type_name, found) == (kind, path)
 
 
+def test_many_small_files_need_few_tasks(spark):
+    at_least = spark.sparkContext.defaultParallelism
+    assert copying_tasks(spark.range(3)) == at_least
+    assert copying_tasks(spark.range(100_000)) == max(at_least, 100)
+
+
 def _sources(spark, folder, contents):
     rows = []
     for i, (name, version, content) in enumerate(contents):
